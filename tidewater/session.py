@@ -23,7 +23,8 @@ JOB_CONF = {
 def build_session(master: str = "local[*]", app_name: str = "tidewater", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Create (or return) a session with the settings the pipelines expect; the web UI stays off."""
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
