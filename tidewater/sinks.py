@@ -75,3 +75,42 @@ def write_jdbc(df: DataFrame, url: str, table: str, chunk: int = 100_000, mode:
     """Load a table over JDBC in insert batches of ``chunk`` rows and read back the stored row count."""
     (df.write.mode(mode).option("batchsize", chunk).jdbc(url, table, properties=properties or {}))
     return df.sparkSession.read.jdbc(url, table, properties=properties or {}).count()
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def append_incremental(df: DataFrame, path: str, cursor: str, initial, keys: Sequence[str] = ()) -> DataFrame:
+    """Append the rows at or after the stored cursor, skipping rows already loaded at the cursor value.
+
+    The cursor is the target's greatest ``cursor`` per ``keys`` (``initial`` where the target holds no rows
+    for a key). The bound is inclusive, so late rows sharing the last loaded instant are still taken, and
+    a null-safe anti join against the target's rows *at* the bound keeps a rerun from adding anything.
+    The new cursor values are stored beside the table in ``<path>_cursor``. Returns the stored table.
+    """
+    spark = df.sparkSession
+    keys = list(keys)
+    start = F.lit(initial).cast(df.schema[cursor].dataType)
+    if _table_exists(spark, path):
+        target = spark.read.parquet(path)
+        if keys:
+            bound = target.groupBy(*keys).agg(F.max(cursor).alias("_bound"))
+            candidates = df.join(bound, keys, "left").where(F.col(cursor) >= F.coalesce(F.col("_bound"), start))
+            at_bound = target.join(bound, keys).where(F.col(cursor) == F.col("_bound")).drop("_bound")
+        else:
+            latest = target.select(F.max(cursor)).scalar()
+            candidates = df.withColumn("_bound", latest).where(F.col(cursor) >= F.coalesce(F.col("_bound"), start))
+            at_bound = target.where(F.col(cursor) == latest)
+        cond = [candidates[c].eqNullSafe(at_bound[c]) for c in df.columns]
+        new = candidates.drop("_bound").join(at_bound, cond, "left_anti") if cond else candidates.drop("_bound")
+    else:
+        new = df.where(F.col(cursor) >= start)
+    new.write.mode("append").parquet(path)
+    stored = spark.read.parquet(path)
+    state = stored.groupBy(*keys).agg(F.max(cursor).alias(cursor))
+    state.write.mode("overwrite").parquet(f"{path}_cursor")
+    return stored
