@@ -114,3 +114,11 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank_
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """A handful of rows in no set order."""
     return df.limit(n)
+
+
+def sorted_report(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
+    """A report in a multi-key, mixed-direction order, e.g. ``[("revenue_month", True), ("total_revenue", False)]``.
+
+    Stored tables keep no order, so reports sort when they are read.
+    """
+    return df.orderBy(*[F.col(c).asc_nulls_first() if asc else F.col(c).desc_nulls_last() for c, asc in keys])

@@ -17,6 +17,7 @@ from tidewater import sinks
 from tidewater.operators import food as FS
 from tidewater.session import prepare, run_dir
 from tidewater.sources import snapshots as S
+from tidewater.sources import web as W
 from tidewater.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -30,8 +31,7 @@ DASHBOARD_AS_OF = dt.date(2025, 6, 1)
 MONTH_COL = "projection_month"
 
 
-class TooManyBadRecords(RuntimeError):
-    """A snapshot load found more bad records than it tolerates; nothing was written."""
+TooManyBadRecords = S.TooManyBadRecords
 
 
 def _listing(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,11 @@ def load_dataset(listing: DataFrame, dataset: str, path: str, max_bad: int = MAX
     Returns None (and leaves the table alone) when the dataset has no snapshot; raises
     ``TooManyBadRecords`` before writing anything when more than ``max_bad`` records are bad.
     """
-    records = S.dataset_records(listing, dataset)
+    # Parsed once into the shared work folder; the stored records serve both the check and the load.
+    spark = listing.sparkSession
+    parsed_path = run_dir(spark, f"parsed_{dataset}")
+    S.dataset_records(listing, dataset).write.parquet(parsed_path)
+    records = spark.read.parquet(parsed_path)
     counts = records.agg(F.count(F.lit(1)).alias("records"), F.count_if("_bad").alias("bad")).first()
     if counts.records == 0:
         log.info("no snapshot for %s; table left as it is", dataset)
@@ -106,6 +110,21 @@ def land_snapshots(spark: SparkSession, root: str) -> DataFrame:
                  .select("dataset", "country_code", "run_stamp", "content"))
 
 
+def fetch_country_slices(spark: SparkSession, root: str) -> DataFrame:
+    """One CSV request per dataset and listed country for 2017-01-01 to today, with each request's outcome.
+
+    Here the service's answers are its landed responses (each country's latest snapshot object per dataset);
+    with network access, ``web.fetch_slices(requests, web.http_csv_fetch(url))`` sends the same requests from
+    executors. A country without an answer counts as failed, an answer without data lines as blank.
+    """
+    listing = _listing(spark, root)
+    requests = W.slice_requests(spark, [S.POPULATION, S.PHASES], [c for c, _, _ in FS.COUNTRIES], FS.SERIES_START)
+    answers = S.latest_snapshots(listing).select(
+        "dataset", "country_code", F.lit(200).alias("status"), F.col("content").alias("body"))
+    outcomes = W.classify_slices(requests.join(answers, ["dataset", "country_code"], "left"))
+    return outcomes.select("dataset", "country_code", "start_date", "end_date", "status", "outcome", "records", "bytes")
+
+
 # ---------------------------------------------------------------- staging, fact and marts
 
 def stage_population(spark: SparkSession, root: str) -> DataFrame:

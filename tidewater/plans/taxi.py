@@ -41,9 +41,14 @@ FACT_COLUMNS = [
 ]
 
 
-def _trips(spark: SparkSession, root: str) -> DataFrame:
+def _trips(spark: SparkSession, root: str, spread: bool = False) -> DataFrame:
     prepare(spark)
-    return read_table(spark, root, "yellow_trips")
+    return read_table(spark, root, "yellow_trips", spread=spread)
+
+
+def _staged(spark: SparkSession, root: str) -> DataFrame:
+    # Staging computes a hash key per row, so small unsplittable inputs are spread over all cores first.
+    return T.stage_trips(_trips(spark, root, spread=True))
 
 
 def _zones(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +56,7 @@ def _zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
-    return T.fact_trips(T.stage_trips(_trips(spark, root)), _zones(spark, root))
+    return T.fact_trips(_staged(spark, root), _zones(spark, root))
 
 
 # ---------------------------------------------------------------- batch analytics
@@ -136,7 +141,7 @@ def zone_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def staged_yellow_trips(spark: SparkSession, root: str) -> DataFrame:
     """Staged trips for the first half of 2024, exposed as the view ``stg_yellow_tripdata``."""
-    staged = T.stage_trips(_trips(spark, root))
+    staged = _staged(spark, root)
     staged.createOrReplaceTempView("stg_yellow_tripdata")
     return staged
 
@@ -161,14 +166,14 @@ def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_trip_staging(spark: SparkSession, root: str) -> DataFrame:
     """Staged trips strictly later than the latest pickup in a stored target (staged trips before April)."""
-    staged = T.stage_trips(_trips(spark, root))
+    staged = _staged(spark, root)
     target = sinks.replace_table(staged.where(F.col("pickup_datetime") < F.lit(INCREMENTAL_TARGET_END)),
                                  run_dir(spark, "incremental_target"))
     return generic.newer_than_target(staged, target, "pickup_datetime")
 
 
 def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return T.payment_mix_by_month(T.stage_trips(_trips(spark, root)))
+    return T.payment_mix_by_month(_staged(spark, root))
 
 
 def monthly_borough_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -241,12 +246,12 @@ def null_pickup_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_trip_keys(spark: SparkSession, root: str) -> DataFrame:
-    staged = T.stage_trips(_trips(spark, root))
+    staged = _staged(spark, root)
     return quality.check_unique(staged, ["vendorid", "pickup_datetime", "dropoff_datetime"])
 
 
 def unaccepted_vendor_ids(spark: SparkSession, root: str) -> DataFrame:
-    staged = T.stage_trips(_trips(spark, root))
+    staged = _staged(spark, root)
     return quality.check_accepted_values(staged, "vendorid", [1, 2])
 
 
@@ -289,7 +294,7 @@ def taxi_quality_report(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     zones_raw = _zones(spark, root)
     zones = sinks.replace_table(T.dim_zones(zones_raw), run_dir(spark, "dim_zones"))
-    staged = T.stage_trips(_trips(spark, root))
+    staged = _staged(spark, root)
     fact = sinks.replace_table(T.fact_trips(staged, zones_raw), run_dir(spark, "fact_trips"))
     W, E = quality.WARN, quality.ERROR
     R = quality.RowCheck

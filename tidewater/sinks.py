@@ -114,3 +114,16 @@ def append_incremental(df: DataFrame, path: str, cursor: str, initial, keys: Seq
     state = stored.groupBy(*keys).agg(F.max(cursor).alias(cursor))
     state.write.mode("overwrite").parquet(f"{path}_cursor")
     return stored
+
+
+def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
+    """Expose a model under ``name``: ``view`` keeps it lazy (a temporary view over its inputs); ``table``
+    stores it at ``path`` and registers the stored data, so later models read the table, not the lineage."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if kind != "table" or path is None:
+        raise ValueError("a table needs kind='table' and a path")
+    stored = replace_table(df, path)
+    stored.createOrReplaceTempView(name)
+    return stored

@@ -163,3 +163,24 @@ def bad_records(listing: DataFrame, datasets=(POPULATION, PHASES)) -> DataFrame:
         bad = dataset_records(listing, ds).where(F.col("_bad")).select("dataset", "path", "record_no", "record")
         out = bad if out is None else out.unionByName(bad)
     return out
+
+
+class TooManyBadRecords(RuntimeError):
+    """A tolerant load found more bad records than it allows; nothing was written."""
+
+
+def load_csv_tolerant(spark: SparkSession, paths, layout: CsvLayout, max_bad: int = 100) -> DataFrame:
+    """Load CSV files (one header line each) into the layout's typed columns, tolerating bad records.
+
+    Quoted newlines stay inside their record, short rows are padded with nulls, and a record with an extra
+    field or an unparseable value is bad. More than ``max_bad`` bad records raise ``TooManyBadRecords``
+    (exactly ``max_bad`` passes). Each file is one object, parsed as in ``dataset_records``.
+    """
+    from tidewater.sources.tables import read_objects
+
+    objects = read_objects(spark, paths).withColumn("dataset", F.lit(None).cast("string"))
+    records = parse_records(csv_records(objects), layout)
+    bad = records.where("_bad").count()
+    if bad > max_bad:
+        raise TooManyBadRecords(f"{bad} bad records (at most {max_bad} allowed)")
+    return records.where(~F.col("_bad")).select(*layout.columns)

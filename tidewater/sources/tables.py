@@ -8,9 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landed table ``<root>/<name>.parquet`` (a file or a folder of part files)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """A landed table ``<root>/<name>.parquet`` (a file or a folder of part files).
+
+    With ``spread``, a scan that yields fewer splits than the session's parallelism (small, unsplittable
+    files) is spread round-robin over that many partitions, so per-row work does not run on one core.
+    Large inputs already have more splits than cores and are returned as scanned, without a shuffle.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def month_paths(root: str, prefix: str, year: int, months: Iterable[int]) -> list[str]:
@@ -36,3 +46,31 @@ def load_seed(spark: SparkSession, path: str, column_types: dict[str, str] | Non
     if column_types:
         df = df.withColumns({c: F.col(c).cast(t) for c, t in column_types.items()})
     return df
+
+
+def scan_csv_gzip(spark: SparkSession, path: str, keep: list[str]) -> DataFrame:
+    """Read (gzip) CSV files as text and keep whichever of the ``keep`` columns exist; empty fields stay ''.
+
+    Compressed files are not splittable, so each file is one task; many files read in parallel.
+    """
+    df = spark.read.option("header", True).option("emptyValue", "").csv(path)
+    present = [c for c in keep if c in df.columns]
+    return df.select(*present).fillna("", subset=present)
+
+
+def query_tables(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL (CTEs allowed) over DataFrames registered as temporary views under the given names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def read_objects(spark: SparkSession, paths, base: str | None = None) -> DataFrame:
+    """Whole files as objects (path, modification_time, length, content), the form snapshot listings take.
+
+    Each file is one row, so this suits many small files (one per fetch run), not single huge files.
+    """
+    files = spark.read.format("binaryFile").load(paths)
+    path = F.col("path") if base is None else F.substring_index(F.col("path"), base.rstrip("/") + "/", -1)
+    return files.select(path.alias("path"), F.col("modificationTime").alias("modification_time"), "length",
+                        F.decode("content", "UTF-8").alias("content"))

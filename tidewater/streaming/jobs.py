@@ -79,3 +79,22 @@ def stream_sessions(events: DataFrame, keys: Sequence[str], ts: str, gap: str =
                   .agg(F.count(F.lit(1)).alias("trip_count"))
                   .select(*keys, "trip_count", F.col("_s.start").alias("window_start"),
                           F.col("_s.end").alias("window_end")))
+
+
+def with_event_time(stream: DataFrame, text_col: str, delay: str = "5 seconds", fmt: str = "yyyy-MM-dd HH:mm:ss",
+                    out: str = "event_time") -> DataFrame:
+    """Parse the event time from text, drop rows without one, and let the watermark trail it by ``delay``."""
+    parsed = stream.withColumn(out, F.try_to_timestamp(F.col(text_col), F.lit(fmt)))
+    return parsed.where(F.col(out).isNotNull()).withWatermark(out, delay)
+
+
+def write_stream(stream: DataFrame, sink: str, checkpoint: str, path: str | None = None, mode: str = "append",
+                 available_now: bool = False, options: dict | None = None) -> StreamingQuery:
+    """Start a stream into a sink (``console``, ``parquet``, ``kafka`` ...) with a checkpoint, so a restart
+    resumes from the recorded offsets."""
+    writer = stream.writeStream.format(sink).outputMode(mode).option("checkpointLocation", checkpoint)
+    if path:
+        writer = writer.option("path", path)
+    writer = writer.options(**(options or {}))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
