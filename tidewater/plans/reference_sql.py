@@ -16,10 +16,26 @@ _STEPS = {
     "stg": "_staged_trips.sql",
     "fact": "_trip_fact.sql",
     "decoded": "_decoded.sql",
+    "ride_records": "_ride_records.sql",
+    "snapshot_records": "_snapshot_records.sql",
+    "population_records": "_population_records.sql",
+    "phase_records": "_phase_records.sql",
+    "stg_population": "_stg_population.sql",
+    "stg_phases": "_stg_phases.sql",
+    "fct_population": "_fct_population.sql",
+    "crisis_trend_rows": "_crisis_trends.sql",
 }
 _STG_RAW = ("SELECT * FROM yellow_trips WHERE tpep_pickup_datetime >= TIMESTAMPTZ '2024-01-01 00:00:00+00' "
             "AND tpep_pickup_datetime < TIMESTAMPTZ '2024-07-01 00:00:00+00'")
-_DEPENDS = {"fact": ["stg"]}
+_DEPENDS = {
+    "fact": ["stg"],
+    "population_records": ["snapshot_records"],
+    "phase_records": ["snapshot_records"],
+    "stg_population": ["population_records"],
+    "stg_phases": ["phase_records"],
+    "fct_population": ["stg_population"],
+    "crisis_trend_rows": ["fct_population"],
+}
 
 
 def _read(name: str) -> str:
@@ -33,8 +49,11 @@ def _uses(sql: str, step: str) -> bool:
 def with_steps(sql: str) -> str:
     """Prefix the shared steps a query reads as CTEs."""
     needed = {s for s in _STEPS if _uses(sql, s)}
-    for step in list(needed):
-        needed.update(_DEPENDS.get(step, []))
+    grew = True
+    while grew:
+        more = {d for step in needed for d in _DEPENDS.get(step, [])}
+        grew = not more <= needed
+        needed |= more
     ctes = [f"{s} AS ({_STG_RAW if s == 'stg_raw' else _read(_STEPS[s])})" for s in _STEPS if s in needed]
     if not ctes:
         return sql
