@@ -96,8 +96,8 @@ def csv_records(objects: DataFrame) -> DataFrame:
     """
     keep = ["dataset", "path"]
     lines = objects.select(*keep, F.posexplode(F.split(F.col("content"), "\n")).alias("pos", "line"))
-    lines = lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
+    lines = lines.withColumn("line", F.expr("rtrim('\\r', line)"))
+    quotes = F.length("line") - F.length(F.translate("line", '"', ""))
     w = Window.partitionBy("path").orderBy("pos")
     lines = lines.withColumn("_q", quotes)
     lines = lines.withColumn("_open", (F.sum("_q").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_q")) % 2)
@@ -115,9 +115,14 @@ def csv_records(objects: DataFrame) -> DataFrame:
     return records.where(F.col("record") != "").withColumn("record_no", F.col("record_no").cast("long"))
 
 
+def _commas(text) -> F.Column:
+    return F.length(text) - F.length(F.translate(text, ",", ""))
+
+
 def _field_count(record) -> F.Column:
+    """Fields of a CSV record: commas outside quoted sections, plus one (quote-free records take the fast path)."""
     unquoted = F.regexp_replace(record, '"[^"]*"', "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
+    return F.when(record.contains('"'), _commas(unquoted)).otherwise(_commas(record)) + 1
 
 
 def _typed(raw, kind: str):
