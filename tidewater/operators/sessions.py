@@ -72,6 +72,9 @@ def late_events(events: DataFrame, order: Sequence[str], ts: str, delay_seconds:
     maxima of earlier ranges (one row per range) are added with a small window.
     Returns the events with ``watermark`` and ``late`` columns.
     """
+    from tidewater.session import work_root
+
+    work_root(events.sparkSession)  # the range layout is cut from its lineage in the shared checkpoint folder
     t = F.unix_micros(F.col(ts))
     ranged = (events.where(F.col(ts).isNotNull())
                     .repartitionByRange(*([ranges] if ranges else []), *order)
@@ -87,3 +90,12 @@ def late_events(events: DataFrame, order: Sequence[str], ts: str, delay_seconds:
     out = seen.withColumn("watermark", F.timestamp_micros(watermark)) \
               .withColumn("late", F.coalesce(F.col("_t") + _gap_us(gap_seconds) <= watermark, F.lit(False)))
     return out.drop("_pid", "_t", "_prev", "_before", "_seen")
+
+
+def session_summary(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: number of sessions, trips in them, the longest session's trip count and the mean trips per
+    session. Grouped with partial aggregation, so a hot key costs no single task more than its session rows."""
+    return (sessions.groupBy(*keys)
+                    .agg(F.count(F.lit(1)).alias("sessions"), F.sum("trip_count").alias("trips"),
+                         F.max("trip_count").alias("longest_session_trips"),
+                         (F.sum("trip_count") / F.count(F.lit(1))).alias("avg_trips_per_session")))

@@ -353,3 +353,17 @@ def approx_distinct_routes_by_month(staged_raw: DataFrame, rsd: float = 0.01) ->
     pair = F.struct("PULocationID", "DOLocationID")
     return (staged_raw.groupBy(F.trunc(F.to_date("tpep_pickup_datetime"), "month").alias("pickup_month"))
                       .agg(F.count(F.lit(1)).alias("trips"), F.approx_count_distinct(pair, rsd).alias("distinct_routes")))
+
+
+def top_zones_by_month(mart: DataFrame, k: int = 5) -> DataFrame:
+    """Per revenue month, the ``k`` pickup zones with the highest revenue (ties by zone id).
+
+    The ranking window is partitioned by month over the mart, which holds at most one row per zone and month,
+    so every window partition is bounded by the number of zones.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("revenue_month").orderBy(F.col("total_revenue").desc_nulls_last(), "pickup_locationid")
+    return (mart.withColumn("rank_no", F.row_number().over(w).cast("int")).where(F.col("rank_no") <= k)
+                .select("revenue_month", "rank_no", "pickup_locationid", "pickup_borough", "pickup_zone",
+                        "total_trips", "total_revenue"))

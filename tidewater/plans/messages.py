@@ -58,6 +58,11 @@ def longest_route_streak(spark: SparkSession, root: str) -> DataFrame:
     return SS.longest_streak(route_sessions_batch(spark, root), ROUTE)
 
 
+def route_session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per route: sessions, trips, the longest session's trips and mean trips per session."""
+    return SS.session_summary(route_sessions_batch(spark, root), ROUTE)
+
+
 def late_event_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Events a watermarked session stream drops when messages arrive in publish order: their whole
     session window already lies behind the watermark (5 seconds after the latest earlier dropoff)."""

@@ -25,6 +25,7 @@ REPORT_DAY = dt.date(2024, 3, 15)
 LONGEST_K = 5
 LEAST_FREQUENT_K = 10
 PREVIEW_ROWS = 5
+TOP_ZONES = 5
 OUTPUT_FILES = 4
 #: Staged trips before this instant form the stored target of the incremental staging example.
 INCREMENTAL_TARGET_END = dt.datetime(2024, 4, 1)
@@ -164,6 +165,11 @@ def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def top_zones_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest-revenue pickup zones of each month, from the monthly zone revenue mart."""
+    return T.top_zones_by_month(T.monthly_zone_revenue(_fact(spark, root)), TOP_ZONES)
+
+
 def incremental_trip_staging(spark: SparkSession, root: str) -> DataFrame:
     """Staged trips strictly later than the latest pickup in a stored target (staged trips before April)."""
     staged = _staged(spark, root)
