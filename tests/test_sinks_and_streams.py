@@ -110,3 +110,18 @@ def test_stream_sessions_agree_with_batch_when_closed(spark, small):
     batch = {tuple(r) for r in messages.route_sessions_batch(spark, small).collect()}
     stream = {tuple(r) for r in messages.route_sessions_stream(spark, small).collect()}
     assert stream and len(stream - batch) <= len(stream) // 20 + 1
+
+
+def test_monthly_files_stack_and_append(spark, scratch):
+    from tidewater.operators.generic import union_months
+    from tidewater.sources.tables import scan_months
+
+    spark.createDataFrame([(1, 2)], "VendorID long, fare_amount long").write.parquet(
+        os.path.join(scratch, "yellow_tripdata_2024-01.parquet"))
+    spark.createDataFrame([(2.5, 1)], "fare_amount double, vendorid long").write.parquet(
+        os.path.join(scratch, "yellow_tripdata_2024-02.parquet"))
+    stacked = union_months(scan_months(spark, scratch, 2024, [1, 2]))
+    assert sorted(r.fare_amount for r in stacked.collect()) == [2.0, 2.5]
+    table = os.path.join(scratch, "raw")
+    sinks.append_month(spark, scratch, 2024, 1, table)
+    assert sinks.append_month(spark, scratch, 2024, 1, table).count() == 2

@@ -24,6 +24,14 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def append_month(spark: SparkSession, root: str, year: int, month: int, table_path: str,
+                 prefix: str = "yellow_tripdata") -> DataFrame:
+    """Append one month's raw file to the raw table unchanged; running it twice stores the month twice."""
+    from tidewater.sources.tables import month_paths
+
+    return append_table(spark.read.parquet(month_paths(root, prefix, year, [month])[0]), table_path)
+
+
 def write_repartitioned(df: DataFrame, path: str, n: int = 4) -> DataFrame:
     """Overwrite a folder with exactly ``n`` Parquet files of nearly equal row counts (round-robin split)."""
     df.repartition(n).write.mode("overwrite").parquet(path)

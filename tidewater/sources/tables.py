@@ -28,9 +28,11 @@ def month_paths(root: str, prefix: str, year: int, months: Iterable[int]) -> lis
     return [f"{root.rstrip('/')}/{prefix}_{year}-{m:02d}.parquet" for m in months]
 
 
-def scan_months(spark: SparkSession, paths: Iterable[str]) -> list[DataFrame]:
-    """Read each monthly file on its own, keeping its own schema; stack them with ``union_months``."""
-    return [spark.read.parquet(p) for p in paths]
+def scan_months(spark: SparkSession, root: str, year: int, months: Iterable[int],
+                prefix: str = "yellow_tripdata") -> list[DataFrame]:
+    """Read each monthly file ``<prefix>_<year>-<MM>.parquet`` on its own, keeping its own schema; stack the
+    frames with ``operators.generic.union_months`` (months may differ in column types or name case)."""
+    return [spark.read.parquet(p) for p in month_paths(root, prefix, year, months)]
 
 
 def scan_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
