@@ -43,13 +43,14 @@ def write_partitioned(df: DataFrame, path: str, time_col: str, cluster_by: Seque
     """Write month partitions (``month_col`` = first day of the UTC month of ``time_col``), sorted within files
     by the clustering columns so Parquet row-group statistics skip data on those keys.
 
-    Rows are range-partitioned on (month, cluster keys): a large month is spread over many tasks instead of
-    landing in one, and each task writes few month folders. Readers should filter on ``month_col`` as well as
-    on ``time_col`` so that whole folders are pruned.
+    Rows are range-partitioned on (month, cluster keys, time). The time column comes last so that a heavy
+    combination of low-cardinality cluster keys (one vendor and payment type in one month) is still split
+    over many tasks; each task writes few month folders, sorted by the cluster keys. Readers should filter on
+    ``month_col`` as well as on ``time_col`` so that whole folders are pruned.
     """
     keyed = df.withColumn(month_col, F.trunc(F.to_date(time_col), "month"))
     keys = [month_col, *cluster_by]
-    (keyed.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    (keyed.repartitionByRange(*keys, time_col).sortWithinPartitions(*keys, time_col)
           .write.mode(mode).partitionBy(month_col).parquet(path))
     return df.sparkSession.read.parquet(path)
 
