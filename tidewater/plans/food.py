@@ -36,7 +36,8 @@ TooManyBadRecords = S.TooManyBadRecords
 
 def _listing(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, root, "food_snapshots")
+    # Few, large objects: spread them so their text is split into records on all cores.
+    return read_table(spark, root, "food_snapshots", spread=True)
 
 
 def _population(spark: SparkSession, root: str) -> DataFrame:
