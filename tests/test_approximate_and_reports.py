@@ -1,4 +1,4 @@
-"""Queries without an exact reference: approximate results are checked against brute force within their
+"""Queries without reference SQL: approximate results are checked against brute force within their
 stated bounds, reports by their shape and by counts recomputed directly."""
 
 import math

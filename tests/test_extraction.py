@@ -26,6 +26,7 @@ def test_scan_csv_gzip_keeps_present_columns(spark, scratch):
 
 
 def _write_csv(folder, name, bad_rows):
+    # Made-up records for the test; the bad ones carry a deliberately non-numeric value.
     good = "ET,Ethiopia,2024-02-01,2024-05-31,3+,CS,people,10,9,11,2024-03-01 00:00:00"
     bad = "ET,Ethiopia,2024-02-01,2024-05-31,3+,CS,people,n/a,9,11,2024-03-01 00:00:00"
     with open(os.path.join(folder, name), "w") as f:
@@ -43,6 +44,7 @@ def test_tolerant_load_allows_exactly_the_limit(spark, scratch):
 
 
 def test_paged_source_reads_up_to_first_empty_page(spark, scratch):
+    # Made-up API pages for the test, read through file URLs.
     pages = os.path.join(scratch, "pages")
     os.makedirs(pages)
     rec = {"vendor_name": "V", "Trip_Pickup_DateTime": "2009-06-01 00:00:00", "Fare_Amt": 2.0}

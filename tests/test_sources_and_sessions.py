@@ -19,6 +19,7 @@ def _listing(spark, objects):
 
 
 def test_latest_snapshot_choice(spark):
+    # Made-up object listing for the test.
     listing = _listing(spark, [
         ("raw/ipc_population/ET/20240101T000000.csv", "2024-06-01 00:00:00", "a"),   # older name, newer time
         ("raw/ipc_population/ET/20240501T000000.csv", "2024-05-01 00:00:00", "b"),
@@ -33,6 +34,7 @@ def test_latest_snapshot_choice(spark):
 
 
 def test_csv_records_and_bad_rows(spark):
+    # Made-up snapshot text for the test, with a quoted newline, a short row and deliberately broken rows.
     text = (HEADER + "\n"
             "ET,Ethiopia,2024-02-01,2024-05-31,3+,CS,people,10,9,11,2024-03-01 00:00:00\n"
             'ET,"Ethi\nopia, the",2024-02-01,2024-05-31,3+,ML,people,10,9,11,2024-03-01 00:00:00\n'
@@ -56,6 +58,7 @@ def _page(fid, page, status, body, second):
 
 
 def test_paged_feed_stops_at_first_empty_page(spark):
+    # Made-up API responses for the test, including a failed fetch and a page after the end.
     rec = '{"vendor_name": "V", "Trip_Pickup_DateTime": "2009-06-01 00:00:00", "Passenger_Count": 2, "Fare_Amt": 3.5}'
     responses = spark.createDataFrame([
         _page(1, 1, 200, f"[{rec}, {rec}]", 1), _page(2, 2, 503, '{"error": "x"}', 2), _page(3, 2, 200, f"[{rec}]", 3),
