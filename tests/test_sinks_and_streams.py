@@ -125,3 +125,39 @@ def test_monthly_files_stack_and_append(spark, scratch):
     table = os.path.join(scratch, "raw")
     sinks.append_month(spark, scratch, 2024, 1, table)
     assert sinks.append_month(spark, scratch, 2024, 1, table).count() == 2
+
+
+def test_watermarked_sessions_drop_only_events_behind_the_watermark(spark, scratch):
+    import json
+
+    from tidewater.sources import messages as M
+    from tidewater.streaming import jobs as J
+
+    topic = os.path.join(scratch, "topic")
+    base = dt.datetime(2024, 10, 1)
+
+    def message(msg_id, route, seconds):
+        # Made-up ride messages for the test.
+        value = json.dumps({"lpep_dropoff_datetime": (base + dt.timedelta(seconds=seconds)).strftime("%Y-%m-%d %H:%M:%S"),
+                            "PULocationID": route, "DOLocationID": route})
+        return (msg_id, 0, msg_id, base, None, value)
+
+    batches = [[message(1, "A", 2000)], [message(2, "B", 2001)], [message(3, "C", 10), message(4, "D", 1900)],
+               [message(5, "E", 9000)]]
+    # One file per micro-batch; the file source takes files in modification-time order.
+    flat = os.path.join(scratch, "flat")
+    os.makedirs(flat)
+    for i, rows in enumerate(batches):
+        part = os.path.join(topic, f"b{i}")
+        spark.createDataFrame(rows, M.TOPIC_SCHEMA).coalesce(1).write.parquet(part)
+        data = [f for f in os.listdir(part) if f.endswith(".parquet")][0]
+        os.link(os.path.join(part, data), os.path.join(flat, f"part-{i}.parquet"))
+        os.utime(os.path.join(flat, f"part-{i}.parquet"), (1_700_000_000 + i * 10,) * 2)
+    stream = M.read_topic_stream(spark, flat, "*.parquet", max_files_per_trigger=1)
+    events = M.ride_events(stream).select("PULocationID", "DOLocationID", "event_time")
+    sink = os.path.join(scratch, "sessions")
+    query = J.write_stream(J.stream_sessions(events, ["PULocationID", "DOLocationID"], "event_time"), "parquet",
+                           os.path.join(scratch, "ckpt"), path=sink, available_now=True)
+    J.run_to_end(query)
+    routes = {r.PULocationID for r in spark.read.parquet(sink).collect()}
+    assert "C" not in routes and {"A", "B", "D"} <= routes
