@@ -67,8 +67,9 @@ def enriched_valid_trips(spark: SparkSession, root: str) -> DataFrame:
     trips = _trips(spark, root)
     stored = sinks.write_repartitioned(T.enriched_valid_trips(trips), run_dir(spark, "enriched_valid_trips"),
                                        OUTPUT_FILES)
-    audit = generic.filter_audit(T.enrich_trip_times(trips), T.validity(trips)).first()
-    log.info("valid trip audit: total=%s valid=%s dropped=%s", audit.total_rows, audit.valid_rows, audit.dropped_rows)
+    # Both counts come from Parquet footers (no filter), so the audit costs no further pass over the data.
+    total, valid = trips.count(), stored.count()
+    log.info("valid trip audit: total=%s valid=%s dropped=%s", total, valid, total - valid)
     return stored
 
 
