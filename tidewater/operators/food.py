@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import round_to_long, surrogate_key, trim_blanks
 from tidewater.operators import quality
+from tidewater.operators.generic import lookup
 
 #: Scenarios accepted in the raw population records: current situation, most likely, projected need.
 POPULATION_SCENARIOS = ["CS", "ML", "PN"]
@@ -91,7 +92,7 @@ def dim_countries(spark: SparkSession) -> DataFrame:
 def fact_population(staged: DataFrame, countries: DataFrame) -> DataFrame:
     """Population fact: staged rows with listed names (else the cleaned raw name), sub-region (null when
     unlisted) and ``record_id``, the MD5 of country, period and scenario."""
-    joined = staged.join(F.broadcast(countries), "country_code", "left")
+    joined = staged.join(lookup(countries), "country_code", "left")
     return joined.select(
         surrogate_key("country_code", "period_date", "scenario").alias("record_id"),
         "country_code",
