@@ -47,4 +47,10 @@ def test_no_python_evaluation(spark, small, job):
 
 
 def test_sessions_range_partition_routes(spark, small):
-    assert "rangepartitioning(PULocationID" in _plan(messages.route_sessions_batch(spark, small))
+    from tidewater.operators.sessions import session_pieces
+    from tidewater.sources import messages as M
+    from tidewater.sources.tables import read_table
+
+    events = M.ride_events(read_table(spark, small, "green_ride_messages"))
+    plan = _plan(session_pieces(events, ["PULocationID", "DOLocationID"], "event_time", 300))
+    assert "rangepartitioning(PULocationID" in plan

@@ -18,11 +18,10 @@ def _gap_us(gap_seconds: int) -> int:
     return int(gap_seconds) * 1_000_000
 
 
-def sessionize(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
-               ranges: int | None = None) -> DataFrame:
-    """Sessions per key: a new session starts where the time since the key's previous event exceeds the gap
-    (exactly the gap merges). Returns keys, ``trip_count``, ``window_start`` (first event) and
-    ``window_end`` (last event plus the gap)."""
+def session_pieces(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
+                   ranges: int | None = None) -> DataFrame:
+    """Sessions cut inside each range of (keys, time): keys, ``_start``, ``_last`` (microseconds), ``_n``
+    and ``_edge`` (first or last piece of its key in its range, the only pieces that may continue elsewhere)."""
     keys = list(keys)
     gap = _gap_us(gap_seconds)
     t = F.unix_micros(F.col(ts))
@@ -36,6 +35,26 @@ def sessionize(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int
                  .agg(F.min("_t").alias("_start"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_n")))
     edge = Window.partitionBy("_pid", *keys)
     pieces = pieces.withColumn("_edge", (F.col("_sid") == 1) | (F.col("_sid") == F.max("_sid").over(edge)))
+    return pieces.select(*keys, "_start", "_last", "_n", "_edge")
+
+
+def sessionize(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
+               ranges: int | None = None) -> DataFrame:
+    """Sessions per key: a new session starts where the time since the key's previous event exceeds the gap
+    (exactly the gap merges). Returns keys, ``trip_count``, ``window_start`` (first event) and
+    ``window_end`` (last event plus the gap).
+
+    The pieces of ``session_pieces`` are stored once in the shared work folder (this runs a job), so the
+    interior pieces and the edge merge both read them instead of recomputing the windows over all events.
+    """
+    from tidewater.session import run_dir
+
+    keys = list(keys)
+    gap = _gap_us(gap_seconds)
+    spark = events.sparkSession
+    path = run_dir(spark, "session_pieces")
+    session_pieces(events, keys, ts, gap_seconds, ranges).write.parquet(path)
+    pieces = spark.read.parquet(path)
     interior = pieces.where(~F.col("_edge")).select(*keys, "_start", "_last", "_n")
     edges = pieces.where("_edge")
     ew = Window.partitionBy(*keys).orderBy("_start", "_last")
