@@ -90,29 +90,25 @@ def csv_records(objects: DataFrame) -> DataFrame:
     """Split each object's text into CSV records, honouring quotes.
 
     Lines are exploded with their position. A line starts a new record when the quotes before it are
-    balanced; the running quote count is a window over one object's lines. Single-line records (the usual
-    case) pass straight through; only lines of multi-line records are regrouped. Record 0 is the header.
-    Returns ``dataset``, ``path``, ``record_no`` and ``record``.
+    balanced; the running quote count is a window over one object's lines. Lines are then grouped into
+    records per object; the lines are already partitioned by object for the window, so the grouping adds
+    no shuffle. Record 0 is the header. Returns ``dataset``, ``path``, ``record_no`` and ``record``.
     """
     keep = ["dataset", "path"]
     lines = objects.select(*keep, F.posexplode(F.split(F.col("content"), "\n")).alias("pos", "line"))
     lines = lines.withColumn("line", F.expr("rtrim('\\r', line)"))
     quotes = F.length("line") - F.length(F.translate("line", '"', ""))
     w = Window.partitionBy("path").orderBy("pos")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
     lines = lines.withColumn("_q", quotes)
-    lines = lines.withColumn("_open", (F.sum("_q").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_q")) % 2)
-    lines = lines.withColumn("_start", (F.col("_open") == 0).cast("int"))
-    lines = lines.withColumn("_next_start", F.lead("_start", 1, 1).over(w))
-    lines = lines.withColumn("_rec", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1)
-    single = (lines.where((F.col("_start") == 1) & (F.col("_next_start") == 1))
-                   .select(*keep, F.col("_rec").alias("record_no"), F.col("line").alias("record")))
-    multi = (lines.where(~((F.col("_start") == 1) & (F.col("_next_start") == 1)))
-                  .groupBy(*keep, F.col("_rec").alias("record_no"))
-                  .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "line"))),
-                                                lambda x: x["line"]), "\n").alias("record")))
-    records = single.unionByName(multi)
+    lines = lines.withColumn("_start", ((F.sum("_q").over(running) - F.col("_q")) % 2 == 0).cast("int"))
+    lines = lines.withColumn("_rec", F.sum("_start").over(running) - 1)
+    records = (lines.groupBy("path", "dataset", F.col("_rec").alias("record_no"))
+                    .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "line"))),
+                                                  lambda x: x["line"]), "\n").alias("record")))
     # An empty line outside quotes is no record (this includes the end of a text that ends in a newline).
-    return records.where(F.col("record") != "").withColumn("record_no", F.col("record_no").cast("long"))
+    return (records.where(F.col("record") != "")
+                   .select("dataset", "path", F.col("record_no").cast("long").alias("record_no"), "record"))
 
 
 def _commas(text) -> F.Column:
