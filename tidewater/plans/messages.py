@@ -136,7 +136,10 @@ def hourly_hits_stream(spark: SparkSession, root: str, base: str | None = None)
                             lambda batch: J.hourly_counts(batch, "event_timestamp", ["test_data"]))
     J.run_to_end(query)
     partials = J.read_batches(spark, f"{base}/partials", "event_hour timestamp, test_data int, num_hits long")
-    return J.merge_partial_counts(partials, ["event_hour", "test_data"], "num_hits")
+    hourly = J.merge_partial_counts(partials, ["event_hour", "test_data"], "num_hits")
+    # The hourly table is rewritten from the partial counts after each drain of the stream.
+    hourly.write.mode("overwrite").parquet(f"{base}/hourly")
+    return spark.read.parquet(f"{base}/hourly")
 
 
 def pickup_zone_hourly_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

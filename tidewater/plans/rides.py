@@ -27,7 +27,7 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
 def paged_rides_full_load(spark: SparkSession, root: str) -> DataFrame:
     """Read every feed up to its first empty page and replace the rides table with all records."""
     stored = sinks.replace_table(P.feed_records(_responses(spark, root)), run_dir(spark, "rides"))
-    log.info("rides table replaced")
+    log.info("rides table replaced: %s rows loaded", stored.count())
     return stored
 
 

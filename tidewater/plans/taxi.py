@@ -237,7 +237,7 @@ def monthly_trip_ingest(spark: SparkSession, root: str, jdbc_url: str | None = N
     path = run_dir(spark, table)
     cleaned.write.mode("overwrite").option("maxRecordsPerFile", INSERT_CHUNK).parquet(path)
     stored = spark.read.parquet(path)
-    log.info("loaded rows into %s", path)
+    log.info("loaded %s rows into %s", stored.count(), path)
     return stored
 
 
