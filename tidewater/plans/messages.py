@@ -9,6 +9,7 @@ and stops; the same queries run continuously with a processing-time trigger.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,9 +138,11 @@ def hourly_hits_stream(spark: SparkSession, root: str, base: str | None = None)
     J.run_to_end(query)
     partials = J.read_batches(spark, f"{base}/partials", "event_hour timestamp, test_data int, num_hits long")
     hourly = J.merge_partial_counts(partials, ["event_hour", "test_data"], "num_hits")
-    # The hourly table is rewritten from the partial counts after each drain of the stream.
-    hourly.write.mode("overwrite").parquet(f"{base}/hourly")
-    return spark.read.parquet(f"{base}/hourly")
+    # Each drain of the stream writes a new version of the hourly table from the partial counts, so readers
+    # of an earlier version are never cut off mid-read.
+    version = f"{base}/hourly/{uuid.uuid4().hex}"
+    hourly.write.parquet(version)
+    return spark.read.parquet(version)
 
 
 def pickup_zone_hourly_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
