@@ -95,3 +95,20 @@ def snake_case(name: str) -> str:
     out = _CAMEL_2.sub(r"\1_\2", _CAMEL_1.sub(r"\1_\2", name))
     out = re.sub(r"[^0-9a-zA-Z]+", "_", out)
     return re.sub(r"_+", "_", out).strip("_").lower()
+
+
+def timestamp_literal(value) -> Column:
+    """A timestamp constant read in the session time zone (UTC for the jobs).
+
+    Python ``datetime`` values without a zone would otherwise be converted with the driver machine's local
+    zone, so they are passed as text; zone-aware values are converted to UTC first.
+    """
+    import datetime as _dt
+
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, _dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        value = value.isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp")

@@ -21,6 +21,7 @@ from tidewater.functions.columns import (
     payment_label,
     round_to_long,
     surrogate_key,
+    timestamp_literal,
 )
 from tidewater.operators.generic import lookup, top_k
 
@@ -41,7 +42,7 @@ STAGE_END = dt.datetime(2024, 7, 1)
 
 
 def _ts(value) -> Column:
-    return F.lit(value).cast("timestamp") if not isinstance(value, Column) else value
+    return timestamp_literal(value)
 
 
 # ---------------------------------------------------------------- cleaning (single-month ingest)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import sinks
+from tidewater.functions.columns import timestamp_literal
 from tidewater.operators import generic, quality, trips as T
 from tidewater.session import prepare, run_dir
 from tidewater.sources.tables import read_table
@@ -174,7 +175,7 @@ def top_zones_by_month(spark: SparkSession, root: str) -> DataFrame:
 def incremental_trip_staging(spark: SparkSession, root: str) -> DataFrame:
     """Staged trips strictly later than the latest pickup in a stored target (staged trips before April)."""
     staged = _staged(spark, root)
-    target = sinks.replace_table(staged.where(F.col("pickup_datetime") < F.lit(INCREMENTAL_TARGET_END)),
+    target = sinks.replace_table(staged.where(F.col("pickup_datetime") < timestamp_literal(INCREMENTAL_TARGET_END)),
                                  run_dir(spark, "incremental_target"))
     return generic.newer_than_target(staged, target, "pickup_datetime")
 

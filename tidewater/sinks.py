@@ -6,6 +6,7 @@ start from the stored table instead of recomputing its lineage.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,7 +104,10 @@ def append_incremental(df: DataFrame, path: str, cursor: str, initial, keys: Seq
     """
     spark = df.sparkSession
     keys = list(keys)
-    start = F.lit(initial).cast(df.schema[cursor].dataType)
+    from tidewater.functions.columns import timestamp_literal
+
+    start = timestamp_literal(initial) if isinstance(initial, dt.datetime) else F.lit(initial)
+    start = start.cast(df.schema[cursor].dataType)
     if _table_exists(spark, path):
         target = spark.read.parquet(path)
         if keys:
