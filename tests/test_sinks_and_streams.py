@@ -161,3 +161,24 @@ def test_watermarked_sessions_drop_only_events_behind_the_watermark(spark, scrat
     J.run_to_end(query)
     routes = {r.PULocationID for r in spark.read.parquet(sink).collect()}
     assert "C" not in routes and {"A", "B", "D"} <= routes
+
+
+def test_landed_runs_feed_the_latest_snapshot_choice(spark, scratch):
+    import time
+
+    from tidewater.sources import snapshots as S
+
+    landing = os.path.join(scratch, "landing")
+    schema = "content string, dataset string, country_code string, run_stamp string"
+    # Made-up slices for the test: two runs of one country, landed one after the other.
+    first = spark.createDataFrame([(S.POPULATION_LAYOUT.header + "\n", "ipc_population", "ET", "20240101T000000")], schema)
+    second = spark.createDataFrame([(S.POPULATION_LAYOUT.header + "\nET,Ethiopia,2024-02-01,,3+,CS,people,5,4,6,\n",
+                                     "ipc_population", "ET", "20240201T000000")], schema)
+    sinks.land_objects(first, landing, ["dataset", "country_code", "run_stamp"])
+    time.sleep(1.1)
+    sinks.land_objects(second, landing, ["dataset", "country_code", "run_stamp"])
+    listing = S.landed_listing(spark, landing)
+    chosen = S.latest_snapshots(listing).first()
+    assert chosen.path == "raw/ipc_population/ET/20240201T000000.csv"
+    records = S.good_records(listing, S.POPULATION).collect()
+    assert len(records) == 1 and records[0].value == 5.0

@@ -185,3 +185,15 @@ def load_csv_tolerant(spark: SparkSession, paths, layout: CsvLayout, max_bad: in
     if bad > max_bad:
         raise TooManyBadRecords(f"{bad} bad records (at most {max_bad} allowed)")
     return records.where(~F.col("_bad")).select(*layout.columns)
+
+
+def landed_listing(spark: SparkSession, folder: str, root: str = "raw") -> DataFrame:
+    """The objects of a landing area written by ``sinks.land_objects`` in listing form:
+    ``<root>/<dataset>/<country_code>/<run_stamp>.csv`` with the stored file's modification time, so that
+    ``latest_snapshots`` and the loaders read landed slices exactly like any other object store listing."""
+    landed = spark.read.schema("content string, dataset string, country_code string, run_stamp string").parquet(folder)
+    return landed.select(
+        F.concat_ws("/", F.lit(root), "dataset", "country_code", F.concat("run_stamp", F.lit(".csv"))).alias("path"),
+        F.col("_metadata.file_modification_time").alias("modification_time"),
+        F.length(F.encode("content", "UTF-8")).cast("long").alias("length"),
+        "content")
