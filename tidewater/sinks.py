@@ -44,14 +44,15 @@ def write_partitioned(df: DataFrame, path: str, time_col: str, cluster_by: Seque
     """Write month partitions (``month_col`` = first day of the UTC month of ``time_col``), sorted within files
     by the clustering columns so Parquet row-group statistics skip data on those keys.
 
-    Rows are range-partitioned on (month, cluster keys, time). The time column comes last so that a heavy
-    combination of low-cardinality cluster keys (one vendor and payment type in one month) is still split
-    over many tasks; each task writes few month folders, sorted by the cluster keys. Readers should filter on
+    Rows are rebalanced by month and day of month: adaptive execution hashes them on those keys, splits any
+    group larger than the advisory partition size into several tasks and merges small ones, so no task holds
+    an oversized month, small tables still use all cores, and no sampling pass over the input is needed. Each task sorts its rows by the cluster keys (then
+    time) before writing, so row-group statistics skip data on those keys. Readers should filter on
     ``month_col`` as well as on ``time_col`` so that whole folders are pruned.
     """
-    keyed = df.withColumn(month_col, F.trunc(F.to_date(time_col), "month"))
+    keyed = df.withColumns({month_col: F.trunc(F.to_date(time_col), "month"), "_day": F.dayofmonth(time_col)})
     keys = [month_col, *cluster_by]
-    (keyed.repartitionByRange(*keys, time_col).sortWithinPartitions(*keys, time_col)
+    (keyed.hint("rebalance", month_col, "_day").drop("_day").sortWithinPartitions(*keys, time_col)
           .write.mode(mode).partitionBy(month_col).parquet(path))
     return df.sparkSession.read.parquet(path)
 
