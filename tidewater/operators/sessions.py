@@ -18,6 +18,16 @@ def _gap_us(gap_seconds: int) -> int:
     return int(gap_seconds) * 1_000_000
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the shared work area and read it back, so later range sampling and
+    reuse read stored columns instead of recomputing the lineage (JSON decoding, for example)."""
+    from tidewater.session import run_dir
+
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def session_pieces(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
                    ranges: int | None = None) -> DataFrame:
     """Sessions cut inside each range of (keys, time): keys, ``_start``, ``_last`` (microseconds), ``_n``
@@ -44,17 +54,14 @@ def sessionize(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int
     (exactly the gap merges). Returns keys, ``trip_count``, ``window_start`` (first event) and
     ``window_end`` (last event plus the gap).
 
-    The pieces of ``session_pieces`` are stored once in the shared work folder (this runs a job), so the
-    interior pieces and the edge merge both read them instead of recomputing the windows over all events.
+    The key and time columns are stored once in the shared work folder, so the range sampling and the
+    shuffle read them instead of recomputing the input twice; the pieces of ``session_pieces`` are stored
+    too, so the interior pieces and the edge merge both read them (this function runs jobs).
     """
-    from tidewater.session import run_dir
-
     keys = list(keys)
     gap = _gap_us(gap_seconds)
-    spark = events.sparkSession
-    path = run_dir(spark, "session_pieces")
-    session_pieces(events, keys, ts, gap_seconds, ranges).write.parquet(path)
-    pieces = spark.read.parquet(path)
+    narrow = _stored(events.select(*keys, ts).where(F.col(ts).isNotNull()), "session_events")
+    pieces = _stored(session_pieces(narrow, keys, ts, gap_seconds, ranges), "session_pieces")
     interior = pieces.where(~F.col("_edge")).select(*keys, "_start", "_last", "_n")
     edges = pieces.where("_edge")
     ew = Window.partitionBy(*keys).orderBy("_start", "_last")
@@ -91,14 +98,12 @@ def late_events(events: DataFrame, order: Sequence[str], ts: str, delay_seconds:
     maxima of earlier ranges (one row per range) are added with a small window.
     Returns the events with ``watermark`` and ``late`` columns.
     """
-    from tidewater.session import work_root
-
-    work_root(events.sparkSession)  # the range layout is cut from its lineage in the shared checkpoint folder
     t = F.unix_micros(F.col(ts))
-    ranged = (events.where(F.col(ts).isNotNull())
-                    .repartitionByRange(*([ranges] if ranges else []), *order)
-                    .withColumn("_pid", F.spark_partition_id()).withColumn("_t", t))
-    ranged = ranged.checkpoint()
+    # Stored twice in the shared work folder: the input (so range sampling does not recompute it) and the
+    # range layout with its range ids (so both uses below see the same ranges).
+    staged = _stored(events.where(F.col(ts).isNotNull()), "late_event_input")
+    ranged = _stored(staged.repartitionByRange(*([ranges] if ranges else []), *order)
+                           .withColumn("_pid", F.spark_partition_id()).withColumn("_t", t), "late_event_ranges")
     w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_prev", F.max("_t").over(w))
     per_range = ranged.groupBy("_pid").agg(F.max("_t").alias("_range_max"))
