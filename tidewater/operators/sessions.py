@@ -123,3 +123,11 @@ def session_summary(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("sessions"), F.sum("trip_count").alias("trips"),
                          F.max("trip_count").alias("longest_session_trips"),
                          (F.sum("trip_count") / F.count(F.lit(1))).alias("avg_trips_per_session")))
+
+
+def monthly_session_summary(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and UTC month of the session start: sessions, trips and the longest session's trips."""
+    month = F.trunc(F.to_date("window_start"), "month").alias("session_month")
+    return (sessions.groupBy(*keys, month)
+                    .agg(F.count(F.lit(1)).alias("sessions"), F.sum("trip_count").alias("trips"),
+                         F.max("trip_count").alias("longest_session_trips")))

@@ -64,6 +64,11 @@ def route_session_summary(spark: SparkSession, root: str) -> DataFrame:
     return SS.session_summary(route_sessions_batch(spark, root), ROUTE)
 
 
+def monthly_route_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per route and month: sessions, trips and the longest session, to follow how streaks change."""
+    return SS.monthly_session_summary(route_sessions_batch(spark, root), ROUTE)
+
+
 def late_event_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Events a watermarked session stream drops when messages arrive in publish order: their whole
     session window already lies behind the watermark (5 seconds after the latest earlier dropoff)."""
