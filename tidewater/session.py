@@ -59,7 +59,6 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
         root = tempfile.mkdtemp(prefix="tidewater-")
         log.warning("spark.checkpoint.dir is unset; using %s for this local session", root)
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
