@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 #: Bytes of token ids that a task holds back before it packs them.
 POOL_BYTES = 48 << 20
 #: Words whose ids a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 
 SCHEMA = ("doc_id bigint, start bigint, ids binary, length bigint, doc_tokens bigint, sequence_id bigint, "
           "offset bigint")
@@ -25,6 +25,20 @@ _TAIL = re.compile(r"(?<=[^\W_])[.,!?;:$#%&*]+$")
 _encoders: dict[tuple[str, int], WordEncoder] = {}
 
 
+class Remembered(dict):
+    """Values of a function by its argument; starts anew once it holds ``REMEMBERED`` of them."""
+
+    def __init__(self, find):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self.clear()
+        value = self[key] = self.find(key)
+        return value
+
+
 class WordEncoder:
     """Token ids of whole texts, for tokenizers that drop white space and treat each word by itself.
 
@@ -38,41 +52,26 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words: dict[bytes, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        self.words = Remembered(self._word)
+        self.stems = Remembered(self._stem)
 
     def encode(self, text: bytes) -> bytes:
-        known = self.words
-        parts = text.split()
-        try:
-            return b"".join([known[w] for w in parts])
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-            for word in parts:
-                if word not in known:
-                    known[word] = self.word(word.decode("utf-8", "replace"))
-            return b"".join([known[w] for w in parts])
-
-    def word(self, word: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, text.split()))
+
+    def _word(self, word: bytes) -> bytes:
+        word = word.decode()
+        if word.isascii():
+            word = word.lower()
         tail = _TAIL.search(word)
-        if tail:
-            return self.stem(word[:tail.start()]) + self.stem(tail.group())
-        return self.stem(word)
-
-    def stem(self, stem: str) -> bytes:
-        low = stem.lower() if stem.isascii() else stem
-        ids = self.stems.get(low)
-        if ids is None:
-            if len(self.stems) > REMEMBERED:
-                self.stems.clear()
-            if low.isalpha() and low.islower() and unicodedata.is_normalized("NFC", low):
-                mapped = low if low.isascii() else self.letters.pre_tokenize_str(low)[0][0]
-                found = [t.id for t in self.tokenizer.model.tokenize(mapped)]
-            else:
-                found = self.tokenizer.encode(low, add_special_tokens=False).ids
-            ids = self.stems[low] = np.array(found, "<u4").tobytes()
-        return ids
+        return self.stems[word[:tail.start()]] + self.stems[tail.group()] if tail else self.stems[word]
+
+    def _stem(self, stem: str) -> bytes:
+        if stem.isalpha() and stem.islower() and unicodedata.is_normalized("NFC", stem):
+            mapped = stem if stem.isascii() else self.letters.pre_tokenize_str(stem)[0][0]
+            found = [token.id for token in self.tokenizer.model.tokenize(mapped)]
+        else:
+            found = self.tokenizer.encode(stem, add_special_tokens=False).ids
+        return np.array(found, "<u4").tobytes()
 
 
 def encoder(path: str) -> WordEncoder:
