@@ -60,9 +60,3 @@ def test_food_quality_report_has_33_checks(spark, small):
     by_name = {r.check_name: r.failures for r in report}
     negatives = food.negative_population_rows(spark, small).count()
     assert by_name["fct_food_insecurity:pop_phase3plus:non_negative"] == negatives
-
-
-def test_late_events_are_decodable_and_counted_once(spark, small):
-    late = messages.late_event_sessions(spark, small)
-    assert late.count() == late.select("msg_id").distinct().count()
-    assert late.where(F.col("event_time") >= F.col("watermark")).count() == 0

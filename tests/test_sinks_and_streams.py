@@ -106,10 +106,47 @@ def test_pickup_zone_stream_counts_all_events(spark, small, scratch):
     assert counts.agg(F.sum("trips")).first()[0] == events
 
 
-def test_stream_sessions_agree_with_batch_when_closed(spark, small):
-    batch = {tuple(r) for r in messages.route_sessions_batch(spark, small).collect()}
-    stream = {tuple(r) for r in messages.route_sessions_stream(spark, small).collect()}
-    assert stream and len(stream - batch) <= len(stream) // 20 + 1
+def test_streams_read_folders_and_resume_with_new_files(spark, small, scratch):
+    rows = read_table(spark, small, "green_ride_messages")
+    topic = os.path.join(scratch, "root", "green_ride_messages.parquet")
+    base = os.path.join(scratch, "landed")
+    rows.where("msg_id % 3 > 0").repartition(4).write.parquet(topic)
+    first = messages.land_ride_messages(spark, os.path.dirname(topic), base=base).count()
+    rows.where("msg_id % 3 = 0").repartition(2).write.mode("append").parquet(topic)
+    again = messages.land_ride_messages(spark, os.path.dirname(topic), base=base)
+    whole = messages.land_ride_messages(spark, small)
+    assert 0 < first < again.count()
+    assert sorted(r.msg_id for r in again.collect()) == sorted(r.msg_id for r in whole.collect())
+
+
+def test_replayed_sessions_follow_the_batches(spark, small, scratch):
+    """The same rule in plain Python: drop what is too late, extend open sessions, then close those behind the watermark."""
+    from tidewater.sources import messages as M
+
+    recorded = read_table(spark, small, "ride_message_batches")
+    events = M.ride_events(recorded).join(recorded.select("msg_id", "batch_no"), "msg_id").collect()
+    gap, delay = dt.timedelta(minutes=5), dt.timedelta(seconds=5)
+    open_sessions, closed, late, seen = [], set(), set(), None
+    for batch in [*sorted({r.batch_no for r in recorded.select("batch_no").collect()}), None]:
+        watermark = seen and seen - delay
+        for e in sorted((e for e in events if e.batch_no == batch), key=lambda e: e.event_time):
+            seen = max(seen or e.event_time, e.event_time)
+            if watermark and e.event_time + gap <= watermark:
+                late.add(e.msg_id)
+                continue
+            route, start, end, count = (e.PULocationID, e.DOLocationID), e.event_time, e.event_time + gap, 1
+            for other in [s for s in open_sessions if s[0] == route and s[1] <= end and start <= s[2]]:
+                open_sessions.remove(other)
+                start, end, count = min(start, other[1]), max(end, other[2]), count + other[3]
+            open_sessions.append((route, start, end, count))
+        if watermark:
+            closed |= {(*s[0], s[3], s[1], s[2]) for s in open_sessions if s[2] <= watermark}
+            open_sessions = [s for s in open_sessions if s[2] > watermark]
+    base = os.path.join(scratch, "sessions")
+    found = [tuple(r) for r in messages.route_sessions_stream(spark, small, base=base).collect()]
+    assert len(found) == len(set(found)) and set(found) == closed
+    assert sorted(map(tuple, messages.route_sessions_stream(spark, small, base=base).collect()), key=str) == sorted(found, key=str)
+    assert {r.msg_id for r in messages.late_event_sessions(spark, small).collect()} == late
 
 
 def test_monthly_files_stack_and_append(spark, scratch):
@@ -153,7 +190,7 @@ def test_watermarked_sessions_drop_only_events_behind_the_watermark(spark, scrat
         data = [f for f in os.listdir(part) if f.endswith(".parquet")][0]
         os.link(os.path.join(part, data), os.path.join(flat, f"part-{i}.parquet"))
         os.utime(os.path.join(flat, f"part-{i}.parquet"), (1_700_000_000 + i * 10,) * 2)
-    stream = M.read_topic_stream(spark, flat, "*.parquet", max_files_per_trigger=1)
+    stream = M.read_topic_stream(spark, flat, max_files_per_trigger=1)
     events = M.ride_events(stream).select("PULocationID", "DOLocationID", "event_time")
     sink = os.path.join(scratch, "sessions")
     query = J.write_stream(J.stream_sessions(events, ["PULocationID", "DOLocationID"], "event_time"), "parquet",

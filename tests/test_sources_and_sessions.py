@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tidewater.operators import sessions as SS
@@ -124,10 +126,47 @@ def test_sessions_match_brute_force_with_hot_key(spark):
     assert sum(r[1] for r in got) == len(events)
 
 
-def test_late_events_against_running_maximum(spark):
-    base = dt.datetime(2024, 10, 1)
-    arrivals = [0, 10, 2000, 2001, 10, 1900, 9000]
-    df = spark.createDataFrame([(i, base + dt.timedelta(seconds=s)) for i, s in enumerate(arrivals)],
-                               "seq long, t timestamp")
-    late = {r.seq for r in SS.late_events(df, ["seq"], "t", 5, 300, ranges=3).where("late").collect()}
-    assert late == {4}
+def test_feeds_with_gaps_or_cut_off_pages_fail(spark):
+    # Made-up API responses for the test: a missing page, a page that never succeeded, and one cut off.
+    schema = "fetch_id long, feed string, page_no long, fetched_at timestamp, http_status int, body string"
+    good, end = '[{"vendor_name": "V"}]', "[]"
+    for broken in ([_page(1, 1, 200, good, 1), _page(2, 3, 200, end, 2)],
+                   [_page(1, 1, 200, good, 1), _page(2, 3, 200, good, 2)],
+                   [_page(1, 1, 200, good, 1), _page(2, 2, 503, "", 2), _page(3, 3, 200, end, 3)],
+                   [_page(1, 1, 200, '[{"vendor_name": "V"}, {"ven', 1), _page(2, 2, 200, end, 2)]):
+        with pytest.raises(Exception, match="lacks a readable response"):
+            P.feed_records(spark.createDataFrame(broken, schema)).collect()
+
+
+def test_blank_lines_take_no_number_and_quoted_returns_stay(spark):
+    # Made-up snapshot text for the test, with Windows line ends.
+    text = HEADER + '\r\n\r\nET,"a\r\nb",x\r\n\nKE,c\r\n'
+    listing = _listing(spark, [("raw/ipc_population/ET/x.csv", "2024-06-01 00:00:00", text)])
+    rows = S.csv_records(S.latest_snapshots(listing)).orderBy("record_no").collect()
+    assert [(r.record_no, r.record) for r in rows] == [(0, HEADER), (1, 'ET,"a\r\nb",x'), (2, "KE,c")]
+
+
+def test_text_after_a_message_makes_it_undecodable(spark):
+    # Made-up messages for the test.
+    rows = [(1, '{"tip_amount": "1"} more'), (2, '{"tip_amount": "1"}, {}'), (3, ' {"tip_amount": "1"} '), (4, None)]
+    messages = spark.createDataFrame(rows, "msg_id long, value string")
+    assert [r.msg_id for r in M.decode_messages(messages).collect()] == [3]
+    assert M.undecodable_messages(messages).count() == 3
+
+
+def test_numbers_are_published_as_plain_decimals(spark):
+    rows = [(15000000.0, 0.0001), (1.5, None), (1e40, 3.0)]
+    trips = spark.createDataFrame(rows, "trip_distance double, tip_amount double")
+    values = [r.value for r in M.encode_trip_messages(trips).collect()]
+    assert values == ['{"trip_distance":"15000000.0","tip_amount":"0.0001"}', '{"trip_distance":"1.5","tip_amount":""}',
+                      '{"trip_distance":"1.0E40","tip_amount":"3.0"}']
+
+
+def test_absurd_amounts_stay_in_sums(spark):
+    from tidewater.functions.columns import exact_mean, exact_sum
+
+    rows = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("b", 1e16), ("b", 1.0), ("c", float("inf")), ("d", None),
+                                  ("e", float("nan"))], "k string, v double")
+    sums = {r.k: r.s for r in rows.groupBy("k").agg(exact_sum("v").alias("s")).collect()}
+    assert sums == {"a": 0.3, "b": 1e16 + 1, "c": float("inf"), "d": None, "e": None}
+    assert rows.where("k = 'a'").agg(exact_mean("v")).first()[0] == 0.15

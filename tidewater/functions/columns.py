@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 #: Exact type for money and distance arithmetic. Doubles are converted through their shortest decimal text,
 #: so 12.3 becomes exactly 12.300000000; sums of this type are exact and independent of row order.
 EXACT = "decimal(24,9)"
+#: Amounts from here on are kept as doubles.
+LARGEST = 1e14
 
 #: Text that stands for a null part inside a surrogate key, so that ('a', null) and (null, 'a') differ.
 NULL_MARKER = "_tw_null_"
@@ -48,19 +50,26 @@ def round_to_long(c) -> Column:
 
 
 def exact(c) -> Column:
-    """A double as an exact decimal (via its shortest text form); NaN becomes null."""
-    return nan_to_null(c).cast(EXACT)
+    """A double as an exact decimal (via its shortest text form); NaN and amounts of ``LARGEST`` or more become null."""
+    value = nan_to_null(c)
+    return F.when(F.abs(value) < LARGEST, value).cast(EXACT)
 
 
 def exact_sum(c) -> Column:
-    """Order-independent sum of a double column, returned as double (null when no values)."""
-    return F.sum(exact(c)).cast("double")
+    """Order-independent sum of a double column, returned as double (null when no values).
+
+    Absurdly large and infinite amounts do not fit the exact type; they are summed as doubles and added.
+    """
+    value = nan_to_null(c)
+    usual, huge = F.sum(exact(c)).cast("double"), F.sum(F.when(F.abs(value) >= LARGEST, value))
+    return F.coalesce(usual + huge, usual, huge)
 
 
 def exact_mean(c, already_exact: bool = False) -> Column:
-    """Mean over non-null, non-NaN values: an exact decimal sum divided by the count, as double."""
-    value = _col(c) if already_exact else exact(c)
-    return F.try_divide(F.sum(value).cast("double"), F.count(value).cast("double"))
+    """Mean over non-null, non-NaN values: an exact sum divided by the count, as double."""
+    if already_exact:
+        return F.try_divide(F.sum(_col(c)).cast("double"), F.count(_col(c)).cast("double"))
+    return F.try_divide(exact_sum(c), F.count(nan_to_null(c)).cast("double"))
 
 
 def trim_blanks(c) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import round_to_long, surrogate_key, trim_blanks
@@ -219,3 +219,35 @@ def food_quality_checks(raw_population: DataFrame, raw_phases: DataFrame | None,
                                  name="dm_crisis_trends:period_year:recent"),
     ]
     return quality.quality_report(parts)
+
+
+def estimate_revisions(records: DataFrame) -> DataFrame:
+    """How often each country's estimate changed from one published object to the next.
+
+    ``records`` are population records with the ``path`` and ``modification_time`` of their object. An object's estimate is
+    its greatest value for the country, period and scenario; objects published at the same time follow each other by
+    descending path.
+    """
+    keys = ["country_code", "period_date", "scenario"]
+    kept = records.where(F.col("country_code").isNotNull() & F.col("projection_start").isNotNull()
+                         & F.col("value").isNotNull() & F.col("scenario").isin(POPULATION_SCENARIOS))
+    published = (kept.groupBy(_upper_trim("country_code").alias("country_code"), F.col("projection_start").alias("period_date"),
+                              "scenario", "path", "modification_time")
+                     .agg(F.max(round_to_long("value")).alias("estimate")))
+    in_order = Window.partitionBy(*keys).orderBy("modification_time", F.desc("path"))
+    place = F.struct(F.col("modification_time").alias("t"), F.col("nth").alias("n"))
+    return (published.withColumns({"before": F.lag("estimate").over(in_order), "nth": F.row_number().over(in_order)})
+            .groupBy(*keys).agg(F.count("*").alias("snapshots"), F.min_by("estimate", place).alias("first_estimate"),
+                                F.max_by("estimate", place).alias("latest_estimate"),
+                                F.count_if(F.col("estimate") != F.col("before")).alias("revisions")))
+
+
+def worsening_areas(phases: DataFrame) -> DataFrame:
+    """Areas whose current phase in a period is higher than in their period before, from staged phases."""
+    current = (phases.where("scenario = 'CS' and area_id <> ''")
+               .groupBy("country_code", "area_id", "period_date").agg(F.max("ipc_phase").alias("phase")))
+    by_period = Window.partitionBy("country_code", "area_id").orderBy("period_date")
+    return (current.withColumns({"previous_period": F.lag("period_date").over(by_period),
+                                 "previous_phase": F.lag("phase").over(by_period)})
+            .where("phase > previous_phase")
+            .select("country_code", "area_id", "period_date", "phase", "previous_period", "previous_phase"))

@@ -1,4 +1,4 @@
-"""Gap-based sessions and lateness, computed so that no key is ever handled by a single task.
+"""Gap-based sessions, computed so that no key is ever handled by a single task.
 
 Sessionizing with a window partitioned by key puts each key's events in one task; a route holding a third
 of all events would then be sorted by one task. Instead the events are range-partitioned on
@@ -88,34 +88,6 @@ def longest_streak(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sessions.orderBy(*order).limit(1)
 
 
-def late_events(events: DataFrame, order: Sequence[str], ts: str, delay_seconds: int, gap_seconds: int,
-                ranges: int | None = None) -> DataFrame:
-    """Events that a watermarked session stream would drop: at arrival, the event's whole session window
-    [t, t + gap) already lies behind the watermark (greatest earlier event time minus ``delay``).
-
-    Arrival order is ``order``. The running maximum over that global order is a distributed prefix scan:
-    events are range-partitioned in arrival order, each range takes its own running maximum, and the
-    maxima of earlier ranges (one row per range) are added with a small window.
-    Returns the events with ``watermark`` and ``late`` columns.
-    """
-    t = F.unix_micros(F.col(ts))
-    # Stored twice in the shared work folder: the input (so range sampling does not recompute it) and the
-    # range layout with its range ids (so both uses below see the same ranges).
-    staged = _stored(events.where(F.col(ts).isNotNull()), "late_event_input")
-    ranged = _stored(staged.repartitionByRange(*([ranges] if ranges else []), *order)
-                           .withColumn("_pid", F.spark_partition_id()).withColumn("_t", t), "late_event_ranges")
-    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_prev", F.max("_t").over(w))
-    per_range = ranged.groupBy("_pid").agg(F.max("_t").alias("_range_max"))
-    before = per_range.withColumn("_before", F.max("_range_max").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).select("_pid", "_before")
-    seen = local.join(before, "_pid", "left").withColumn("_seen", F.greatest("_prev", "_before"))
-    watermark = F.col("_seen") - _gap_us(delay_seconds)
-    out = seen.withColumn("watermark", F.timestamp_micros(watermark)) \
-              .withColumn("late", F.coalesce(F.col("_t") + _gap_us(gap_seconds) <= watermark, F.lit(False)))
-    return out.drop("_pid", "_t", "_prev", "_before", "_seen")
-
-
 def session_summary(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: number of sessions, trips in them, the longest session's trip count and the mean trips per
     session. Grouped with partial aggregation, so a hot key costs no single task more than its session rows."""

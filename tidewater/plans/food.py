@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater import sinks
@@ -36,8 +36,7 @@ TooManyBadRecords = S.TooManyBadRecords
 
 def _listing(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    # Few, large objects: spread them so their text is split into records on all cores.
-    return read_table(spark, root, "food_snapshots", spread=True)
+    return read_table(spark, root, "food_snapshots")
 
 
 def _population(spark: SparkSession, root: str) -> DataFrame:
@@ -52,23 +51,24 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
     return FS.fact_population(_staged(spark, root), FS.dim_countries(spark))
 
 
-def load_dataset(listing: DataFrame, dataset: str, path: str, max_bad: int = MAX_BAD_RECORDS) -> DataFrame | None:
+def load_dataset(listing: DataFrame, dataset: str, path: str, max_bad: int | None = MAX_BAD_RECORDS) -> DataFrame | None:
     """Replace a raw table with the records of the dataset's latest snapshots.
 
     The table is partitioned by month of ``projection_start`` and sorted by country then scenario inside.
     Returns None (and leaves the table alone) when the dataset has no snapshot; raises
-    ``TooManyBadRecords`` before writing anything when more than ``max_bad`` records are bad.
+    ``TooManyBadRecords`` before writing anything when more than ``max_bad`` records are bad (None: no limit). A snapshot
+    with a header only empties the table.
     """
     # Parsed once into the shared work folder; the stored records serve both the check and the load.
     spark = listing.sparkSession
+    if S.latest_snapshots(listing.drop("content"), dataset).isEmpty():
+        log.info("no snapshot for %s; table left as it is", dataset)
+        return None
     parsed_path = run_dir(spark, f"parsed_{dataset}")
     S.dataset_records(listing, dataset).write.parquet(parsed_path)
     records = spark.read.parquet(parsed_path)
     counts = records.agg(F.count(F.lit(1)).alias("records"), F.count_if("_bad").alias("bad")).first()
-    if counts.records == 0:
-        log.info("no snapshot for %s; table left as it is", dataset)
-        return None
-    if counts.bad > max_bad:
+    if max_bad is not None and counts.bad > max_bad:
         raise TooManyBadRecords(f"{dataset}: {counts.bad} bad records (at most {max_bad} allowed)")
     good = records.where(~F.col("_bad")).select(*S.LAYOUTS[dataset].columns)
     stored = sinks.write_partitioned(good, path, "projection_start", ["country_code", "scenario"],
@@ -126,6 +126,52 @@ def fetch_country_slices(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.select("dataset", "country_code", "start_date", "end_date", "status", "outcome", "records", "bytes")
 
 
+def refresh_slices(answers: DataFrame, path: str) -> DataFrame:
+    """Land the usable answers of every run under ``path`` and show each country's newest object.
+
+    An answer is usable with a status below 400 and a body that holds more than white space. Earlier objects are never
+    removed, so a country whose answers fail keeps its last good one; ``missed_runs`` counts the later runs that asked.
+    """
+    keys = ["dataset", "country_code"]
+    usable = F.coalesce((F.col("http_status") < 400) & F.col("body").rlike(r"[^\x09-\x0D\x20]"), F.lit(False))
+    asked = answers.select(*keys, "answer_id", "body", usable.alias("usable"),
+                           F.date_format("run_started_at", "yyyyMMdd'T'HHmmss").alias("run_stamp"))
+    runs = asked.groupBy(*keys, "run_stamp").agg(F.max(F.when(F.col("usable"), F.col("answer_id"))).alias("answer_id"),
+                                                 F.count_if(~F.col("usable")).alias("skipped"))
+    good = runs.where("answer_id is not null").select("answer_id").join(asked, "answer_id")
+    landed = sinks.land_objects(good.select(F.col("body").alias("content"), *keys, "run_stamp"), path, [*keys, "run_stamp"])
+    for run in runs.groupBy("run_stamp").agg(F.count("answer_id").alias("n"), F.sum("skipped").alias("s")).orderBy(
+            "run_stamp").toLocalIterator():
+        log.info("run %s: %s slices stored, %s skipped", run.run_stamp, run.n, run.s)
+    latest = runs.withColumn("latest", F.max(F.when(F.col("answer_id").isNotNull(), F.col("run_stamp"))).over(
+        Window.partitionBy(*keys)))
+    shown = latest.groupBy(*keys, "latest").agg(
+        F.count_if(F.col("latest").isNull() | (F.col("run_stamp") > F.col("latest"))).alias("missed_runs"))
+    objects = landed.select(*[F.col(c).cast("string").alias(c) for c in [*keys, "run_stamp", "content"]])
+    found = shown.withColumnRenamed("latest", "run_stamp").join(objects, [*keys, "run_stamp"], "left")
+    name = F.concat(F.lit("raw/"), "dataset", F.lit("/"), "country_code", F.lit("/"), "run_stamp", F.lit(".csv"))
+    return found.select(*keys, name.alias("path"), "run_stamp", "content", "missed_runs")
+
+
+def refresh_country_slices(spark: SparkSession, root: str) -> DataFrame:
+    """Land the recorded answers of the food-security service run by run; each country's snapshot and missed runs."""
+    prepare(spark)
+    return refresh_slices(read_table(spark, root, "slice_answers"), run_dir(spark, "slices"))
+
+
+def estimate_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Revisions of each country's phase 3+ estimates over all landed snapshots."""
+    listing = _listing(spark, root)
+    objects = S.snapshot_objects(listing).where(F.col("path").rlike(f"^raw/{S.POPULATION}/[^/]+/[^/]+$"))
+    records = S.parse_records(S.csv_records(objects), S.POPULATION_LAYOUT).where("not _bad")
+    return FS.estimate_revisions(records.join(listing.select("path", "modification_time"), "path"))
+
+
+def worsening_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Early warning: areas whose current phase rose since their period before."""
+    return FS.worsening_areas(FS.stage_phases(S.good_records(_listing(spark, root), S.PHASES)))
+
+
 # ---------------------------------------------------------------- staging, fact and marts
 
 def stage_population(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +213,7 @@ def crisis_series(spark: SparkSession, root: str) -> DataFrame:
 def recent_country_population(spark: SparkSession, root: str) -> DataFrame:
     """One country's last two years read from the month-partitioned raw table; the bound is applied to the
     partition column as well, so month folders before it are never opened."""
-    raw = load_dataset(_listing(spark, root), S.POPULATION, f"{run_dir(spark, 'raw')}/{S.POPULATION}")
+    raw = load_dataset(_listing(spark, root), S.POPULATION, f"{run_dir(spark, 'raw')}/{S.POPULATION}", max_bad=None)
     if raw is None:
         raw = spark.createDataFrame([], _raw_schema(S.POPULATION_LAYOUT) + f", {MONTH_COL} date")
     pruned = raw.where(F.col(MONTH_COL) >= F.trunc(FS.recent_lower_bound(DASHBOARD_AS_OF), "month"))

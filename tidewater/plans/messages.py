@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import sessions as SS
 from tidewater.session import prepare, run_dir
 from tidewater.sources import messages as M
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, scan_csv_gzip
 from tidewater.streaming import jobs as J
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
 
 def _message_stream(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return M.read_topic_stream(spark, root, "green_ride_messages.parquet")
+    return M.read_topic_stream(spark, f"{root}/green_ride_messages.parquet")
 
 
 # ---------------------------------------------------------------- batch
@@ -70,18 +71,19 @@ def monthly_route_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_event_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Events a watermarked session stream drops when messages arrive in publish order: their whole
-    session window already lies behind the watermark (5 seconds after the latest earlier dropoff)."""
-    messages = _messages(spark, root)
-    decoded = M.with_decoded(messages).where("decodable").select(
-        "msg_id", "publish_ts", "msg_partition", "msg_offset",
-        *[F.col(f"_msg.{c}").alias(c) for c in ROUTE],
-        M.parse_time(F.col("_msg.lpep_dropoff_datetime")).alias("event_time"))
-    prepare(spark)
-    run_dir(spark, "late_event_sessions")
-    scored = SS.late_events(decoded, ["publish_ts", "msg_partition", "msg_offset"], "event_time",
-                            WATERMARK_SECONDS, GAP_SECONDS)
-    return scored.where("late").select("msg_id", *ROUTE, "event_time", "publish_ts", "watermark")
+    """The events that the session stream drops as too late, with the watermark that the engine had reached.
+
+    Runs the sessions over the recorded batches; an event is dropped if a session of its own would already be closed when
+    its batch arrives.
+    """
+    _, watermarks = _replay_sessions(spark, root, run_dir(spark, "late_event_sessions"))
+    reached = spark.createDataFrame(list(watermarks.items()), "batch_no int, watermark string").select(
+        "batch_no", F.col("watermark").cast("timestamp").alias("watermark"))
+    recorded = read_table(spark, root, "ride_message_batches")
+    events = M.ride_events(recorded).select("msg_id", *ROUTE, "event_time")
+    arrived = events.join(recorded.select("msg_id", "batch_no", "publish_ts"), "msg_id").join(F.broadcast(reached), "batch_no")
+    return arrived.where(F.col("event_time") + F.make_dt_interval(secs=F.lit(GAP_SECONDS)) <= F.col("watermark")).select(
+        "msg_id", *ROUTE, "event_time", "publish_ts", "batch_no", "watermark")
 
 
 def hourly_hits(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +101,7 @@ def publish_trip_messages(spark: SparkSession, root: str, sink_format: str = "pa
     """
     prepare(spark)
     trips = read_table(spark, root, "yellow_trips")
-    messages = M.encode_trip_messages(trips)
+    messages = M.encode_trip_messages(trips, M.YELLOW_COLUMNS)
     if sink_format == "parquet":
         path = run_dir(spark, "trip_messages")
         messages.write.mode("append").parquet(path)
@@ -108,19 +110,45 @@ def publish_trip_messages(spark: SparkSession, root: str, sink_format: str = "pa
     return messages
 
 
+def replay_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Publish green trips from compressed CSV files as messages and read them back, all fields as text.
+
+    Each of ``paths`` is a file, or a folder of files with the same columns. A column that a file lacks is missing in its
+    messages and null in the result.
+    """
+    prepare(spark)
+    topic = run_dir(spark, "green_trip_messages")
+    for path in paths:
+        M.encode_trip_messages(scan_csv_gzip(spark, path, M.MESSAGE_FIELDS)).write.mode("append").parquet(topic)
+    sent = spark.read.parquet(topic)
+    log.info("%s messages sent", sent.count())
+    return M.decode_messages(sent.withColumn("msg_id", F.lit(None).cast("long"))).select(*M.MESSAGE_FIELDS)
+
+
 # ---------------------------------------------------------------- streaming
 
-def route_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Continuous route sessions (5-minute gap, 5-second watermark on dropoff time); closed sessions are
-    appended to a Parquet sink, which is returned. Sessions still open when the input ends stay in state."""
-    base = run_dir(spark, "route_sessions_stream")
-    events = M.ride_events(_message_stream(spark, root)).select(*ROUTE, "event_time")
-    query = (J.stream_sessions(events, ROUTE, "event_time", f"{GAP_SECONDS} seconds", f"{WATERMARK_SECONDS} seconds")
-             .writeStream.format("parquet").outputMode("append").option("path", f"{base}/sessions")
-             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    J.run_to_end(query)
-    return spark.read.schema("PULocationID string, DOLocationID string, trip_count long, window_start timestamp, "
-                             "window_end timestamp").parquet(f"{base}/sessions")
+def _replay_sessions(spark: SparkSession, root: str, base: str) -> tuple[DataFrame, dict[int, str]]:
+    """Sessions closed by the stream over the recorded batches, and the engine's watermark in each batch."""
+    prepare(spark)
+
+    def start(stream: DataFrame, checkpoint: str):
+        events = M.ride_events(stream).select(*ROUTE, "event_time")
+        sessions = J.stream_sessions(events, ROUTE, "event_time", f"{GAP_SECONDS} seconds", f"{WATERMARK_SECONDS} seconds")
+        return J.write_stream(sessions, "parquet", checkpoint, f"{base}/sessions", available_now=True)
+
+    watermarks = J.replay_batches(read_table(spark, root, "ride_message_batches"), "batch_no", base, start)
+    sessions = spark.read.schema("PULocationID string, DOLocationID string, trip_count long, window_start timestamp, "
+                                 "window_end timestamp").parquet(f"{base}/sessions")
+    return sessions, watermarks
+
+
+def route_sessions_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Continuous route sessions (5-minute gap, 5-second watermark on dropoff time) over the recorded batches.
+
+    Closed sessions are appended to a Parquet sink, which is returned; those still open when the input ends stay in the
+    checkpoint. Restarting with the same ``base`` resumes.
+    """
+    return _replay_sessions(spark, root, base or run_dir(spark, "route_sessions_stream"))[0]
 
 
 def land_ride_messages(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
@@ -137,7 +165,7 @@ def hourly_hits_stream(spark: SparkSession, root: str, base: str | None = None)
     """Hourly hit counts per test code maintained from the event-log stream; no event is dropped as late."""
     prepare(spark)
     base = base or run_dir(spark, "hourly_hits_stream")
-    stream = spark.readStream.schema(EVENTS_SCHEMA).option("pathGlobFilter", "processed_events.parquet").parquet(root)
+    stream = M.read_topic_stream(spark, f"{root}/processed_events.parquet", schema=EVENTS_SCHEMA)
     query = J.start_batches(stream, f"{base}/partials", f"{base}/checkpoint",
                             lambda batch: J.hourly_counts(batch, "event_timestamp", ["test_data"]))
     J.run_to_end(query)

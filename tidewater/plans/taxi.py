@@ -43,14 +43,13 @@ FACT_COLUMNS = [
 ]
 
 
-def _trips(spark: SparkSession, root: str, spread: bool = False) -> DataFrame:
+def _trips(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, root, "yellow_trips", spread=spread)
+    return read_table(spark, root, "yellow_trips")
 
 
 def _staged(spark: SparkSession, root: str) -> DataFrame:
-    # Staging computes a hash key per row, so small unsplittable inputs are spread over all cores first.
-    return T.stage_trips(_trips(spark, root, spread=True))
+    return T.stage_trips(_trips(spark, root))
 
 
 def _zones(spark: SparkSession, root: str) -> DataFrame:
@@ -175,7 +174,8 @@ def top_zones_by_month(spark: SparkSession, root: str) -> DataFrame:
 def incremental_trip_staging(spark: SparkSession, root: str) -> DataFrame:
     """Staged trips strictly later than the latest pickup in a stored target (staged trips before April)."""
     staged = _staged(spark, root)
-    target = sinks.replace_table(staged.where(F.col("pickup_datetime") < timestamp_literal(INCREMENTAL_TARGET_END)),
+    target = sinks.replace_table(staged.where(F.col("pickup_datetime") < timestamp_literal(INCREMENTAL_TARGET_END))
+                                 .select("pickup_datetime"),
                                  run_dir(spark, "incremental_target"))
     return generic.newer_than_target(staged, target, "pickup_datetime")
 

@@ -46,15 +46,14 @@ def write_partitioned(df: DataFrame, path: str, time_col: str, cluster_by: Seque
 
     Rows are rebalanced by month and day of month: adaptive execution hashes them on those keys, splits any
     group larger than the advisory partition size into several tasks and merges small ones, so no task holds
-    an oversized month, small tables still use all cores, and no sampling pass over the input is needed. Each task sorts its rows by the cluster keys (then
-    time) before writing, so row-group statistics skip data on those keys. Readers should filter on
+    an oversized month, small tables still use all cores, and no sampling pass over the input is needed. Readers should filter on
     ``month_col`` as well as on ``time_col`` so that whole folders are pruned.
     """
     keyed = df.withColumns({month_col: F.trunc(F.to_date(time_col), "month"), "_day": F.dayofmonth(time_col)})
     keys = [month_col, *cluster_by]
     (keyed.hint("rebalance", month_col, "_day").drop("_day").sortWithinPartitions(*keys, time_col)
           .write.mode(mode).partitionBy(month_col).parquet(path))
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(keyed.drop("_day").schema).parquet(path)
 
 
 def land_objects(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:

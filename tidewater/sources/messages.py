@@ -13,9 +13,7 @@ from pyspark.sql import types as T
 #: The seven string fields of a ride message.
 MESSAGE_FIELDS = ["lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID", "DOLocationID",
                   "passenger_count", "trip_distance", "tip_amount"]
-_CORRUPT = "_corrupt_record"
-MESSAGE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in MESSAGE_FIELDS]
-                              + [T.StructField(_CORRUPT, T.StringType())])
+MESSAGE_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in MESSAGE_FIELDS]))
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TOPIC_SCHEMA = "msg_id long, msg_partition int, msg_offset long, publish_ts timestamp, msg_key string, value string"
 
@@ -40,10 +38,10 @@ def decimal_text(text: Column) -> Column:
 
 def with_decoded(messages: DataFrame) -> DataFrame:
     """Add ``_msg`` (the parsed fields) and ``decodable`` to message rows."""
-    parsed = F.from_json(F.col("value"), MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    return (messages.withColumn("_msg", parsed)
-                    .withColumn("decodable", F.col("_msg").isNotNull() & F.col(f"_msg.{_CORRUPT}").isNull()
-                                & F.col("value").rlike(r"^\s*\{")))
+    # Read as the only element of an array, so that text after the object makes the value undecodable.
+    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), MESSAGE_SCHEMA)
+    alone = (F.size(parsed) == 1) & F.col("value").rlike(r"^\s*\{")
+    return messages.withColumns({"_msg": F.get(parsed, F.lit(0)), "decodable": F.coalesce(alone, F.lit(False))})
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -74,35 +72,43 @@ def typed_events(decoded: DataFrame) -> DataFrame:
         decimal_text(F.col("tip_amount")).alias("tip_amount"))
 
 
-def read_topic_stream(spark: SparkSession, folder: str, name_glob: str = "*", max_files_per_trigger: int | None = None,
-                      schema: str = TOPIC_SCHEMA) -> DataFrame:
-    """Messages landed as Parquet files in ``folder`` (the files matching ``name_glob``), as a stream.
+def read_topic_stream(spark: SparkSession, table: str, max_files_per_trigger: int = 1000, schema: str = TOPIC_SCHEMA,
+                      broker: dict | None = None) -> DataFrame:
+    """Messages as a stream: from the Parquet file or folder ``table``, or with ``broker`` (the options of a Kafka source)
+    from the topic of that name."""
+    if broker is not None:
+        records = spark.readStream.format("kafka").options(**broker).option("subscribe", table).load()
+        return records.select(F.concat_ws("-", "partition", "offset").alias("msg_id"), F.col("partition").alias("msg_partition"),
+                              F.col("offset").alias("msg_offset"), F.col("timestamp").alias("publish_ts"),
+                              F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"))
+    # As a pattern, the path may name one file as well as a folder.
+    pattern = f"{table[:-1]}[{table[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(pattern)
 
-    A broker source (``format('kafka')``) yields the same columns once its key and value are cast to text.
+
+def _text(df: DataFrame, name: str) -> Column:
+    """A column as message text: '' for null, times as ``yyyy-MM-dd HH:mm:ss``, doubles as plain decimals."""
+    column, kind = F.col(name), df.schema[name].dataType
+    text = column.cast("string")
+    if isinstance(kind, T.TimestampType):
+        text = F.date_format(column, TIME_FORMAT)
+    elif isinstance(kind, (T.DoubleType, T.FloatType)):
+        plain = F.regexp_replace(column.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+        text = F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+    return F.coalesce(text, F.lit(""))
+
+
+#: The column of raw metered trips behind each message field.
+YELLOW_COLUMNS = {**{f: f for f in MESSAGE_FIELDS}, "lpep_pickup_datetime": "tpep_pickup_datetime",
+                  "lpep_dropoff_datetime": "tpep_dropoff_datetime"}
+
+
+def encode_trip_messages(trips: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+    """Trip rows as messages without key: ``value`` is a JSON object of text fields.
+
+    ``columns`` names the column behind each field. By default these are the message fields that the table has itself, so
+    green trips read from files can be published as they are. Missing values become empty text.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-def _text(c: Column) -> Column:
-    return F.coalesce(c.cast("string"), F.lit(""))
-
-
-def encode_trip_messages(trips: DataFrame) -> DataFrame:
-    """Trip rows as unkeyed messages: ``value`` is a JSON object of the seven fields as text, times as
-    ``yyyy-MM-dd HH:mm:ss`` (UTC), numbers in their shortest round-trip form, and '' for missing values."""
-    def when(c: str) -> Column:
-        return F.coalesce(F.date_format(F.col(c), TIME_FORMAT), F.lit(""))
-
-    value = F.to_json(F.struct(
-        when("tpep_pickup_datetime").alias("lpep_pickup_datetime"),
-        when("tpep_dropoff_datetime").alias("lpep_dropoff_datetime"),
-        _text(F.col("PULocationID")).alias("PULocationID"),
-        _text(F.col("DOLocationID")).alias("DOLocationID"),
-        _text(F.col("passenger_count")).alias("passenger_count"),
-        _text(F.col("trip_distance")).alias("trip_distance"),
-        _text(F.col("tip_amount")).alias("tip_amount"),
-    ))
+    columns = columns or {f: f for f in MESSAGE_FIELDS if f in trips.columns}
+    value = F.to_json(F.struct(*[_text(trips, name).alias(field) for field, name in columns.items()]))
     return trips.select(F.lit(None).cast("string").alias("key"), value.alias("value"))

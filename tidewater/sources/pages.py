@@ -8,7 +8,7 @@ aggregations and a ``from_json`` + ``posexplode`` per page, so feeds and pages a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,37 +40,32 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 OK = 200
 
 
-def _is_empty_array(body: Column) -> Column:
-    return body.rlike(r"^\s*\[\s*\]\s*$")
+def page_states(responses: DataFrame) -> DataFrame:
+    """One row per feed and page, from small columns only.
 
-
-def chosen_pages(responses: DataFrame) -> DataFrame:
-    """Per feed and page, the body of the latest-fetched 200 response (fetch id breaks a time tie)."""
-    ok = responses.where(F.col("http_status") == OK)
-    return (ok.groupBy("feed", "page_no")
-              .agg(F.max_by("body", F.struct("fetched_at", "fetch_id")).alias("body")))
-
-
-def feed_ends(responses: DataFrame) -> DataFrame:
-    """Per feed: ``end_page`` (first page whose chosen body is an empty array, null when none) and
-    ``complete`` (every page before it has a 200 response; a feed missing one has failed)."""
-    pages = chosen_pages(responses)
-    ends = pages.where(_is_empty_array(F.col("body"))).groupBy("feed").agg(F.min("page_no").alias("end_page"))
-    feeds = responses.select("feed").distinct()
-    return (feeds.join(ends, "feed", "left").join(pages.select("feed", "page_no"), "feed", "left")
-                 .groupBy("feed", "end_page")
-                 .agg(F.count_if((F.col("page_no") >= 1) & (F.col("page_no") < F.col("end_page"))).alias("_have"))
-                 .select("feed", "end_page",
-                         (F.col("end_page").isNull() | (F.col("_have") == F.col("end_page") - 1)).alias("complete")))
+    ``fetch_id`` and ``records`` (length of the array) are those of the page's latest 200 response (fetch id breaks a time
+    tie), null without one; ``failed`` counts its other responses. ``end_page`` is the feed's first page with an empty array,
+    ``used`` marks the pages before it, and ``complete`` says whether each of them has a readable response. A feed without an
+    end uses all pages up to its last.
+    """
+    good = F.col("http_status") == OK
+    chosen = F.max_by(F.struct("fetch_id", F.json_array_length("body").alias("records")),
+                      F.when(good, F.struct("fetched_at", "fetch_id")))
+    feed = Window.partitionBy("feed")
+    last = F.coalesce(F.col("end_page") - 1, F.max("page_no").over(feed))
+    return (responses.groupBy("feed", "page_no").agg(chosen.alias("_c"), F.count_if(~good | good.isNull()).alias("failed"))
+            .select("feed", "page_no", "failed", "_c.fetch_id", "_c.records")
+            .withColumn("end_page", F.min(F.when(F.col("records") == 0, F.col("page_no"))).over(feed))
+            .withColumn("used", (F.col("page_no") >= 1) & (F.col("page_no") <= last))
+            .withColumn("complete", F.count_if(F.col("used") & F.col("records").isNotNull()).over(feed) == last))
 
 
 def used_pages(responses: DataFrame) -> DataFrame:
-    """Chosen pages 1..E-1 of complete feeds (all chosen pages when a feed has no end yet)."""
-    pages = chosen_pages(responses)
-    ends = feed_ends(responses).where("complete")
-    return (pages.join(ends, "feed")
-                 .where((F.col("page_no") >= 1) & (F.col("end_page").isNull() | (F.col("page_no") < F.col("end_page"))))
-                 .select("feed", "page_no", "body"))
+    """The chosen response of every used page. A feed that lacks one, or has one cut off, raises an error, so that a load
+    never replaces good data with a part of the feed."""
+    broken = F.raise_error(F.concat(F.lit("feed "), "feed", F.lit(" lacks a readable response for a page"))).cast("boolean")
+    used = page_states(responses).where(F.when(F.col("complete"), F.col("used")).otherwise(broken))
+    return responses.join(used.select("fetch_id"), "fetch_id").select("feed", "page_no", "body")
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -98,19 +93,12 @@ def feed_records(responses: DataFrame) -> DataFrame:
 
 def feed_audit(responses: DataFrame) -> DataFrame:
     """Per feed: end page, pages used, failed fetch attempts, records read and pages ignored after the end."""
-    ends = feed_ends(responses)
-    failed = responses.groupBy("feed").agg(F.count_if(F.col("http_status") != OK).alias("failed_fetches"))
-    records = (used_pages(responses).select("feed", F.size(F.from_json("body", RIDE_SCHEMA)).alias("_n"))
-                                    .groupBy("feed").agg(F.sum("_n").alias("records")))
-    ignored = (responses.select("feed", "page_no").join(ends.select("feed", "end_page"), "feed")
-                        .where(F.col("page_no") > F.col("end_page"))
-                        .groupBy("feed").agg(F.count_distinct("page_no").alias("ignored_pages")))
-    return (ends.join(failed, "feed", "left").join(records, "feed", "left").join(ignored, "feed", "left")
-                .select("feed", F.col("end_page").cast("long").alias("end_page"),
-                        (F.col("end_page") - 1).cast("long").alias("pages_used"),
-                        F.coalesce("failed_fetches", F.lit(0)).cast("long").alias("failed_fetches"),
-                        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-                        F.coalesce("ignored_pages", F.lit(0)).cast("long").alias("ignored_pages")))
+    return (page_states(responses).groupBy("feed")
+            .agg(F.first("end_page").cast("long").alias("end_page"), F.sum("failed").alias("failed_fetches"),
+                 F.coalesce(F.sum(F.when(F.col("used"), F.col("records"))), F.lit(0)).cast("long").alias("records"),
+                 F.count_if(F.col("page_no") > F.col("end_page")).alias("ignored_pages"))
+            .select("feed", "end_page", (F.col("end_page") - 1).alias("pages_used"), "failed_fetches", "records",
+                    "ignored_pages"))
 
 
 def daily_totals(records: DataFrame) -> DataFrame:

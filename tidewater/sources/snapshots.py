@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -86,29 +86,20 @@ def latest_snapshots(listing: DataFrame, dataset: str | None = None) -> DataFram
     return objects.join(winners.select("path"), "path")
 
 
+#: A CSV record: text up to a line end outside quotes. An unclosed quote takes the rest of the text.
+RECORD = r'(?:[^"\n]++|"[^"]*+"|"[^"]*+\z)+'
+
+
 def csv_records(objects: DataFrame) -> DataFrame:
-    """Split each object's text into CSV records, honouring quotes.
+    """Split each object's text into CSV records, honouring quotes; record 0 is the header.
 
-    Lines are exploded with their position. A line starts a new record when the quotes before it are
-    balanced; the running quote count is a window over one object's lines. Lines are then grouped into
-    records per object; the lines are already partitioned by object for the window, so the grouping adds
-    no shuffle. Record 0 is the header. Returns ``dataset``, ``path``, ``record_no`` and ``record``.
+    Each text is split inside its own row. Blank lines are no records and take no number. The carriage return of a line
+    end is dropped, one inside quotes stays. Returns ``dataset``, ``path``, ``record_no`` and ``record``.
     """
-    keep = ["dataset", "path"]
-    lines = objects.select(*keep, F.posexplode(F.split(F.col("content"), "\n")).alias("pos", "line"))
-    lines = lines.withColumn("line", F.expr("rtrim('\\r', line)"))
-    quotes = F.length("line") - F.length(F.translate("line", '"', ""))
-    w = Window.partitionBy("path").orderBy("pos")
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumn("_q", quotes)
-    lines = lines.withColumn("_start", ((F.sum("_q").over(running) - F.col("_q")) % 2 == 0).cast("int"))
-    lines = lines.withColumn("_rec", F.sum("_start").over(running) - 1)
-    records = (lines.groupBy("path", "dataset", F.col("_rec").alias("record_no"))
-                    .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "line"))),
-                                                  lambda x: x["line"]), "\n").alias("record")))
-    # An empty line outside quotes is no record (this includes the end of a text that ends in a newline).
-    return (records.where(F.col("record") != "")
-                   .select("dataset", "path", F.col("record_no").cast("long").alias("record_no"), "record"))
+    found = F.transform(F.regexp_extract_all("content", F.lit(RECORD), F.lit(0)),
+                        lambda r: F.regexp_replace(r, r"\r\z", ""))
+    rows = objects.select("dataset", "path", F.posexplode(F.filter(found, lambda r: r != "")).alias("record_no", "record"))
+    return rows.withColumn("record_no", F.col("record_no").cast("long"))
 
 
 def _commas(text) -> F.Column:

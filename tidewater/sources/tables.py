@@ -8,19 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
-    """A landed table ``<root>/<name>.parquet`` (a file or a folder of part files).
-
-    With ``spread``, a scan that yields fewer splits than the session's parallelism (small, unsplittable
-    files) is spread round-robin over that many partitions, so per-row work does not run on one core.
-    Large inputs already have more splits than cores and are returned as scanned, without a shuffle.
-    """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A landed table ``<root>/<name>.parquet`` (a file or a folder of part files)."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def month_paths(root: str, prefix: str, year: int, months: Iterable[int]) -> list[str]:
@@ -55,7 +45,7 @@ def scan_csv_gzip(spark: SparkSession, path: str, keep: list[str]) -> DataFrame:
 
     Compressed files are not splittable, so each file is one task; many files read in parallel.
     """
-    df = spark.read.option("header", True).option("emptyValue", "").csv(path)
+    df = spark.read.options(header=True, emptyValue="", escape='"', multiLine=True).csv(path)
     present = [c for c in keep if c in df.columns]
     return df.select(*present).fillna("", subset=present)
 

@@ -94,8 +94,6 @@ def _get(url: str, timeout: float) -> tuple[int, str]:
             return getattr(resp, "status", None) or 200, resp.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", "replace")
-    except urllib.error.URLError as err:
-        return 404, str(err.reason)
 
 
 class _PagesReader(DataSourceReader):
@@ -139,20 +137,25 @@ class RidePagesSource(DataSource):
 
 
 def extract_pages(spark: SparkSession, url: str, folder: str, feed: str = "feed", wave: int = 64,
-                  pages_per_partition: int = 8, max_pages: int = 1_000_000) -> DataFrame:
+                  pages_per_partition: int = 8) -> DataFrame:
     """Fetch a feed in waves of ``wave`` pages until a wave contains an empty page; each wave is stored
-    under ``folder`` before the next starts. Returns all recorded responses (the recorded-pages form)."""
+    under ``folder`` before the next starts. A service that cannot be reached, or a page that still has no 200 response
+    after its retries, ends the extraction with an error. Returns all recorded responses (the recorded-pages form)."""
     spark.dataSource.register(RidePagesSource)
     first = 1
-    while first <= max_pages:
-        last = min(first + wave - 1, max_pages)
+    while True:
+        last = first + wave - 1
         part = f"{folder.rstrip('/')}/wave={first}"
         (spark.read.format("ride_pages_api").option("url", url).option("feed", feed).option("first_page", first)
               .option("last_page", last).option("pages_per_partition", pages_per_partition).load()
               .write.mode("overwrite").parquet(part))
-        ended = (spark.read.parquet(part).where((F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\[\s*\]\s*$"))
-                      .limit(1).count() > 0)
-        if ended:
+        good = spark.read.parquet(part).where("http_status = 200")
+        end, read = good.select(F.min(F.when(F.json_array_length("body") == 0, F.col("page_no"))),
+                                F.collect_set("page_no")).first()
+        missing = set(range(first, last + 1 if end is None else end)) - set(read)
+        if missing:
+            raise ConnectionError(f"feed {feed}: no 200 response for page {min(missing)}")
+        if end is not None:
             break
         first = last + 1
     return (spark.read.parquet(folder).withColumn("fetch_id", F.monotonically_increasing_id())

@@ -81,11 +81,39 @@ def stream_sessions(events: DataFrame, keys: Sequence[str], ts: str, gap: str =
                           F.col("_s.end").alias("window_end")))
 
 
-def with_event_time(stream: DataFrame, text_col: str, delay: str = "5 seconds", fmt: str = "yyyy-MM-dd HH:mm:ss",
-                    out: str = "event_time") -> DataFrame:
-    """Parse the event time from text, drop rows without one, and let the watermark trail it by ``delay``."""
-    parsed = stream.withColumn(out, F.try_to_timestamp(F.col(text_col), F.lit(fmt)))
-    return parsed.where(F.col(out).isNotNull()).withWatermark(out, delay)
+def replay_batches(recorded: DataFrame, number: str, base: str,
+                   start: Callable[[DataFrame, str], StreamingQuery]) -> dict[int, str]:
+    """Feed a recorded stream to a query again, each recorded batch as one micro-batch, and drain it.
+
+    ``recorded`` numbers its batches in the column ``number``. Each is landed under ``base``, then ``start(stream, checkpoint)``
+    resumes the query for it; after the last one a batch without data lets the final watermark close what it can. Calling
+    this again with the same ``base`` goes on where it stopped. Returns the watermark that the engine used in each batch
+    that it ran.
+    """
+    spark = recorded.sparkSession
+    numbers = [row[0] for row in recorded.select(number).distinct().orderBy(number).collect()]
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false",
+                # One watermark both for dropping late events and for closing sessions.
+                "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    watermarks = {}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        for n in numbers:
+            recorded.where(F.col(number) == n).drop(number).write.mode("ignore").parquet(f"{base}/input/{n}")
+            if n == numbers[-1]:
+                spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true")
+            stream = spark.readStream.schema(recorded.drop(number).schema).parquet(f"{base}/input/*")
+            query = start(stream, f"{base}/checkpoint")
+            run_to_end(query)
+            for progress in query.recentProgress:
+                if progress["numInputRows"] and "watermark" in progress["eventTime"]:
+                    watermarks[n] = progress["eventTime"]["watermark"]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    return watermarks
 
 
 def write_stream(stream: DataFrame, sink: str, checkpoint: str, path: str | None = None, mode: str = "append",
