@@ -82,6 +82,28 @@ def test_paged_incremental_job_rerun(spark, small, scratch):
     assert inc.count() == full.where(F.col("trip_pickup_date_time") >= F.lit(dt.datetime(2009, 6, 1))).count()
 
 
+def test_lasting_tables_grow_run_by_run(spark, small, scratch):
+    from tidewater.plans import taxi
+
+    raw, feed = os.path.join(scratch, "raw"), os.path.join(scratch, "rides")
+    once = taxi.append_month_raw(spark, small, raw).count()
+    assert taxi.append_month_raw(spark, small, raw).count() == 2 * once
+    first = rides.paged_rides_incremental(spark, small, feed).count()
+    assert rides.paged_rides_incremental(spark, small, feed).count() == first > 0
+
+
+def test_months_with_other_types_and_name_case_load_together(spark, scratch):
+    from tidewater.plans import taxi
+
+    files = [os.path.join(scratch, f"{m}.parquet") for m in (1, 2)]
+    first = "tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, VendorID long, fare_amount double"
+    spark.createDataFrame([(dt.datetime(2024, 1, 1), None, 1, 2.5), (None, None, 1, 2.0)], first).write.parquet(files[0])
+    second = "tpep_pickup_datetime string, tpep_dropoff_datetime string, vendorid int, Fare_Amount long"
+    spark.createDataFrame([("2024-02-01 00:00:00", None, 2, 3), ("2024-02-01 00:00:00", None, 2, -3)], second).write.parquet(files[1])
+    loaded = taxi.monthly_trip_ingest(spark, scratch, files)
+    assert sorted((r.vendorid, r.fare_amount) for r in loaded.collect()) == [(1, 2.5), (2, 3.0)]
+
+
 def test_landing_messages_resumes_exactly_once(spark, small, scratch):
     base = os.path.join(scratch, "landed")
     first = messages.land_ride_messages(spark, small, base=base).count()

@@ -10,6 +10,7 @@ Sub-packages:
 * ``plans``      -- end-to-end jobs ``(spark, root) -> DataFrame`` that read the landed tables under ``root``,
                     build the marts, write what must be stored and return the result.
 * ``streaming``  -- Structured Streaming jobs: message publishing, route sessions, hourly counters, exactly-once landing.
+* ``llm``        -- preparation of text corpora for language-model training; nothing else depends on it.
 """
 
 __version__ = "0.1.0"

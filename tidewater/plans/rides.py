@@ -31,9 +31,12 @@ def paged_rides_full_load(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
-def paged_rides_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Append records at or after each feed's stored pickup-time cursor to a rides table that starts empty."""
-    return sinks.append_incremental(P.feed_records(_responses(spark, root)), run_dir(spark, "rides_incremental"),
+def paged_rides_incremental(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append records at or after each feed's stored pickup-time cursor to the rides table at ``target``.
+
+    A rerun adds nothing. Without ``target`` the table starts empty in the work folder.
+    """
+    return sinks.append_incremental(P.feed_records(_responses(spark, root)), target or run_dir(spark, "rides_incremental"),
                                     CURSOR, INITIAL_CURSOR, keys=["feed"])
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -222,29 +223,32 @@ def parquet_file_sizes(spark: SparkSession, root: str) -> DataFrame:
     return sinks.file_size_report(spark, folder)
 
 
-def monthly_trip_ingest(spark: SparkSession, root: str, jdbc_url: str | None = None,
+def monthly_trip_ingest(spark: SparkSession, root: str, files: Sequence[str] | None = None, jdbc_url: str | None = None,
                         table: str = "yellow_taxi_trips") -> DataFrame:
-    """Clean the monthly trip files, stack them by lower-cased column name and replace the target table.
+    """Clean monthly trip files, stack them by lower-cased column name and replace the target table.
 
-    With ``jdbc_url`` the target is a relational table loaded in insert batches of ``INSERT_CHUNK`` rows;
-    otherwise a Parquet table whose files hold at most that many rows. Logs the loaded row count.
+    ``files`` lists the months' Parquet files, whose columns may differ in type and name case; without it, the landed trips
+    in ``root`` are loaded. With ``jdbc_url`` the target is a relational table loaded in insert batches of ``INSERT_CHUNK``
+    rows, otherwise a Parquet table. Logs the loaded row count.
     """
-    months = [_trips(spark, root)]
+    prepare(spark)
+    months = [spark.read.parquet(f) for f in files] if files else [_trips(spark, root)]
     cleaned = generic.union_months([T.clean_trips(m) for m in months])
     if jdbc_url:
         loaded = sinks.write_jdbc(cleaned, jdbc_url, table, INSERT_CHUNK)
         log.info("loaded %s rows into %s", loaded, table)
         return spark.read.jdbc(jdbc_url, table)
-    path = run_dir(spark, table)
-    cleaned.write.mode("overwrite").option("maxRecordsPerFile", INSERT_CHUNK).parquet(path)
-    stored = spark.read.parquet(path)
-    log.info("loaded %s rows into %s", stored.count(), path)
+    stored = sinks.replace_table(cleaned, run_dir(spark, table))
+    log.info("loaded %s rows into %s", stored.count(), table)
     return stored
 
 
-def append_month_raw(spark: SparkSession, root: str) -> DataFrame:
-    """Append one month's raw file to a raw trips table that starts empty; a rerun appends again."""
-    return sinks.append_table(_trips(spark, root), run_dir(spark, "yellow_tripdata_raw"))
+def append_month_raw(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append the landed trips to the raw trips table at ``target``; a rerun appends them again.
+
+    Without ``target`` the table starts empty in the work folder.
+    """
+    return sinks.append_table(_trips(spark, root), target or run_dir(spark, "yellow_tripdata_raw"))
 
 
 # ---------------------------------------------------------------- data checks
