@@ -28,7 +28,7 @@ DEPTH = 2
 SKETCH_BITS = 27
 BLOCK_BITS = 20
 #: Anchors that a task counts before it hands on its part of the sketch.
-COUNTED = 8 << 20
+COUNTED = 2 << 20
 
 WINDOWS = "bucket int, one binary, two binary, doc binary, crc binary, start binary"
 SPANS = "doc_id bigint, crc bigint, first int, last int"
