@@ -91,11 +91,16 @@ def row_check_failures(df: DataFrame, table: str, checks: Sequence[RowCheck]) ->
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def unique_failures(df: DataFrame, table: str, col: str, severity: str = ERROR) -> DataFrame:
-    """Number of distinct non-null values of ``col`` that occur more than once."""
-    return (check_unique(df, col).agg(F.count(F.lit(1)).cast("long").alias("failures"))
-              .select(F.lit(f"{table}:{col}:unique").alias("check_name"), F.lit(severity).alias("severity"),
-                      "failures"))
+def unique_failures(df: DataFrame, table: str, col: str, severity: str = ERROR, by: Sequence[str] = ()) -> DataFrame:
+    """Number of distinct non-null values of ``col`` that occur more than once.
+
+    Where ``col`` is a key never null that is made of other columns, name those in ``by``: they are grouped instead, nulls
+    equal to nulls, which spares computing and shuffling the key's text.
+    """
+    repeated = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1) if by
+                else check_unique(df, col))
+    return (repeated.agg(F.count(F.lit(1)).cast("long").alias("failures"))
+            .select(F.lit(f"{table}:{col}:unique").alias("check_name"), F.lit(severity).alias("severity"), "failures"))
 
 
 def relationship_failures(child: DataFrame, table: str, cols: Sequence[str], parent: DataFrame, key: str,
@@ -109,12 +114,11 @@ def relationship_failures(child: DataFrame, table: str, cols: Sequence[str], par
     per_value = (child.select(F.inline(pairs)).where(F.col("_value").isNotNull())
                       .groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_rows")))
     keys = parent.select(F.col(key).cast("long").alias("_value")).where(F.col("_value").isNotNull()).distinct()
-    missing = per_value.join(keys, "_value", "left_anti").groupBy("_column").agg(F.sum("_rows").alias("_missing"))
-    names = child.sparkSession.createDataFrame([(c,) for c in cols], "_column string")
-    return (names.join(missing, "_column", "left")
-                 .select(F.concat(F.lit(f"{table}:"), F.col("_column"), F.lit(":relationship")).alias("check_name"),
-                         F.lit(severity).alias("severity"),
-                         F.coalesce(F.col("_missing"), F.lit(0)).cast("long").alias("failures")))
+    missing = per_value.join(keys, "_value", "left_anti")
+    failures = [F.coalesce(F.sum(F.when(F.col("_column") == c, F.col("_rows"))), F.lit(0)).cast("long") for c in cols]
+    rows = [F.struct(F.lit(f"{table}:{c}:relationship").alias("check_name"), F.lit(severity).alias("severity"),
+                     F.col(f"_c{i}").alias("failures")) for i, c in enumerate(cols)]
+    return missing.agg(*[f.alias(f"_c{i}") for i, f in enumerate(failures)]).select(F.inline(F.array(*rows)))
 
 
 def recency_failures(df: DataFrame, table: str, key: str, col: str, minimum: int, severity: str = ERROR,

@@ -34,6 +34,9 @@ INCREMENTAL_TARGET_END = dt.datetime(2024, 4, 1)
 #: Insert batch size for relational loads.
 INSERT_CHUNK = 100_000
 
+#: The columns that a trip's ``tripid`` is made of.
+TRIP_KEY = ["vendorid", "pickup_datetime", "dropoff_datetime"]
+
 FACT_COLUMNS = [
     "tripid", "vendorid", "taxi_type", "ratecodeid", "pickup_datetime", "dropoff_datetime", "trip_duration_minutes",
     "pickup_locationid", "pickup_borough", "pickup_zone", "pickup_service_zone", "dropoff_locationid",
@@ -259,7 +262,7 @@ def null_pickup_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_trip_keys(spark: SparkSession, root: str) -> DataFrame:
     staged = _staged(spark, root)
-    return quality.check_unique(staged, ["vendorid", "pickup_datetime", "dropoff_datetime"])
+    return quality.check_unique(staged, TRIP_KEY)
 
 
 def unaccepted_vendor_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -301,20 +304,15 @@ def duplicate_raw_trip_rows(spark: SparkSession, root: str) -> DataFrame:
                  .where(F.col("occurrences") > 1))
 
 
-def taxi_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Build the zone and fact tables, then run the 19 declared checks on staged trips, zones and fact."""
-    prepare(spark)
-    zones_raw = _zones(spark, root)
-    zones = sinks.replace_table(T.dim_zones(zones_raw), run_dir(spark, "dim_zones"))
-    staged = _staged(spark, root)
-    fact = sinks.replace_table(T.fact_trips(staged, zones_raw), run_dir(spark, "fact_trips"))
+def declared_checks(staged: DataFrame, zones: DataFrame, fact: DataFrame) -> DataFrame:
+    """The 19 declared checks on staged trips, the zone dimension and the trip fact."""
     W, E = quality.WARN, quality.ERROR
     R = quality.RowCheck
-    parts = [
+    return quality.quality_report([
         quality.row_check_failures(staged, "stg", [
             R("tripid", "not_null", W), R("pickup_datetime", "not_null", E), R("dropoff_datetime", "not_null", E),
             R("vendorid", "accepted", W, [1, 2])]),
-        quality.unique_failures(staged, "stg", "tripid", W),
+        quality.unique_failures(staged, "stg", "tripid", W, by=TRIP_KEY),
         quality.relationship_failures(staged, "stg", ["pickup_locationid", "dropoff_locationid"], zones,
                                       "locationid", W),
         quality.row_check_failures(zones, "zones", [
@@ -324,9 +322,17 @@ def taxi_quality_report(spark: SparkSession, root: str) -> DataFrame:
         quality.row_check_failures(fact, "fact", [
             R("tripid", "not_null", E), R("pickup_datetime", "not_null", E), R("dropoff_datetime", "not_null", E),
             R("pickup_locationid", "not_null", E), R("dropoff_locationid", "not_null", E)]),
-        quality.unique_failures(fact, "fact", "tripid", W),
+        quality.unique_failures(fact, "fact", "tripid", W, by=TRIP_KEY),
         quality.relationship_failures(fact, "fact", ["pickup_locationid", "dropoff_locationid"], zones,
                                       "locationid", E),
-    ]
-    report = quality.quality_report(parts)
-    return report
+    ])
+
+
+def taxi_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Build the zone and fact tables, then run the declared checks on staged trips, zones and fact."""
+    prepare(spark)
+    zones_raw = _zones(spark, root)
+    zones = sinks.replace_table(T.dim_zones(zones_raw), run_dir(spark, "dim_zones"))
+    staged = _staged(spark, root)
+    fact = sinks.replace_table(T.fact_trips(staged, zones_raw), run_dir(spark, "fact_trips"))
+    return declared_checks(staged, zones, fact)

@@ -7,6 +7,7 @@ start from the stored table instead of recomputing its lineage.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,18 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def replace_groups(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Replace the groups of rows (by ``keys``) that ``df`` holds in a small table, and return the whole table.
+
+    The new rows are added under a later version, and readers see each group's latest. Nothing is deleted, so a failed write
+    leaves the old contents in place.
+    """
+    df.withColumn("_version", F.lit(time.time_ns())).write.mode("append").parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    latest = stored.groupBy(*keys).agg(F.max("_version").alias("_version"))
+    return stored.join(latest, [*keys, "_version"], "left_semi").select(*df.columns)
+
+
 def append_month(spark: SparkSession, root: str, year: int, month: int, table_path: str,
                  prefix: str = "yellow_tripdata") -> DataFrame:
     """Append one month's raw file to the raw table unchanged; running it twice stores the month twice."""
