@@ -207,3 +207,24 @@ def test_recency_check(spark):
     rows = [_pop("AA", dt.date(2019, 2, 1), "CS", 1.0), _pop("BB", dt.date(2020, 2, 1), "CS", 1.0)]
     stale = FS.stale_countries(FS.stage_population(spark.createDataFrame(rows, POP_SCHEMA))).collect()
     assert [(r.country_code, r.latest_year) for r in stale] == [("AA", 2019)]
+
+
+def test_crisis_reports_sum_each_latest_period(spark):
+    day = dt.date
+    staged = spark.createDataFrame(
+        [("ET", day(2023, 3, 1), 2023, "3+", "CS", 10), ("ET", day(2023, 9, 1), 2023, "3+", "CS", 5),
+         ("ET", day(2023, 9, 1), 2023, "3+", "CS", 7), ("ET", day(2023, 9, 1), 2023, "4+", "CS", 1),
+         ("ET", day(2024, 1, 1), 2024, "3+", "ML", 99), ("KE", day(2016, 1, 1), 2016, "3+", "CS", 4)],
+        "country_code string, period_date date, period_year int, phase_label string, scenario string, "
+        "population_estimate long")
+    assert sorted(map(tuple, FS.crisis_snapshot(staged).collect())) == [
+        ("ET", day(2023, 9, 1), "3+", 12), ("ET", day(2023, 9, 1), "4+", 1), ("KE", day(2016, 1, 1), "3+", 4)]
+    assert list(map(tuple, FS.crisis_series(staged).collect())) == [("ET", 2023, 13)]
+
+
+def test_repeated_rows_compare_nulls_and_nan(spark, scratch):
+    nan = float("nan")
+    rows = spark.createDataFrame([(1, nan), (1, nan), (None, 2.0), (None, 2.0), (None, 2.0), (1, 2.0), (2, None)],
+                                 "a int, b double")
+    found = quality.repeated_rows(rows, f"{scratch}/hashes").collect()
+    assert sorted((r.a is None, str(r.b), r.occurrences) for r in found) == [(False, "nan", 2), (True, "2.0", 3)]

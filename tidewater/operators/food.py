@@ -129,18 +129,17 @@ def crisis_trends(fact: DataFrame) -> DataFrame:
 
 def crisis_snapshot(staged: DataFrame) -> DataFrame:
     """Phase 3+ population per country and phase label at each country's own latest current period."""
-    current = staged.where(F.col("scenario") == CURRENT)
-    rows = _at_latest(current, ["country_code"])
-    return (rows.groupBy("country_code", "period_date", "phase_label")
-                .agg(F.sum("population_estimate").alias("pop_phase3plus"))
-                .select("country_code", "period_date", "phase_label", "pop_phase3plus"))
+    sums = (staged.where(F.col("scenario") == CURRENT).groupBy("country_code", "period_date", "phase_label")
+            .agg(F.sum("population_estimate").alias("pop_phase3plus")))
+    latest = F.max("period_date").over(Window.partitionBy("country_code"))
+    return sums.withColumn("_latest", latest).where("period_date = _latest").drop("_latest")
 
 
 def crisis_series(staged: DataFrame, start: dt.date = SERIES_START) -> DataFrame:
-    """Phase 3+ population per country and year from ``start``, summed over the yearly trend rows."""
+    """Phase 3+ population per country and year from ``start``, summed over the year's latest current period."""
     current = staged.where((F.col("scenario") == CURRENT) & (F.col("period_date") >= F.lit(start)))
-    rows = _at_latest(current, ["country_code", "period_year"])
-    return rows.groupBy("country_code", "period_year").agg(F.sum("population_estimate").alias("pop_phase3plus"))
+    return (current.groupBy("country_code", "period_year", "period_date").agg(F.sum("population_estimate").alias("_sum"))
+            .groupBy("country_code", "period_year").agg(F.max_by("_sum", "period_date").alias("pop_phase3plus")))
 
 
 def recent_lower_bound(as_of: dt.date, years: int = 2):

@@ -15,6 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.generic import lookup
+
 WARN = "warn"
 ERROR = "error"
 
@@ -36,6 +38,19 @@ def check_unique(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
     return keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
 
 
+def repeated_rows(df: DataFrame, scratch: str) -> DataFrame:
+    """Rows that occur more than once, with their number of ``occurrences``; null equals null and NaN equals NaN.
+
+    Whole rows are compared only where their hash repeats, so all others are shuffled as eight bytes. The repeated hashes
+    are stored in the new folder ``scratch``.
+    """
+    row_hash = F.xxhash64(*df.columns)
+    df.groupBy(row_hash.alias("_hash")).count().where("count > 1").select("_hash").write.parquet(scratch)
+    hashes = df.sparkSession.read.schema("_hash long").parquet(scratch)
+    candidates = df.withColumn("_hash", row_hash).join(lookup(hashes), "_hash", "left_semi")
+    return (candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1))
+
+
 def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
     """One row per non-null value outside ``values`` (exact comparison) with its row count."""
     return (df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))

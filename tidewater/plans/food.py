@@ -193,7 +193,8 @@ def food_insecurity_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crisis_trends(spark: SparkSession, root: str) -> DataFrame:
-    stored = sinks.replace_table(FS.crisis_trends(_fact(spark, root)), run_dir(spark, "dm_crisis_trends"))
+    """The yearly trend, from the stored fact: its rows are read twice, but parsed once."""
+    stored = sinks.replace_table(FS.crisis_trends(food_insecurity_fact(spark, root)), run_dir(spark, "dm_crisis_trends"))
     stored.createOrReplaceTempView("dm_crisis_trends")
     return stored
 

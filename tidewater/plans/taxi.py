@@ -299,9 +299,7 @@ def zone_borough_check(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_raw_trip_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows identical in all columns (null equals null, NaN equals NaN) that occur more than once."""
-    trips = _trips(spark, root)
-    return (trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("occurrences"))
-                 .where(F.col("occurrences") > 1))
+    return quality.repeated_rows(_trips(spark, root), run_dir(spark, "repeated_hashes"))
 
 
 def declared_checks(staged: DataFrame, zones: DataFrame, fact: DataFrame) -> DataFrame:
