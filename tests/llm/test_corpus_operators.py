@@ -288,3 +288,19 @@ def test_quality_tells_held_out_labels(spark, small):
     assert kept.columns == given.columns
     assert {-10} <= {r["doc_id"] for r in kept.where("doc_id < 0").collect()} <= {-10, -9, -8}
     assert quality.quality_scores(given.limit(0), labels.limit(0)).count() == 0
+
+
+def test_empty_tables_give_empty_results(spark):
+    none = documents(spark, ["a"]).limit(0)
+    folder = os.environ["TOKENIZER_DIR"]
+    mixed = {"weights": (5, 2, 1), "share": 1.5, "epochs": 2}
+    assert mixing.taken_words(none, **mixed).count() == 0
+    assert mixing.mix(none, **mixed).count() == 0
+    assert sharding.shard_by_bytes(none, 4).count() == 0
+    assert passages.without_repeats(none, window=20).count() == 0
+    assert simhash.near_duplicates(none).count() == 0
+    assert simhash.keep_first_copies(none).count() == 0
+    assert ranges.with_next(containment.with_sketch(none, "text", "sketch"), "doc_id", ["sketch"]).count() == 0
+    assert urls.judge_urls(none.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url")), [("allow", "a/")]).count() == 0
+    assert token_counts.line_tokens(none, os.path.join(folder, "byte_bpe_multi_50k.tiktoken")).count() == 0
+    assert packing.pack(none, os.path.join(folder, "word_bpe_49k.json")).count() == 0
