@@ -9,6 +9,7 @@ from tidewater.functions.columns import payment_label, snake_case, surrogate_key
 from tidewater.operators import food as FS
 from tidewater.operators import generic, quality
 from tidewater.operators import trips as T
+from tidewater.sources import tables
 
 NAN = float("nan")
 
@@ -228,3 +229,38 @@ def test_repeated_rows_compare_nulls_and_nan(spark, scratch):
                                  "a int, b double")
     found = quality.repeated_rows(rows, f"{scratch}/hashes").collect()
     assert sorted((r.a is None, str(r.b), r.occurrences) for r in found) == [(False, "nan", 2), (True, "2.0", 3)]
+
+
+def test_borough_revenue_by_hand(spark):
+    trips = spark.createDataFrame([(1, 10.0, 12.5), (2, 5.005, 6.0), (2, NAN, None), (3, 1.0, 1.0), (9, 1.0, 1.0)],
+                                  "PULocationID long, fare_amount double, total_amount double")
+    zones = spark.createDataFrame([(1, "Queens"), (2, "Queens"), (3, None)], "LocationID int, Borough string")
+    assert list(map(tuple, T.borough_revenue(trips, zones).collect())) == [("Queens", 3, 18.5, 7.5)]
+
+
+def test_longest_trips_of_a_day_by_hand(spark):
+    trips = spark.createDataFrame(
+        [(ts("2024-03-15T00:00:00+00:00"), ts("2024-03-15T01:00:00+00:00"), 1.0),
+         (ts("2024-03-15T23:59:59+00:00"), ts("2024-03-16T00:59:59+00:00"), 2.0),
+         (ts("2024-03-15T05:00:00+00:00"), ts("2024-03-15T05:20:00+00:00"), 9.0),
+         (ts("2024-03-15T06:00:00+00:00"), None, 9.0),
+         (ts("2024-03-16T00:00:00+00:00"), ts("2024-03-16T09:00:00+00:00"), 3.0)],
+        "tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, trip_distance double")
+    found = T.longest_trips(trips, dt.date(2024, 3, 15), 3).collect()
+    assert [(r.rank_no, r.trip_distance, r.trip_duration_hours) for r in found] == [(1, 1.0, 1.0), (2, 2.0, 1.0), (3, 9.0, 0.33)]
+
+
+def test_recent_rows_of_a_country_include_the_bound(spark):
+    days = [dt.date(2023, 5, 31), dt.date(2023, 6, 1), dt.date(2030, 1, 1)]
+    staged = spark.createDataFrame([(c, d) for c in ("ET", "KE") for d in days], "country_code string, period_date date")
+    rows = FS.recent_for_country(staged, "ET", dt.date(2025, 6, 1)).collect()
+    assert sorted(r.period_date for r in rows) == days[1:] and {r.country_code for r in rows} == {"ET"}
+
+
+def test_seed_columns_take_the_given_types(spark, scratch):
+    with open(f"{scratch}/zones.csv", "w") as file:
+        file.write('LocationID,Zone\n1,"Park, north"\n2,\n')
+    seed = tables.load_seed(spark, f"{scratch}/zones.csv", {"LocationID": "long"})
+    assert seed.schema["LocationID"].dataType.simpleString() == "bigint"
+    assert sorted(map(tuple, seed.collect())) == [(1, "Park, north"), (2, None)]
+    assert generic.row_count(seed).first().rows == 2
