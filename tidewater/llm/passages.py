@@ -19,7 +19,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import stored
 from tidewater.llm.texts import mix, span_hashes, text_runs, words
 
 #: Sketch rows, and counters in each as a power of two: two bitmaps of 16 MB. They let few single windows through up to
