@@ -264,3 +264,10 @@ def test_seed_columns_take_the_given_types(spark, scratch):
     assert seed.schema["LocationID"].dataType.simpleString() == "bigint"
     assert sorted(map(tuple, seed.collect())) == [(1, "Park, north"), (2, None)]
     assert generic.row_count(seed).first().rows == 2
+
+
+def test_only_small_lookups_are_broadcast(spark):
+    zones = spark.createDataFrame([(1, "x" * 50), (2, None)], "id int, name string")
+    hinted = [df._jdf.queryExecution().analyzed().toString().startswith("ResolvedHint") for df in (
+        generic.lookup(zones), generic.lookup(zones, max_rows=1), generic.lookup(zones, max_bytes=50), generic.lookup(zones.limit(0)))]
+    assert hinted == [True, False, False, True]

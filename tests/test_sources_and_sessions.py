@@ -5,8 +5,6 @@ import random
 
 import pytest
 
-from pyspark.sql import functions as F
-
 from tidewater.operators import sessions as SS
 from tidewater.sources import messages as M
 from tidewater.sources import pages as P

@@ -10,17 +10,21 @@ from pyspark.sql.types import NumericType, StringType, TimestampType
 
 from tidewater.functions.columns import nan_to_null
 
-#: Largest lookup table (in rows) that joins broadcast it; larger ones are left to Spark's shuffle joins.
+#: Largest lookup table that joins broadcast, in rows and in bytes of text; larger ones are left to Spark's shuffle joins.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
-def lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark a dimension for a broadcast join only after checking its size.
 
-    The row count runs one small job. Above ``max_rows`` the table is returned unhinted, so Spark plans a
-    sort-merge join (adaptive execution still broadcasts it at run time if it turns out small).
+    Rows and the length of their values as text are measured in one small job. Above ``max_rows`` or ``max_bytes`` the table
+    is returned unhinted, so Spark plans a sort-merge join (adaptive execution still broadcasts it at run time if it turns
+    out small).
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    size = F.octet_length(F.concat_ws("", *[F.col(f"`{c}`").cast("string") for c in df.columns]))
+    found = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()
+    return F.broadcast(df) if found.rows <= max_rows and found.bytes <= max_bytes else df
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
