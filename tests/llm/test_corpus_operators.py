@@ -56,6 +56,23 @@ def test_repeated_passages_match_a_plain_scan(spark, texts):
     assert any(gone for _, gone, _ in expected.values())
 
 
+@pytest.mark.parametrize("rows", [16, 10000])
+def test_a_passage_in_most_documents_is_cut_from_all_but_the_first(spark, rows):
+    draw = random.Random(9)
+    passage = " ".join(str(draw.getrandbits(20)) for _ in range(25))
+    given = {i: f"{draw.getrandbits(60)} {passage if i % 5 else ''} {draw.getrandbits(60)}" for i in range(200)}
+    order = draw.sample(sorted(given), len(given)) + [1] * 20 + [7] * 20
+    table = spark.createDataFrame([(i, given[i]) for i in order], "doc_id bigint, text string").coalesce(2)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    try:
+        found = passages.remove_repeated_passages(table, window=20, sketch_bits=12).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert Counter(r["row"]["doc_id"] for r in found) == Counter(order)
+    assert all(r["n_removed"] == (25 if r["row"]["doc_id"] % 5 and r["row"]["doc_id"] > 1 else 0) for r in found)
+
+
 def test_texts_without_repeats_stay_as_they_are(spark):
     given = documents(spark, ["a  b\tc d ", None, "e f g h", "", "x a  b\tc d"])
     left = passages.without_repeats(given, window=4, sketch_bits=12)

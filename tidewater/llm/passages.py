@@ -28,8 +28,10 @@ SKETCH_BITS = 27
 BLOCK_BITS = 20
 #: Anchors that a task counts before it hands on its part of the sketch.
 COUNTED = 2 << 20
+#: A window found this often in one run of texts is remembered for the task's next run.
+FREQUENT = 8
 
-WINDOWS = "bucket int, one binary, two binary, doc binary, crc binary, start binary"
+WINDOWS = "bucket int, one binary, two binary, doc binary, crc binary, start binary, last binary"
 SPANS = "doc_id bigint, crc bigint, first int, last int"
 
 
@@ -135,13 +137,40 @@ def repeated_anchors(texts: DataFrame, window: int, bits: int = SKETCH_BITS) ->
     return sketch.reshape(DEPTH, -1)
 
 
+def _earliest(columns: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, the index of the equal one that starts first, and whether that is another place than its own.
+
+    First means in the smallest document, or before the others in the same one.
+    """
+    order = np.lexsort((columns["start"], columns["crc"], columns["doc"], columns["two"], columns["one"]))
+    one, two = columns["one"][order], columns["two"][order]
+    new = np.ones(len(order), bool)
+    new[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+    head = np.zeros(len(order), np.int64)
+    head[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    return head, np.any([columns[c] != columns[c][head] for c in ("doc", "crc", "start")], axis=0)
+
+
+def _covered(doc: np.ndarray, crc: np.ndarray, start: np.ndarray, window: int) -> dict[str, np.ndarray]:
+    """The spans of words that windows cover together."""
+    order = np.lexsort((start, crc, doc))
+    doc, crc, start = doc[order], crc[order], start[order]
+    new = np.ones(len(start) + 1, bool)
+    new[1:-1] = (doc[1:] != doc[:-1]) | (crc[1:] != crc[:-1]) | (np.diff(start) > window)
+    edges = np.flatnonzero(new)
+    heads = edges[:-1]
+    return {"doc": doc[heads], "crc": crc[heads], "start": start[heads], "last": start[edges[1:] - 1] + np.int32(window)}
+
+
 def _repeated_windows(batches: Iterator[pa.RecordBatch], window: int, bits: int, buckets: int,
                       sketch: Broadcast) -> Iterator[pa.RecordBatch]:
     """The windows that may repeat, by bucket of their anchor.
 
-    Of equal windows in a run of texts, only the first still has to be compared with others; the rest go without
-    hashes, as known repeats. So a passage that a third of all documents share gives one row for each run.
+    Of equal windows in a run of texts, only the first still has to be compared with others. The rest are known repeats:
+    they go as finished spans, to any bucket. Frequent windows are remembered from run to run, so a passage that a
+    third of all documents share gives its bucket little more than one row for each task.
     """
+    frequent = None
     for batch in batches:
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         for low, high, data, offsets in text_runs(batch["text"]):
@@ -156,53 +185,48 @@ def _repeated_windows(batches: Iterator[pa.RecordBatch], window: int, bits: int,
             text, first = w.text[keep], w.first[keep]
             columns = {"one": _rolling(w.hashes, window, 0xA0761D6478BD642F)[first],
                        "two": (_rolling(w.hashes, window, 0xE7037ED1A0B428DB)[first] >> np.uint64(32)).astype("<u4"),
-                       "doc": ids[low:high][text], "crc": crcs[text], "start": (first - w.index[text]).astype("<i4")}
-            bucket = (w.anchor[keep] % np.uint64(buckets)).astype(np.int32)
-            later = _later(columns)
+                       "doc": ids[low:high][text], "crc": crcs[text], "start": (first - w.index[text]).astype("<i4"),
+                       "bucket": (w.anchor[keep] % np.uint64(buckets)).astype(np.int32)}
+            sent = 0
+            if frequent:
+                sent = len(frequent["one"])
+                columns = {name: np.concatenate([frequent[name], values]) for name, values in columns.items()}
+            head, later = _earliest(columns)
+            often = np.flatnonzero(np.bincount(head) >= FREQUENT)
+            frequent = {name: values[often] for name, values in columns.items()}
+
             rows = []
-            for known, chosen in ((False, np.flatnonzero(~later)), (True, np.flatnonzero(later))):
-                chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
-                edges = np.flatnonzero(np.diff(bucket[chosen], prepend=-1, append=-1)) if len(chosen) else []
-                for i, j in zip(edges, edges[1:]):
-                    part = chosen[i:j]
-                    rows.append((int(bucket[part[0]]), *(b"" if known and name in ("one", "two") else values[part].tobytes()
-                                                        for name, values in columns.items())))
-            numbers, *blobs = map(list, zip(*rows))
-            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), *(pa.array(b, pa.binary()) for b in blobs)],
-                                             ["bucket", *columns])
-
-
-def _later(columns: dict[str, np.ndarray]) -> np.ndarray:
-    """Whether a window's words also start earlier: in a smaller document, or before it in the same one."""
-    order = np.lexsort((columns["start"], columns["crc"], columns["doc"], columns["two"], columns["one"]))
-    one, two = columns["one"][order], columns["two"][order]
-    new = np.ones(len(order), bool)
-    new[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
-    head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    later = np.zeros(len(order), bool)
-    later[order] = np.any([columns[c][order] != columns[c][head] for c in ("doc", "crc", "start")], axis=0)
-    return later
+            bucket = columns.pop("bucket")
+            unsure = sent + np.flatnonzero(head[sent:] == np.arange(sent, len(head)))
+            unsure = unsure[np.argsort(bucket[unsure], kind="stable")]
+            edges = np.flatnonzero(np.diff(bucket[unsure], prepend=-1, append=-1)) if len(unsure) else []
+            for i, j in zip(edges, edges[1:]):
+                part = unsure[i:j]
+                rows.append((int(bucket[part[0]]), *(values[part].tobytes() for values in columns.values()), b""))
+            known = sent + np.flatnonzero(later[sent:])
+            if len(known):
+                spans = _covered(*(columns[name][known] for name in ("doc", "crc", "start")), window)
+                rows.append((int(crcs[0]) % buckets, b"", b"", *(values.tobytes() for values in spans.values())))
+            if rows:
+                numbers, *blobs = map(list, zip(*rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(numbers, pa.int32()), *(pa.array(b, pa.binary()) for b in blobs)],
+                    ["bucket", *columns, "last"])
 
 
 def _repeated_spans(frame: pd.DataFrame, window: int) -> pd.DataFrame:
-    """The spans of words that a bucket's repeated windows cover."""
-    kinds = {"one": "<u8", "two": "<u4", "doc": "<i8", "crc": "<u4", "start": "<i4"}
-    known = frame["one"].map(len) == 0
+    """The spans of words that a bucket's repeated windows cover, and those that were known before."""
+    kinds = {"one": "<u8", "two": "<u4", "doc": "<i8", "crc": "<u4", "start": "<i4", "last": "<i4"}
+    known = frame["last"].map(len) > 0
 
     def arrays(rows: pd.DataFrame) -> dict[str, np.ndarray]:
         return {name: np.frombuffer(b"".join(rows[name]), kind) for name, kind in kinds.items()}
 
-    open_ones, rest = arrays(frame[~known]), arrays(frame[known])
-    later = _later(open_ones)
-    doc, crc, start = (np.concatenate([open_ones[c][later], rest[c]]) for c in ("doc", "crc", "start"))
-    order = np.lexsort((start, crc, doc))
-    doc, crc, start = doc[order], crc[order], start[order].astype(np.int64)
-    new = np.ones(len(start) + 1, bool)
-    new[1:-1] = (doc[1:] != doc[:-1]) | (crc[1:] != crc[:-1]) | (np.diff(start) > 1)
-    edges = np.flatnonzero(new)
-    heads = edges[:-1]
-    return pd.DataFrame({"doc_id": doc[heads], "crc": crc[heads].astype(np.int64), "first": start[heads],
-                         "last": start[edges[1:] - 1] + window})
+    unsure, spans = arrays(frame[~known]), arrays(frame[known])
+    _, later = _earliest(unsure)
+    found = _covered(*(unsure[name][later] for name in ("doc", "crc", "start")), window)
+    doc, crc, first, last = (np.concatenate([found[name], spans[name]]) for name in found)
+    return pd.DataFrame({"doc_id": doc, "crc": crc.astype(np.int64), "first": first, "last": last})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
