@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater import sinks
@@ -76,6 +77,20 @@ def test_incremental_append_rerun_adds_nothing(spark, scratch):
     assert cursor.c == dt.datetime(2009, 6, 2)
 
 
+@pytest.mark.parametrize("keys", [["feed"], []])
+def test_incremental_append_after_a_run_that_stored_no_cursor(spark, scratch, keys):
+    day = lambda n: dt.datetime(2009, 6, n)
+    df = spark.createDataFrame([("f", day(1), 1.0), ("f", day(3), 2.0), ("g", day(3), 3.0)], "feed string, c timestamp, v double")
+    path = os.path.join(scratch, f"stopped{len(keys)}")
+    sinks.append_incremental(df, path, "c", day(1), keys=keys)
+    more = df.unionByName(spark.createDataFrame([("f", day(5), 4.0), ("f", day(6), None)], df.schema))
+    more.where("c > '2009-06-04'").write.mode("append").parquet(path)  # as if the run had stopped right after this
+    for _ in range(2):
+        assert sinks.append_incremental(more, path, "c", day(1), keys=keys).count() == 5
+    last = more.unionByName(spark.createDataFrame([("g", day(7), 5.0)], df.schema))
+    assert sinks.append_incremental(last, path, "c", day(1), keys=keys).count() == 6
+
+
 def test_paged_incremental_job_rerun(spark, small, scratch):
     full = rides.paged_rides_full_load(spark, small)
     inc = rides.paged_rides_incremental(spark, small)

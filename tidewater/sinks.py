@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import run_dir
+
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Replace a table's whole contents and return the stored table."""
@@ -108,12 +110,13 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_incremental(df: DataFrame, path: str, cursor: str, initial, keys: Sequence[str] = ()) -> DataFrame:
-    """Append the rows at or after the stored cursor, skipping rows already loaded at the cursor value.
+    """Append the rows at or after the stored cursor, skipping rows loaded before.
 
-    The cursor is the target's greatest ``cursor`` per ``keys`` (``initial`` where the target holds no rows
-    for a key). The bound is inclusive, so late rows sharing the last loaded instant are still taken, and
-    a null-safe anti join against the target's rows *at* the bound keeps a rerun from adding anything.
-    The new cursor values are stored beside the table in ``<path>_cursor``. Returns the stored table.
+    The cursor is the greatest ``cursor`` value loaded so far per ``keys`` (``initial`` where none was). Each run adds its own
+    to the small table ``<path>_cursor``, so the target is only read from the lowest cursor on. The bound is inclusive, so
+    late rows sharing the last loaded instant are still taken, and a null-safe anti join against the target's rows from
+    there on keeps a rerun from adding anything, also after a run that stopped before it stored its cursor. Returns the
+    stored table.
     """
     spark = df.sparkSession
     keys = list(keys)
@@ -121,25 +124,25 @@ def append_incremental(df: DataFrame, path: str, cursor: str, initial, keys: Seq
 
     start = timestamp_literal(initial) if isinstance(initial, dt.datetime) else F.lit(initial)
     start = start.cast(df.schema[cursor].dataType)
+    cursors = f"{path}_cursor"
     if _table_exists(spark, path):
         target = spark.read.parquet(path)
+        known = spark.read.parquet(cursors) if _table_exists(spark, cursors) else target
+        bounds = known.groupBy(*keys).agg(F.max(cursor).alias("_bound"))
+        recent = target.where(F.col(cursor) >= bounds.select(F.min("_bound")).scalar())
         if keys:
-            bound = target.groupBy(*keys).agg(F.max(cursor).alias("_bound"))
-            candidates = df.join(bound, keys, "left").where(F.col(cursor) >= F.coalesce(F.col("_bound"), start))
-            at_bound = target.join(bound, keys).where(F.col(cursor) == F.col("_bound")).drop("_bound")
+            candidates = df.join(bounds, keys, "left")
+            recent = recent.join(bounds, keys).where(F.col(cursor) >= F.col("_bound"))
         else:
-            latest = target.select(F.max(cursor)).scalar()
-            candidates = df.withColumn("_bound", latest).where(F.col(cursor) >= F.coalesce(F.col("_bound"), start))
-            at_bound = target.where(F.col(cursor) == latest)
-        cond = [candidates[c].eqNullSafe(at_bound[c]) for c in df.columns]
-        new = candidates.drop("_bound").join(at_bound, cond, "left_anti") if cond else candidates.drop("_bound")
+            candidates = df.withColumn("_bound", bounds.scalar())
+        candidates = candidates.where(F.col(cursor) >= F.coalesce("_bound", start))
+        new = candidates.join(recent, [candidates[c].eqNullSafe(recent[c]) for c in df.columns], "left_anti").select(*df.columns)
     else:
         new = df.where(F.col(cursor) >= start)
-    new.write.mode("append").parquet(path)
-    stored = spark.read.parquet(path)
-    state = stored.groupBy(*keys).agg(F.max(cursor).alias(cursor))
-    state.write.mode("overwrite").parquet(f"{path}_cursor")
-    return stored
+    added = replace_table(new, run_dir(spark, "new_rows"))
+    added.write.mode("append").parquet(path)
+    added.groupBy(*keys).agg(F.max(cursor).alias(cursor)).write.mode("append").parquet(cursors)
+    return spark.read.parquet(path)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
