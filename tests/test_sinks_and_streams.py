@@ -133,7 +133,9 @@ def test_hourly_stream_equals_batch(spark, small, scratch):
     messages.hourly_hits_stream(spark, small, base=base)
     batch = messages.hourly_hits(spark, small)
     key = lambda r: (r.event_hour, r.test_data is None, r.test_data or 0)
-    assert sorted(stream.collect(), key=key) == sorted(batch.select(*stream.columns).collect(), key=key)
+    kept = sinks.read_groups(spark, f"{base}/hourly", messages.HOURLY_KEYS)
+    expected = sorted(batch.select(*stream.columns).collect(), key=key)
+    assert sorted(stream.collect(), key=key) == sorted(kept.collect(), key=key) == expected
 
 
 def test_pickup_zone_stream_counts_all_events(spark, small, scratch):

@@ -9,12 +9,12 @@ and stops; the same queries run continuously with a processing-time trigger.
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater import sinks
 from tidewater.operators import sessions as SS
 from tidewater.session import prepare, run_dir
 from tidewater.sources import messages as M
@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 ROUTE = ["PULocationID", "DOLocationID"]
 GAP_SECONDS = 5 * 60
 WATERMARK_SECONDS = 5
+HOURLY_KEYS = ["event_hour", "test_data"]
 EVENTS_SCHEMA = "test_data int, event_timestamp timestamp"
 LANDED_SCHEMA = ("msg_id long, event_time timestamp, pickup_time timestamp, pu_location_id long, "
                  "do_location_id long, passenger_count int, trip_distance double, tip_amount double")
@@ -162,7 +163,11 @@ def land_ride_messages(spark: SparkSession, root: str, base: str | None = None)
 
 
 def hourly_hits_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Hourly hit counts per test code maintained from the event-log stream; no event is dropped as late."""
+    """Hourly hit counts per test code maintained from the event-log stream; no event is dropped as late.
+
+    The counts are kept in the table ``<base>/hourly``, which ``sinks.read_groups`` reads by ``HOURLY_KEYS``. Restarting with
+    the same ``base`` resumes.
+    """
     prepare(spark)
     base = base or run_dir(spark, "hourly_hits_stream")
     stream = M.read_topic_stream(spark, f"{root}/processed_events.parquet", schema=EVENTS_SCHEMA)
@@ -170,12 +175,7 @@ def hourly_hits_stream(spark: SparkSession, root: str, base: str | None = None)
                             lambda batch: J.hourly_counts(batch, "event_timestamp", ["test_data"]))
     J.run_to_end(query)
     partials = J.read_batches(spark, f"{base}/partials", "event_hour timestamp, test_data int, num_hits long")
-    hourly = J.merge_partial_counts(partials, ["event_hour", "test_data"], "num_hits")
-    # Each drain of the stream writes a new version of the hourly table from the partial counts, so readers
-    # of an earlier version are never cut off mid-read.
-    version = f"{base}/hourly/{uuid.uuid4().hex}"
-    hourly.write.parquet(version)
-    return spark.read.parquet(version)
+    return sinks.replace_groups(J.merge_partial_counts(partials, HOURLY_KEYS, "num_hits"), f"{base}/hourly", HOURLY_KEYS)
 
 
 def pickup_zone_hourly_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

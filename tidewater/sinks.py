@@ -31,13 +31,19 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 def replace_groups(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Replace the groups of rows (by ``keys``) that ``df`` holds in a small table, and return the whole table.
 
-    The new rows are added under a later version, and readers see each group's latest. Nothing is deleted, so a failed write
-    leaves the old contents in place.
+    The new rows are added under a later version, and ``read_groups`` shows each group's latest. Nothing is deleted, so a
+    failed write leaves the old contents in place.
     """
     df.withColumn("_version", F.lit(time.time_ns())).write.mode("append").parquet(path)
-    stored = df.sparkSession.read.parquet(path)
+    return read_groups(df.sparkSession, path, keys)
+
+
+def read_groups(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """A table kept by ``replace_groups`` with the same ``keys``; a null key is a group too."""
+    stored = spark.read.parquet(path)
     latest = stored.groupBy(*keys).agg(F.max("_version").alias("_version"))
-    return stored.join(latest, [*keys, "_version"], "left_semi").select(*df.columns)
+    same = [stored[c].eqNullSafe(latest[c]) for c in [*keys, "_version"]]
+    return stored.join(latest, same, "left_semi").drop("_version")
 
 
 def append_month(spark: SparkSession, root: str, year: int, month: int, table_path: str,
