@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 #: Bytes of token ids that a task holds back before it packs them.
 POOL_BYTES = 48 << 20
 #: Words whose ids a worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 
 SCHEMA = ("doc_id bigint, start bigint, ids binary, length bigint, doc_tokens bigint, sequence_id bigint, "
           "offset bigint")

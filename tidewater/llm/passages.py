@@ -28,6 +28,8 @@ SKETCH_BITS = 27
 BLOCK_BITS = 20
 #: Anchors that a task counts before it hands on its part of the sketch.
 COUNTED = 2 << 20
+#: Text whose windows are compared within a task before they are sent to others.
+RUN_BYTES = 2 << 20
 #: A window found this often in one run of texts is remembered for the task's next run.
 FREQUENT = 8
 
@@ -173,7 +175,7 @@ def _repeated_windows(batches: Iterator[pa.RecordBatch], window: int, bits: int,
     frequent = None
     for batch in batches:
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-        for low, high, data, offsets in text_runs(batch["text"]):
+        for low, high, data, offsets in text_runs(batch["text"], RUN_BYTES):
             w = Windows(data, offsets, window)
             keep = np.ones(len(w.first), bool)
             for row, repeated in enumerate(sketch.value):
