@@ -238,6 +238,15 @@ def test_sketches_estimate_containment(spark):
     assert abs(size / (7996 * containment.FRACTION) - 1) < 0.2
 
 
+def test_short_texts_are_found_in_long_ones(spark):
+    draw = random.Random(12)
+    words = [str(draw.getrandbits(30)) for _ in range(3000)]
+    short = [" ".join(words[i * 25:i * 25 + 5 + i % 12]) for i in range(100)]
+    rows = spark.createDataFrame([(" ".join(words), s) for s in short], "one string, two string")
+    rows = containment.with_sketch(containment.with_sketch(rows, "one", "s"), "two", "t")
+    assert {r[0] for r in rows.select(containment.containment(F.col("s"), F.col("t"))).collect()} == {1}
+
+
 def test_url_rules(spark):
     rules = (("allow", "org/"), ("block", "example.org/es/"), ("block", "com/de/"))
     hosts = [("a.example.org", p) for p in ("es", "en")] + [("b.com", "de"), ("b.com", "fr")]

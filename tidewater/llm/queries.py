@@ -77,17 +77,20 @@ def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     Shows how the fingerprints rate a half-changed text (``near_edited``) and an unrelated one (``near_next``).
     """
     texts = _table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(containment.with_sketch(texts, "text", "sketch"), "doc_id", ["text", "sketch"])
+    rows = with_next(texts, "doc_id", ["text"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next.text", F.lit(1), half))
-    rows = containment.with_sketch(rows.withColumn("edited", edited), "edited", "edited_sketch")
+    rows = rows.withColumn("edited", edited)
+    # Sketches are about as large as their texts, so they are made after the shuffle.
+    for text, name in (("text", "sketch"), ("edited", "edited_sketch"), ("next.text", "next_sketch")):
+        rows = containment.with_sketch(rows, text, name)
     return rows.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         containment.printed(F.col("sketch")).alias("fingerprint"),
         containment.printed(F.col("edited_sketch")).alias("edited_fingerprint"),
         containment.containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        containment.containment(F.col("sketch"), F.col("next.sketch")).alias("near_next"))
+        containment.containment(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
