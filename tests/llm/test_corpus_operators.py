@@ -316,6 +316,30 @@ def test_quality_tells_held_out_labels(spark, small):
     assert quality.quality_scores(given.limit(0), labels.limit(0)).count() == 0
 
 
+def test_rows_with_missing_or_repeated_ids_are_judged_by_their_texts(spark):
+    draw = random.Random(13)
+    prose = lambda n: " ".join(str(draw.getrandbits(40)) for _ in range(n))
+    schema = "doc_id bigint, text string"
+
+    # Made-up advertising and prose.
+    good, poor = "Plain words, as usual, in sentence {}.", "BUY!! NOW!! BUY!! NOW!! {} BUY!! NOW!!"
+    rows = [(i, (good if i % 2 else poor).format(i)) for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id bigint, quality int")
+    odd = [(None, good.format(50)), (None, poor.format(51)), (100, good.format(52)), (100, poor.format(53))]
+    kept = quality.keep_good(spark.createDataFrame(rows + odd, schema), labels).collect()
+    assert sorted(r["text"] for r in kept) == sorted(t for _, t in rows + odd if t.startswith("Plain"))
+
+    a, b, c, d = (prose(60) for _ in range(4))
+    rows = [(None, a), (None, a), (None, b), (5, b), (5, b), (7, b), (6, c), (6, d), (7, d)]
+    kept = simhash.keep_first_copies(spark.createDataFrame(rows, schema)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (5, b), (6, c), (6, d)])
+
+    rows = [(1, f"{a} {b}"), (None, f"{b} {c}"), (None, f"{c} {d}")]
+    left = passages.without_repeats(spark.createDataFrame(rows, schema), window=20, sketch_bits=12).collect()
+    assert Counter(w for r in left for w in split(r["text"])) == Counter(split(" ".join([a, b, c, d])))
+    assert (1, f"{a} {b}") in map(tuple, left)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, ["a"]).limit(0)
     folder = os.environ["TOKENIZER_DIR"]

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.texts import mix, span_hashes, text_runs, words
@@ -266,10 +266,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(np.concatenate(removed), pa.int64())], ["row", "text", "n_words", "n_removed"])
 
 
+def _place(doc_id: Column, text: Column) -> Column:
+    """The document's place in the order: its id, or without one a number from 2^62 up that its text decides."""
+    return F.coalesce(doc_id.cast("bigint"), F.shiftrightunsigned(F.xxhash64(text), 2).bitwiseOR(F.lit(1 << 62)))
+
+
 def repeated_spans(documents: DataFrame, window: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """Spans of words (``first`` to before ``last``) that repeated windows cover, by ``doc_id`` and CRC-32 of the text."""
+    """Spans of words (``first`` to before ``last``) that repeated windows cover, by ``doc_id`` and CRC-32 of the text.
+
+    For documents without an id, ``doc_id`` is their place after the others.
+    """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id is not null")
+    text = F.col("text").cast("string")
+    texts = documents.select(_place(F.col("doc_id"), text).alias("doc_id"), text.alias("text"))
     sketch = spark.sparkContext.broadcast(repeated_anchors(texts, window, sketch_bits))
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = texts.mapInArrow(partial(_repeated_windows, window=window, bits=sketch_bits, buckets=buckets, sketch=sketch),
@@ -283,14 +292,14 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, sketch_bits
     Earlier means in a document with a smaller ``doc_id``, or before it in the same one. Windows are judged on the given
     texts, not on what is left of them. Returns the columns ``row`` (the document's other columns), ``text`` (what is left,
     with the white space of the kept words), ``n_words`` and ``n_removed``. A null text has no words and comes back
-    empty. Documents without an id stay as they are. Rows repeated in id and text are treated alike and do not count
+    empty. Documents without an id come last, in an order that their texts decide. Rows repeated in id and text are treated alike and do not count
     as earlier than each other.
     """
     spans = repeated_spans(documents, window, sketch_bits).groupBy("doc_id", "crc").agg(
         F.collect_list(F.struct("first", "last")).alias("spans"))
     crc = F.crc32(F.coalesce(F.col("doc.text").cast("string"), F.lit("")).cast("binary"))
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("doc"))
-    joined = (rows.withColumns({"doc_id": F.col("doc.doc_id").cast("bigint"), "crc": crc})
+    joined = (rows.withColumns({"doc_id": _place(F.col("doc.doc_id"), F.col("doc.text").cast("string")), "crc": crc})
               .join(spans, ["doc_id", "crc"], "left")
               .select(F.struct(*[F.col(f"doc.`{c}`") for c in documents.columns if c != "text"],
                                F.col("doc.text").isNull().alias("_null")).alias("row"),

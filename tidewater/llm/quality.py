@@ -112,6 +112,23 @@ def fit(rows: np.ndarray, good: np.ndarray, seed: int = 7) -> Ranking:
     return Ranking(weights, float(scores[order][at:at + 2].mean()))
 
 
+def stored_features(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``features`` of each document."""
+    return stored(documents.select(F.col("doc_id").cast("bigint"), features(F.col("text").cast("string"))
+                                   .alias("features")), "quality-features")
+
+
+def learn(found: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Ranking:
+    """Fit a ranking to the labelled ones among the stored features."""
+    known = labels.where("quality is not null and doc_id is not null").select(
+        F.col("doc_id").cast("bigint"), (F.col("quality") == 1).alias("good"))
+    share = min(1.0, sample / max(known.count(), 1))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = sorted(found.join(drawn, "doc_id").collect())
+    return fit(np.array([r["features"] for r in rows]).reshape(len(rows), len(FEATURES)),
+               np.array([r["good"] for r in rows], bool))
+
+
 def quality_scores(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Score every text from 0 to 1, higher where good quality is likelier; at ``GOOD`` or above it counts as good.
 
@@ -119,20 +136,12 @@ def quality_scores(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
     driver receives the features of at most about ``sample`` of them. Null and empty texts get a score too. Returns
     ``doc_id``, ``score`` and ``predicted``, one row for each row of ``documents``.
     """
-    found = stored(documents.select(F.col("doc_id").cast("bigint"), features(F.col("text").cast("string"))
-                                    .alias("features")), "quality-features")
-    known = labels.where("quality is not null and doc_id is not null").select(
-        F.col("doc_id").cast("bigint"), (F.col("quality") == 1).alias("good"))
-    share = min(1.0, sample / max(known.count(), 1))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = sorted(found.join(drawn, "doc_id").collect())
-    model = fit(np.array([r["features"] for r in rows]).reshape(len(rows), len(FEATURES)),
-                np.array([r["good"] for r in rows], bool))
-    score = model.score(F.col("features"))
+    found = stored_features(documents)
+    score = learn(found, labels, sample).score(F.col("features"))
     return found.select("doc_id", score.alias("score"), (score >= GOOD).cast("int").alias("predicted"))
 
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that do not count as poor quality; rows without an id stay."""
-    poor = quality_scores(documents, labels).where("predicted = 0").select(F.col("doc_id").alias("poor_id"))
-    return documents.join(poor, documents["doc_id"] == poor["poor_id"], "left_anti")
+    """The documents that do not count as poor quality, each row judged by its own text."""
+    model = learn(stored_features(documents), labels)
+    return documents.where(model.score(features(F.col("text").cast("string"))) >= GOOD)

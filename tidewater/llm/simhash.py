@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
@@ -80,7 +80,8 @@ def _fingerprint_batches(batches: Iterator[pa.RecordBatch], shingle: int) -> Ite
     for batch in batches:
         found = [fingerprints(data, offsets, shingle) for _, _, data, offsets in text_runs(batch["text"])]
         values = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values)], ["doc_id", "bits"])
+        keys = [name for name in batch.schema.names if name != "text"]
+        yield pa.RecordBatch.from_arrays([*(batch[k] for k in keys), pa.array(values)], [*keys, "bits"])
 
 
 def _counts(bits: np.ndarray) -> np.ndarray:
@@ -185,6 +186,21 @@ def near_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     return dealt.mapInPandas(partial(_links_in_cells, max_bits=max_bits), "a bigint, b bigint").distinct()
 
 
+def _grouped(texts: DataFrame, rank: Column, shingle: int, max_bits: int) -> DataFrame:
+    """The long columns of ``texts`` beside ``text``, with ``bits`` and the ``lowest`` rank in the row's group."""
+    keys = ", ".join(f"{name} bigint" for name in texts.columns if name != "text")
+    prints = stored(texts.mapInArrow(partial(_fingerprint_batches, shingle=shingle), f"{keys}, bits bigint"),
+                    "fingerprints")
+    distinct = stored(prints.groupBy("bits").agg(F.min(rank).alias("lowest")), "distinct-fingerprints")
+    # Fingerprints without links to others stand for themselves.
+    groups = components(near_fingerprints(distinct, max_bits))
+    labelled = distinct.join(groups.withColumnRenamed("node", "bits"), "bits", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "bits"))
+    lowest = labelled.groupBy("component").agg(F.min("lowest").alias("lowest"))
+    named = stored(labelled.drop("lowest").join(lowest, "component").select("bits", "lowest"), "components")
+    return prints.join(named, "bits")
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` bits.
 
@@ -193,23 +209,18 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -
     an id belong to their group but never name it.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    prints = stored(texts.mapInArrow(partial(_fingerprint_batches, shingle=shingle), "doc_id bigint, bits bigint"),
-                    "fingerprints")
-    distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("lowest")), "distinct-fingerprints")
-    # Fingerprints stand for their lowest document; one that only rows without an id bear stands for itself.
-    groups = components(near_fingerprints(distinct, max_bits))
-    labelled = distinct.join(groups.withColumnRenamed("node", "bits"), "bits", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "bits"))
-    names = labelled.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    named = stored(labelled.join(names, "component").select("bits", "component_id"), "components")
-    return prints.join(named, "bits").select("doc_id", "bits", "component_id")
+    return _grouped(texts, F.col("doc_id"), shingle, max_bits).select(
+        "doc_id", "bits", F.col("lowest").alias("component_id"))
 
 
 def keep_first_copies(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents without near duplicates: of each group, the one with the smallest id stays.
+    """The documents without near duplicates: of each group, one row with the smallest id stays.
 
-    Rows that share that id all stay, and so do rows without an id.
+    A row without an id stays only if its whole group has none. Rows are told apart by a number that is stored with them,
+    so ids may be missing or repeated.
     """
-    groups = near_duplicates(documents, shingle, max_bits)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id"))
-    return documents.join(copies, documents["doc_id"] == copies["copy_id"], "left_anti")
+    numbered = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    texts = numbered.select("_row", F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    copies = _grouped(texts, rank, shingle, max_bits).where("_row <> lowest._row").select("_row")
+    return numbered.join(copies, "_row", "left_anti").drop("_row")
