@@ -316,6 +316,26 @@ def test_quality_tells_held_out_labels(spark, small):
     assert quality.quality_scores(given.limit(0), labels.limit(0)).count() == 0
 
 
+def test_quality_cut_follows_from_all_labels(spark):
+    draw = random.Random(14)
+    # Made-up texts with more or fewer shouts; the labels overlap.
+    shouts = [draw.random() for _ in range(3000)]
+    texts = [" ".join("no!" if draw.random() < s else "yes" for _ in range(60)) for s in shouts]
+    good = [s + draw.gauss(0, 0.2) < 0.5 for s in shouts]
+    given = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(g)) for i, g in enumerate(good)], "doc_id bigint, quality int")
+    rows = sorted((r["score"], good[r["doc_id"]], r["predicted"])
+                  for r in quality.quality_scores(given, labels, sample=60).collect())
+
+    def worth(chosen):
+        return (sum(g for g, c in zip(good_by_score, chosen) if c) / sum(good)
+                + sum(not g for g, c in zip(good_by_score, chosen) if not c) / (len(good) - sum(good)))
+
+    good_by_score = [g for _, g, _ in rows]
+    best = max(worth([s >= cut for s, _, _ in rows]) for cut in {s for s, _, _ in rows})
+    assert worth([p for _, _, p in rows]) == pytest.approx(best, abs=1e-3)
+
+
 def test_rows_with_missing_or_repeated_ids_are_judged_by_their_texts(spark):
     draw = random.Random(13)
     prose = lambda n: " ".join(str(draw.getrandbits(40)) for _ in range(n))

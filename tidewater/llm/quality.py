@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,10 @@ from pyspark.sql.types import ArrayType, DoubleType
 from tidewater.llm.storage import stored
 from tidewater.llm.texts import span_hashes, text_runs, words
 
-#: Most labelled documents that the model is fitted on, drawn by a hash of their ids.
+#: Most labelled documents that the weights are fitted on, drawn by a hash of their ids; the cut follows from all.
 SAMPLE = 20_000
+#: Bins between 0 and 1 in which the labelled documents' scores are counted to find the cut.
+BINS = 1 << 16
 #: Preferred documents that each rejected one of the sample is compared with.
 RIVALS = 20
 #: A score at or above this means good quality.
@@ -70,20 +72,34 @@ class Ranking:
     weights: np.ndarray
     cut: float
 
+    def total(self, found: Column) -> Column:
+        """Weighted sum of a column of features, on the scale of ``cut``."""
+        return sum((F.get(found, F.lit(i)) * weight for i, weight in enumerate(self.weights.tolist())), F.lit(0.0))
+
     def score(self, found: Column) -> Column:
         """Score from 0 to 1 of a column of features."""
-        total = F.lit(float(np.log(GOOD / (1 - GOOD)) - self.cut))
-        for i, weight in enumerate(self.weights.tolist()):
-            total = total + F.get(found, F.lit(i)) * weight
-        return 1 / (1 + F.exp(-total))
+        return 1 / (1 + F.exp(-(self.total(found) - self.cut + float(np.log(GOOD / (1 - GOOD))))))
+
+
+def best_cut(lows: np.ndarray, highs: np.ndarray, good: np.ndarray, poor: np.ndarray) -> float:
+    """The cut between two bins of scores that tells the labels apart best, in the middle of the gap there.
+
+    The bins ascend; each has its lowest and highest score and how many good and poor texts it holds.
+    """
+    if len(lows) == 1:
+        return float(lows[0])
+    # Balanced accuracy of a cut above each bin.
+    worth = np.cumsum(poor) / poor.sum() - np.cumsum(good) / good.sum()
+    at = int(np.argmax(worth[:-1]))
+    return float((highs[at] + lows[at + 1]) / 2)
 
 
 def fit(rows: np.ndarray, good: np.ndarray, seed: int = 7) -> Ranking:
     """Learn scores from pairs of a good and a poor text: the chance that the good one wins is the logistic function
     of the difference of their scores.
 
-    The cut is the quantile of the scores that tells the labels apart best, in the middle of the gap there. With labels
-    of one kind only, all texts score alike, above the cut if that kind is good.
+    The cut is the one that suits the given texts best. With labels of one kind only, all texts score alike, above the cut
+    if that kind is good.
     """
     if not good.any() or good.all():
         return Ranking(np.zeros(len(FEATURES)), 1.0 if len(good) and not good.any() else -1.0)
@@ -102,14 +118,9 @@ def fit(rows: np.ndarray, good: np.ndarray, seed: int = 7) -> Ranking:
         if np.abs(step).max() < 1e-6:
             break
     weights /= scale
-    scores = rows @ weights
-    order = np.argsort(scores)
-    right = good[order]
-    # Balanced accuracy of a cut above each of the sorted scores.
-    worth = np.cumsum(~right) / (~right).sum() - np.cumsum(right) / right.sum()
-    worth[:-1][np.diff(scores[order]) == 0] = -1
-    at = int(np.argmax(worth[:-1]))
-    return Ranking(weights, float(scores[order][at:at + 2].mean()))
+    scores, place = np.unique(rows @ weights, return_inverse=True)
+    return Ranking(weights, best_cut(scores, scores, np.bincount(place[good], minlength=len(scores)),
+                                     np.bincount(place[~good], minlength=len(scores))))
 
 
 def stored_features(documents: DataFrame) -> DataFrame:
@@ -119,21 +130,30 @@ def stored_features(documents: DataFrame) -> DataFrame:
 
 
 def learn(found: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Ranking:
-    """Fit a ranking to the labelled ones among the stored features."""
+    """Learn a ranking from the labelled ones among the stored features: its weights from a sample, its cut from all."""
     known = labels.where("quality is not null and doc_id is not null").select(
         F.col("doc_id").cast("bigint"), (F.col("quality") == 1).alias("good"))
     share = min(1.0, sample / max(known.count(), 1))
     drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = sorted(found.join(drawn, "doc_id").collect())
-    return fit(np.array([r["features"] for r in rows]).reshape(len(rows), len(FEATURES)),
-               np.array([r["good"] for r in rows], bool))
+    model = fit(np.array([r["features"] for r in rows]).reshape(len(rows), len(FEATURES)),
+                np.array([r["good"] for r in rows], bool))
+    if share == 1 or not model.weights.any():
+        return model
+    # The score's steps are finest around the sample's cut.
+    bins = (found.join(known, "doc_id")
+            .select("good", model.total(F.col("features")).alias("total"),
+                    F.floor(model.score(F.col("features")) * BINS).alias("bin"))
+            .groupBy("bin").agg(F.min("total"), F.max("total"), F.count_if("good"), F.count_if(~F.col("good"))))
+    _, lows, highs, good, poor = np.array(sorted(map(tuple, bins.collect()))).T
+    return replace(model, cut=best_cut(lows, highs, good, poor))
 
 
 def quality_scores(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Score every text from 0 to 1, higher where good quality is likelier; at ``GOOD`` or above it counts as good.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 poor) of documents to learn from; null labels are ignored. The
-    driver receives the features of at most about ``sample`` of them. Null and empty texts get a score too. Returns
+    driver receives the features of at most about ``sample`` of them, and counts of all their scores by bin. Null and empty texts get a score too. Returns
     ``doc_id``, ``score`` and ``predicted``, one row for each row of ``documents``.
     """
     found = stored_features(documents)
