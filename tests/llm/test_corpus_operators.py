@@ -263,6 +263,13 @@ def test_url_rules(spark):
     assert urls.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_few_judged_urls_give_rules_too(spark):
+    made = [f"http://a.example.org/{'es' if n % 10 == 0 else 'en'}/{n}" for n in range(50)]
+    pages = spark.createDataFrame(list(enumerate(["http://c.net/es/7", "http://c.net/en/7", *made])), "page_id bigint, url string")
+    found = urls.judge_urls(pages, (("allow", "org/"), ("block", "example.org/es/"))).where("page_id < 2")
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == {0: "block", 1: "allow"}
+
+
 def test_top_inner_products_match_all_scores(spark, monkeypatch):
     monkeypatch.setattr(vectors, "VECTORS", 70)
     monkeypatch.setattr(vectors, "QUERIES", 9)

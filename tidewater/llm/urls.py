@@ -13,8 +13,8 @@ from tidewater.llm.storage import stored
 #: Least share of the judged addresses that a mined combination occurs in, and of those with it that are blocked.
 SUPPORT = 0.01
 CONFIDENCE = 0.9
-#: A combination must also occur this often, so that a few addresses prove nothing.
-LEAST = 20
+#: A combination must also occur this often: a single address proves nothing, and all subsets of its tokens would count.
+LEAST = 2
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
