@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -271,3 +272,21 @@ def test_only_small_lookups_are_broadcast(spark):
     hinted = [df._jdf.queryExecution().analyzed().toString().startswith("ResolvedHint") for df in (
         generic.lookup(zones), generic.lookup(zones, max_rows=1), generic.lookup(zones, max_bytes=50), generic.lookup(zones.limit(0)))]
     assert hinted == [True, False, False, True]
+
+
+def test_absurd_amounts_neither_vanish_nor_stop_a_report(spark):
+    # Made-up trips with amounts far outside of what a meter shows.
+    at = dt.datetime(2024, 1, 5, 8)
+    given = [(1, at, 1e-10, 1.0, 1e15), (1, at, 1e16, 5.0, 20.0), (1, at, 8.0, 1e16, 5.25), (1, at, 8.0, 1.25, None)]
+    trips = spark.createDataFrame(given, "VendorID long, tpep_pickup_datetime timestamp, fare_amount double, tip_amount double, "
+                                         "total_amount double").withColumns(
+        {c: F.lit(1.0) for c in T.TRIP_COLUMNS if c not in ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime",
+                                                            "fare_amount", "tip_amount", "total_amount", "store_and_fwd_flag")}
+        | {"tpep_dropoff_datetime": F.col("tpep_pickup_datetime"), "store_and_fwd_flag": F.lit("N")})
+    zones = spark.createDataFrame([(1, "EWR", "Newark", "EWR")], "LocationID int, Borough string, Zone string, service_zone string")
+    assert T.borough_revenue(trips, zones).first().total_revenue == 1e15 + 25.25
+    assert T.vendor_summary(trips).first().avg_fare == pytest.approx(2.5e15)
+    fact = T.fact_trips(T.stage_trips(trips), zones)
+    assert sorted(r.tip_pct for r in fact.collect()) == [0.0, 15.63, 1e12, 1.25e17]
+    revenue = T.monthly_zone_revenue(fact).first()
+    assert revenue.total_revenue == 1e15 + 25.25 and revenue.avg_tip_pct == pytest.approx((1.25e17 + 1e12 + 15.63) / 4)

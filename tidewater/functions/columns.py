@@ -65,13 +65,32 @@ def exact_sum(c) -> Column:
     return F.coalesce(usual + huge, usual, huge)
 
 
-def exact_mean(c, already_exact: bool = False) -> Column:
+def exact_mean(c) -> Column:
     """Mean over non-null, non-NaN values: an exact sum divided by the count, as double."""
-    if already_exact:
-        return F.try_divide(F.sum(_col(c)).cast("double"), F.count(_col(c)).cast("double"))
     return F.try_divide(exact_sum(c), F.count(nan_to_null(c)).cast("double"))
 
 
+def sum_parts(c: str, name: str) -> list[Column]:
+    """Aggregates from which ``rounded_sum`` and ``rounded_mean`` are made; parts of several groups can be added up."""
+    value = nan_to_null(c)
+    return [F.sum(exact(c)).alias(name), F.sum(F.when(F.abs(value) >= LARGEST, value)).alias(f"{name}_huge"),
+            F.count(value).alias(f"{name}_n")]
+
+
+def rounded_sum(name: str, places: int = 2) -> Column:
+    """The sum whose parts are stored under ``name``, rounded half away from zero; exact unless an amount is absurdly large."""
+    usual, huge = F.col(name), F.col(f"{name}_huge")
+    return F.when(huge.isNull(), F.round(usual, places).cast("double")).otherwise(
+        F.round(F.coalesce(usual.cast("double"), F.lit(0.0)) + huge, places))
+
+
+def rounded_mean(name: str, places: int = 2) -> Column:
+    """The mean whose parts are stored under ``name``, rounded like ``rounded_sum``."""
+    usual, huge, n = F.col(name), F.col(f"{name}_huge"), F.col(f"{name}_n")
+    mean = F.round(F.try_divide(usual, n.cast("decimal(20,0)")), places).cast("double")
+    return F.when(huge.isNull(), mean).otherwise(F.round((F.coalesce(usual.cast("double"), F.lit(0.0)) + huge) / n, places))
+
+
 def trim_blanks(c) -> Column:
     """Remove whitespace at both ends (``trim`` alone strips only the space character)."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")

@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import (
-    EXACT,
     exact,
     exact_mean,
     exact_sum,
     nan_to_null,
     payment_label,
     round_to_long,
+    rounded_mean,
+    rounded_sum,
+    sum_parts,
     surrogate_key,
     timestamp_literal,
 )
@@ -133,13 +135,10 @@ def trips_per_vendor(df: DataFrame) -> DataFrame:
 
 def vendor_summary(df: DataFrame) -> DataFrame:
     """Per vendor: trips, and mean fare and distance rounded half away from zero to cents."""
-    return df.groupBy("VendorID").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.round(F.try_divide(F.sum(exact("fare_amount")), F.count(exact("fare_amount")).cast("decimal(20,0)")), 2)
-        .cast("double").alias("avg_fare"),
-        F.round(F.try_divide(F.sum(exact("trip_distance")), F.count(exact("trip_distance")).cast("decimal(20,0)")), 2)
-        .cast("double").alias("avg_distance"),
-    )
+    sums = df.groupBy("VendorID").agg(F.count(F.lit(1)).alias("trips"), *sum_parts("fare_amount", "_fare"),
+                                      *sum_parts("trip_distance", "_distance"))
+    return sums.select("VendorID", "trips", rounded_mean("_fare").alias("avg_fare"),
+                       rounded_mean("_distance").alias("avg_distance"))
 
 
 def longest_trips(df: DataFrame, day, k: int = 5) -> DataFrame:
@@ -183,15 +182,13 @@ def least_frequent_zones(trips: DataFrame, zones: DataFrame, k: int = 10) -> Dat
 
 def borough_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per non-null pickup borough: trips, total revenue and mean fare, both rounded to cents."""
-    per_id = _per_pickup_id(trips, F.sum(exact("total_amount")).alias("_rev"),
-                            F.sum(exact("fare_amount")).alias("_fare"), F.count(exact("fare_amount")).alias("_nfare"))
+    parts = [*sum_parts("total_amount", "_revenue"), *sum_parts("fare_amount", "_fare")]
+    per_id = _per_pickup_id(trips, *parts)
     z = zones.select(F.col("LocationID").cast("long").alias("_zone_id"), F.col("Borough").alias("pickup_borough"))
-    return (per_id.join(lookup(z), "_zone_id").where(F.col("pickup_borough").isNotNull())
-                  .groupBy("pickup_borough")
-                  .agg(F.sum("_trips").alias("trips"),
-                       F.round(F.sum("_rev"), 2).cast("double").alias("total_revenue"),
-                       F.round(F.try_divide(F.sum("_fare"), F.sum("_nfare").cast("decimal(20,0)")), 2)
-                       .cast("double").alias("avg_fare")))
+    sums = (per_id.join(lookup(z), "_zone_id").where(F.col("pickup_borough").isNotNull()).groupBy("pickup_borough")
+            .agg(F.sum("_trips").alias("trips"), *[F.sum(c).alias(c) for c in per_id.columns if c.startswith(("_revenue", "_fare"))]))
+    return sums.select("pickup_borough", "trips", rounded_sum("_revenue").alias("total_revenue"),
+                       rounded_mean("_fare").alias("avg_fare"))
 
 
 # ---------------------------------------------------------------- star schema
@@ -245,10 +242,16 @@ def billable(df: DataFrame) -> Column:
     return (F.col("trip_distance") > 0) & (F.col("fare_amount") > 0) & (F.col("passenger_count") > 0)
 
 
-def tip_pct_exact(tip: Column, fare: Column) -> Column:
-    """100 x tip / fare rounded half away from zero to 2 decimals, in decimal arithmetic; 0 when fare <= 0."""
-    ratio = F.round(tip.cast(EXACT) * F.lit(100) / fare.cast(EXACT), 2)
-    return F.when(fare > 0, ratio).when(fare.isNotNull(), F.lit(0).cast("decimal(4,2)"))
+def tip_pct() -> Column:
+    """100 x tip / fare rounded half away from zero to 2 decimals; 0 when fare <= 0.
+
+    Computed in decimals, so no binary fraction tips a half. Amounts too large or too fine for these are divided as doubles.
+    """
+    tip, fare = F.col("tip_amount"), F.col("fare_amount")
+    fits = (exact(tip).cast("double") == tip) & (exact(fare).cast("double") == fare)
+    ratio = F.when(fits, F.round(F.try_divide(exact(tip) * F.lit(100), exact(fare)), 2).cast("double")).otherwise(
+        F.round(F.try_divide(tip * 100.0, fare), 2))
+    return F.when(fare > 0, ratio).when(fare.isNotNull(), 0.0)
 
 
 def fact_trips(staged: DataFrame, zones: DataFrame) -> DataFrame:
@@ -275,7 +278,7 @@ def fact_trips(staged: DataFrame, zones: DataFrame) -> DataFrame:
         "store_and_fwd_flag", "passenger_count", "trip_distance", "trip_type", "payment_type",
         "payment_type_description", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
         "improvement_surcharge", "congestion_surcharge", "airport_fee", "total_amount",
-        tip_pct_exact(F.col("tip_amount"), F.col("fare_amount")).cast("double").alias("tip_pct"),
+        tip_pct().alias("tip_pct"),
     )
 
 
@@ -283,7 +286,6 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     """Revenue mart: one row per UTC pickup month and pickup zone with trip, passenger, distance, duration,
     money and tip measures. Means are exact sums over counts; ``avg_tip_pct`` averages the per-trip,
     already rounded percentages."""
-    tip_pct = tip_pct_exact(F.col("tip_amount"), F.col("fare_amount"))
     return (fact.groupBy(F.date_trunc("month", "pickup_datetime").alias("revenue_month"), "taxi_type",
                          "pickup_locationid", "pickup_borough", "pickup_zone", "pickup_service_zone")
                 .agg(F.count(F.lit(1)).alias("total_trips"),
@@ -296,17 +298,16 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
                      exact_sum("tolls_amount").alias("total_tolls"),
                      exact_sum("total_amount").alias("total_revenue"),
                      exact_mean("total_amount").alias("avg_revenue_per_trip"),
-                     exact_mean(tip_pct, already_exact=True).alias("avg_tip_pct"),
+                     exact_mean(tip_pct()).alias("avg_tip_pct"),
                      F.count_if(F.col("payment_type") == 1).alias("credit_card_trips"),
                      F.count_if(F.col("payment_type") == 2).alias("cash_trips")))
 
 
 def monthly_borough_revenue(fact: DataFrame) -> DataFrame:
     """Per UTC pickup month and pickup borough: trips, revenue and mean tip percentage."""
-    tip_pct = tip_pct_exact(F.col("tip_amount"), F.col("fare_amount"))
     return (fact.groupBy(F.date_trunc("month", "pickup_datetime").alias("revenue_month"), "pickup_borough")
                 .agg(F.count(F.lit(1)).alias("total_trips"), exact_sum("total_amount").alias("total_revenue"),
-                     exact_mean(tip_pct, already_exact=True).alias("avg_tip_pct")))
+                     exact_mean(tip_pct()).alias("avg_tip_pct")))
 
 
 def payment_mix_by_month(staged: DataFrame) -> DataFrame:

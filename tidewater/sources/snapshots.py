@@ -3,8 +3,8 @@
 A landing area holds one object per fetch run: ``raw/<dataset>/<country_code>/<run stamp>.csv``. The
 listing is a DataFrame of (path, modification_time, length, content) -- the ``food_snapshots`` table, or
 ``list_objects`` over a real folder. Records are split out of the object text inside Spark (quote-aware,
-so a quoted newline stays in its record), parsed with ``from_csv`` and typed with ``try_*`` casts, so
-that every bad record can be reported with its object and record number instead of failing the load.
+so a quoted newline stays in its record), cut into fields and typed with ``try_*`` casts, so that every bad
+record can be reported with its object and record number instead of failing the load.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import run_dir
+from tidewater.sources.csv_text import file_records, record_fields, text_records
 
 POPULATION = "ipc_population"
 PHASES = "ipc_phases"
@@ -86,32 +88,16 @@ def latest_snapshots(listing: DataFrame, dataset: str | None = None) -> DataFram
     return objects.join(winners.select("path"), "path")
 
 
-#: A CSV record: text up to a line end outside quotes. An unclosed quote takes the rest of the text.
-RECORD = r'(?:[^"\n]++|"[^"]*+"|"[^"]*+\z)+'
-
-
 def csv_records(objects: DataFrame) -> DataFrame:
     """Split each object's text into CSV records, honouring quotes; record 0 is the header.
 
-    Each text is split inside its own row. Blank lines are no records and take no number. The carriage return of a line
-    end is dropped, one inside quotes stays. Returns ``dataset``, ``path``, ``record_no`` and ``record``.
+    Each text is split inside its own row. Blank lines are no records and take no number. Returns ``dataset``, ``path``,
+    ``record_no`` and ``record``.
     """
-    found = F.transform(F.regexp_extract_all("content", F.lit(RECORD), F.lit(0)),
-                        lambda r: F.regexp_replace(r, r"\r\z", ""))
-    rows = objects.select("dataset", "path", F.posexplode(F.filter(found, lambda r: r != "")).alias("record_no", "record"))
+    rows = objects.select("dataset", "path", F.posexplode(text_records(F.col("content"))).alias("record_no", "record"))
     return rows.withColumn("record_no", F.col("record_no").cast("long"))
 
 
-def _commas(text) -> F.Column:
-    return F.length(text) - F.length(F.translate(text, ",", ""))
-
-
-def _field_count(record) -> F.Column:
-    """Fields of a CSV record: commas outside quoted sections, plus one (quote-free records take the fast path)."""
-    unquoted = F.regexp_replace(record, '"[^"]*"', "")
-    return F.when(record.contains('"'), _commas(unquoted)).otherwise(_commas(record)) + 1
-
-
 def _typed(raw, kind: str):
     if kind == "date":
         return F.try_to_date(raw, DATE_FORMAT)
@@ -120,22 +106,26 @@ def _typed(raw, kind: str):
     return raw.try_cast(kind)
 
 
-def parse_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Parse data records (``record_no`` >= 1) into the layout's typed columns.
+def typed_fields(record: F.Column, layout: CsvLayout) -> tuple[dict[str, F.Column], F.Column]:
+    """The layout's typed columns of a record whose fields are in the array column ``record``, and whether it is bad.
 
-    Short records are padded with nulls and empty fields are null. Adds ``_bad``: the record has more
-    fields than the header, or a non-empty field that does not parse as its type.
+    Short records are padded with nulls and empty fields are null. A record is bad if it has more fields than the header,
+    or a non-empty field that does not parse as its type.
     """
-    schema = ", ".join(f"`{c}` string" for c in layout.columns)
-    data = records.where(F.col("record_no") >= 1)
-    parsed = data.withColumn("_f", F.from_csv(F.col("record"), schema, {"escape": '"', "mode": "PERMISSIVE"}))
-    raw = {c: F.nullif(F.col("_f").getField(c), F.lit("")) for c in layout.columns}
+    raw = {c: F.nullif(F.get(record, F.lit(i)), F.lit("")) for i, c in enumerate(layout.columns)}
     typed = {c: (_typed(raw[c], layout.types[c]) if c in layout.types else raw[c]) for c in layout.columns}
-    bad = _field_count(F.col("record")) > len(layout.columns)
-    for c, kind in layout.types.items():
+    bad = F.size(record) > len(layout.columns)
+    for c in layout.types:
         bad = bad | (raw[c].isNotNull() & typed[c].isNull())
-    return parsed.select("dataset", "path", "record_no", "record", *[typed[c].alias(c) for c in layout.columns],
-                         bad.alias("_bad"))
+    return typed, bad
+
+
+def parse_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Parse data records (``record_no`` >= 1) into the layout's typed columns, with ``_bad`` (see ``typed_fields``)."""
+    data = records.where(F.col("record_no") >= 1).withColumn("_fields", record_fields(F.col("record")))
+    typed, bad = typed_fields(F.col("_fields"), layout)
+    return data.select("dataset", "path", "record_no", "record", *[typed[c].alias(c) for c in layout.columns],
+                       bad.alias("_bad"))
 
 
 def dataset_records(listing: DataFrame, dataset: str) -> DataFrame:
@@ -164,18 +154,19 @@ class TooManyBadRecords(RuntimeError):
 def load_csv_tolerant(spark: SparkSession, paths, layout: CsvLayout, max_bad: int = 100) -> DataFrame:
     """Load CSV files (one header line each) into the layout's typed columns, tolerating bad records.
 
-    Quoted newlines stay inside their record, short rows are padded with nulls, and a record with an extra
-    field or an unparseable value is bad. More than ``max_bad`` bad records raise ``TooManyBadRecords``
-    (exactly ``max_bad`` passes). Each file is one object, parsed as in ``dataset_records``.
+    Records are bad as in ``typed_fields``. More than ``max_bad`` bad records raise ``TooManyBadRecords`` (exactly ``max_bad``
+    passes). Large files are read by many tasks at once; the parsed records are stored, so that counting and loading read
+    the text no further.
     """
-    from tidewater.sources.tables import read_objects
-
-    objects = read_objects(spark, paths).withColumn("dataset", F.lit(None).cast("string"))
-    records = parse_records(csv_records(objects), layout)
-    bad = records.where("_bad").count()
-    if bad > max_bad:
-        raise TooManyBadRecords(f"{bad} bad records (at most {max_bad} allowed)")
-    return records.where(~F.col("_bad")).select(*layout.columns)
+    path = run_dir(spark, "parsed_csv")
+    records = file_records(spark, paths).where("not header").select(record_fields(F.col("record")).alias("_fields"))
+    typed, bad = typed_fields(F.col("_fields"), layout)
+    records.select(*[typed[c].alias(c) for c in layout.columns], bad.alias("_bad")).write.parquet(path)
+    parsed = spark.read.parquet(path)
+    found = parsed.where("_bad").count()
+    if found > max_bad:
+        raise TooManyBadRecords(f"{found} bad records (at most {max_bad} allowed)")
+    return parsed.where("not _bad").select(*layout.columns)
 
 
 def landed_listing(spark: SparkSession, folder: str, root: str = "raw") -> DataFrame:
