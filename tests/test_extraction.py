@@ -63,7 +63,7 @@ def test_fetch_slices_records_failures(spark):
         # Made-up service answers for the test.
         if country == "XX":
             raise TimeoutError("no answer")
-        return (200, "a,b\n") if country == "BL" else (200, "a,b\n1,2\n3,4\n")
+        return (200, " \n") if country == "BL" else (200, "a,b\n1,2\n3,4\n")
 
     requests = W.slice_requests(spark, ["d1", "d2"], ["ET", "BL", "XX"], dt.date(2017, 1, 1), dt.date(2024, 1, 1))
     out = W.classify_slices(W.fetch_slices(requests, fake, parallelism=2))

@@ -142,6 +142,48 @@ def crisis_series(staged: DataFrame, start: dt.date = SERIES_START) -> DataFrame
             .groupBy("country_code", "period_year").agg(F.max_by("_sum", "period_date").alias("pop_phase3plus")))
 
 
+def selected_population(stored: DataFrame, selection: DataFrame) -> DataFrame:
+    """The current-situation rows that a reader selects, from staged population stored by ``country_code`` and ``period_year``.
+
+    ``selection`` holds ``country_code``, ``first_date`` and ``last_date`` (both included), one row for each country. It is
+    joined on the partition columns, so that Spark prunes the folders of all other countries and years while the query runs.
+    """
+    years = F.explode(F.sequence(F.year("first_date"), F.year("last_date")))
+    wanted = selection.where("first_date <= last_date").withColumn("period_year", years)
+    return (stored.where(F.col("scenario") == CURRENT).join(wanted, ["country_code", "period_year"])
+            .where("period_date between first_date and last_date").drop("first_date", "last_date"))
+
+
+def crisis_dashboard(rows: DataFrame) -> DataFrame:
+    """Both dashboard tiles from the selected current-situation rows.
+
+    ``snapshot`` shows each country's latest period by phase label, ``trend`` the latest period of each of its years.
+    """
+    sums = (rows.groupBy("country_code", "period_year", "period_date", "phase_label")
+            .agg(F.sum("population_estimate").alias("pop_phase3plus")))
+    latest = {"_latest": F.max("period_date").over(Window.partitionBy("country_code")),
+              "_latest_of_year": F.max("period_date").over(Window.partitionBy("country_code", "period_year"))}
+    of_year = sums.withColumns(latest).where("period_date = _latest_of_year")
+    tiles = ["country_code", "period_date", "phase_label", "pop_phase3plus"]
+    snapshot = of_year.where("period_date = _latest").select(F.lit("snapshot").alias("tile"), *tiles)
+    trend = of_year.groupBy("country_code", "period_date").agg(F.sum("pop_phase3plus").alias("pop_phase3plus"))
+    return snapshot.unionByName(trend.select(F.lit("trend").alias("tile"), "country_code", "period_date",
+                                             F.lit(None).cast("string").alias("phase_label"), "pop_phase3plus"))
+
+
+def projection_accuracy(staged: DataFrame) -> DataFrame:
+    """Per country, how far the most likely projections (ML) lay from the current situation (CS) later reported.
+
+    The estimate of a period and scenario is its greatest value. Only periods with both and a positive CS are compared, each
+    weighing the same.
+    """
+    of = {s: F.max(F.when(F.col("scenario") == s, F.col("population_estimate"))).alias(s.lower()) for s in (CURRENT, "ML")}
+    periods = staged.groupBy("country_code", "period_date").agg(*of.values()).where("cs > 0 and ml is not null")
+    error = F.abs(F.col("ml") - F.col("cs")).cast("double") / F.col("cs") * 100
+    return periods.groupBy("country_code").agg(F.count(F.lit(1)).alias("periods"), F.count_if(F.col("ml") < F.col("cs")).alias("too_low"),
+                                               F.avg(error).alias("mean_error_pct"))
+
+
 def recent_lower_bound(as_of: dt.date, years: int = 2):
     """``as_of`` minus ``years`` whole years (inclusive lower bound of a recent window)."""
     return F.add_months(F.lit(as_of), -12 * years)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ MAX_BAD_RECORDS = 100
 #: Dashboard example: one country's last two years as of a date.
 DASHBOARD_COUNTRY = "ET"
 DASHBOARD_AS_OF = dt.date(2025, 6, 1)
+#: Dashboard tiles: the countries and dates shown by default.
+DASHBOARD_COUNTRIES = ("ET", "KE", "MG", "SD", "SO", "SS")
+DASHBOARD_DATES = (dt.date(2019, 1, 1), dt.date(2022, 12, 31))
 #: Month partition column of the stored raw tables.
 MONTH_COL = "projection_month"
 
@@ -51,32 +55,48 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
     return FS.fact_population(_staged(spark, root), FS.dim_countries(spark))
 
 
-def load_dataset(listing: DataFrame, dataset: str, path: str, max_bad: int | None = MAX_BAD_RECORDS) -> DataFrame | None:
-    """Replace a raw table with the records of the dataset's latest snapshots.
+def load_objects(objects: DataFrame, dataset: str, path: str, max_bad: int | None = MAX_BAD_RECORDS) -> DataFrame:
+    """Replace a raw table with the records of landed ``objects`` (``dataset``, ``path``, ``content``), in one step.
 
-    The table is partitioned by month of ``projection_start`` and sorted by country then scenario inside.
-    Returns None (and leaves the table alone) when the dataset has no snapshot; raises
-    ``TooManyBadRecords`` before writing anything when more than ``max_bad`` records are bad (None: no limit). A snapshot
-    with a header only empties the table.
+    The table is partitioned by month of ``projection_start`` and sorted by country then scenario inside. If more than
+    ``max_bad`` records are bad (None: no limit), ``TooManyBadRecords`` is raised and the table stays as it was.
     """
     # Parsed once into the shared work folder; the stored records serve both the check and the load.
-    spark = listing.sparkSession
-    if S.latest_snapshots(listing.drop("content"), dataset).isEmpty():
-        log.info("no snapshot for %s; table left as it is", dataset)
-        return None
+    spark = objects.sparkSession
     parsed_path = run_dir(spark, f"parsed_{dataset}")
-    S.dataset_records(listing, dataset).write.parquet(parsed_path)
+    S.parse_records(S.csv_records(objects), S.LAYOUTS[dataset]).write.parquet(parsed_path)
     records = spark.read.parquet(parsed_path)
     counts = records.agg(F.count(F.lit(1)).alias("records"), F.count_if("_bad").alias("bad")).first()
     if max_bad is not None and counts.bad > max_bad:
         raise TooManyBadRecords(f"{dataset}: {counts.bad} bad records (at most {max_bad} allowed)")
     good = records.where(~F.col("_bad")).select(*S.LAYOUTS[dataset].columns)
-    stored = sinks.write_partitioned(good, path, "projection_start", ["country_code", "scenario"],
-                                     month_col=MONTH_COL)
+    version = sinks.new_version(path)
+    stored = sinks.write_partitioned(good, version, "projection_start", ["country_code", "scenario"], month_col=MONTH_COL)
+    sinks.publish_version(spark, path, version)
     log.info("loaded %s: %s records, %s bad", dataset, counts.records - counts.bad, counts.bad)
     return stored
 
 
+def raw_table(spark: SparkSession, dataset: str, path: str) -> DataFrame:
+    """The raw table last loaded to ``path``; empty if there never was one."""
+    schema = ", ".join(f"{c} {S.LAYOUTS[dataset].types.get(c, 'string')}" for c in S.LAYOUTS[dataset].columns)
+    version = sinks.current_version(spark, path)
+    schema += f", {MONTH_COL} date"
+    return spark.read.schema(schema).parquet(version) if version else spark.createDataFrame([], schema)
+
+
+def load_dataset(listing: DataFrame, dataset: str, path: str, max_bad: int | None = MAX_BAD_RECORDS) -> DataFrame:
+    """Replace a raw table with the records of the dataset's latest snapshots (see ``load_objects``) and return it.
+
+    Without any snapshot of the dataset the table is left alone. A snapshot with a header only empties it.
+    """
+    spark = listing.sparkSession
+    if S.latest_snapshots(listing.drop("content"), dataset).isEmpty():
+        log.info("no snapshot for %s; table left as it is", dataset)
+        return raw_table(spark, dataset, path)
+    return load_objects(S.latest_snapshots(listing, dataset), dataset, path, max_bad)
+
+
 # ---------------------------------------------------------------- snapshot selection and loading
 
 def latest_snapshot_choice(spark: SparkSession, root: str) -> DataFrame:
@@ -87,21 +107,18 @@ def snapshot_bad_records(spark: SparkSession, root: str) -> DataFrame:
     return S.bad_records(_listing(spark, root))
 
 
-def load_latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Load both raw tables from the latest snapshots; returns the raw population table."""
+def load_latest_snapshots(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load both raw tables from the latest snapshots; returns the raw population table.
+
+    The tables lie in the folder ``warehouse``, where they outlive the run; by default it is a new one.
+    """
     listing = _listing(spark, root)
-    base = run_dir(spark, "raw")
-    population = load_dataset(listing, S.POPULATION, f"{base}/{S.POPULATION}")
-    load_dataset(listing, S.PHASES, f"{base}/{S.PHASES}")
-    if population is None:
-        return spark.createDataFrame([], _raw_schema(S.POPULATION_LAYOUT))
+    warehouse = warehouse or run_dir(spark, "food_warehouse")
+    population = load_dataset(listing, S.POPULATION, f"{warehouse}/raw_{S.POPULATION}")
+    load_dataset(listing, S.PHASES, f"{warehouse}/raw_{S.PHASES}")
     return population.select(*S.POPULATION_LAYOUT.columns)
 
 
-def _raw_schema(layout: S.CsvLayout) -> str:
-    return ", ".join(f"{c} {layout.types.get(c, 'string')}" for c in layout.columns)
-
-
 def land_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Land each fetched slice under dataset, country and run stamp, keeping earlier runs."""
     slices = S.snapshot_objects(_listing(spark, root)).select("content", "dataset", "country_code", "run_stamp")
@@ -112,18 +129,13 @@ def land_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_country_slices(spark: SparkSession, root: str) -> DataFrame:
-    """One CSV request per dataset and listed country for 2017-01-01 to today, with each request's outcome.
+    """How the requests of each run and dataset went: fetched, blank or failed, from the service's recorded answers.
 
-    Here the service's answers are its landed responses (each country's latest snapshot object per dataset);
-    with network access, ``web.fetch_slices(requests, web.http_csv_fetch(url))`` sends the same requests from
-    executors. A country without an answer counts as failed, an answer without data lines as blank.
+    With network access, ``web.fetch_slices`` sends the requests of ``web.slice_requests`` from executors; its answers
+    are judged in the same way.
     """
-    listing = _listing(spark, root)
-    requests = W.slice_requests(spark, [S.POPULATION, S.PHASES], [c for c, _, _ in FS.COUNTRIES], FS.SERIES_START)
-    answers = S.latest_snapshots(listing).select(
-        "dataset", "country_code", F.lit(200).alias("status"), F.col("content").alias("body"))
-    outcomes = W.classify_slices(requests.join(answers, ["dataset", "country_code"], "left"))
-    return outcomes.select("dataset", "country_code", "start_date", "end_date", "status", "outcome", "records", "bytes")
+    prepare(spark)
+    return W.fetch_report(read_table(spark, root, "slice_answers"))
 
 
 def refresh_slices(answers: DataFrame, path: str) -> DataFrame:
@@ -133,7 +145,7 @@ def refresh_slices(answers: DataFrame, path: str) -> DataFrame:
     removed, so a country whose answers fail keeps its last good one; ``missed_runs`` counts the later runs that asked.
     """
     keys = ["dataset", "country_code"]
-    usable = F.coalesce((F.col("http_status") < 400) & F.col("body").rlike(r"[^\x09-\x0D\x20]"), F.lit(False))
+    usable = W.outcome(F.col("http_status"), F.col("body")) == "fetched"
     asked = answers.select(*keys, "answer_id", "body", usable.alias("usable"),
                            F.date_format("run_started_at", "yyyyMMdd'T'HHmmss").alias("run_stamp"))
     runs = asked.groupBy(*keys, "run_stamp").agg(F.max(F.when(F.col("usable"), F.col("answer_id"))).alias("answer_id"),
@@ -211,12 +223,31 @@ def crisis_series(spark: SparkSession, root: str) -> DataFrame:
     return FS.crisis_series(_staged(spark, root))
 
 
+def crisis_dashboard(spark: SparkSession, root: str, countries: Sequence[str] = DASHBOARD_COUNTRIES,
+                     first: dt.date = DASHBOARD_DATES[0], last: dt.date = DASHBOARD_DATES[1]) -> DataFrame:
+    """Current crisis and yearly trend of the ``countries`` from ``first`` to ``last``, both included.
+
+    Served from staged population stored by country and year, of which only the selected folders are read.
+    """
+    base = run_dir(spark, "crisis_dashboard")
+    staged = _staged(spark, root)
+    (staged.hint("rebalance", "country_code", "period_year").write.partitionBy("country_code", "period_year").parquet(f"{base}/staged"))
+    stored = spark.read.schema(staged.schema).parquet(f"{base}/staged")
+    selection = spark.createDataFrame([(c, first, last) for c in dict.fromkeys(countries)],
+                                      "country_code string, first_date date, last_date date")
+    chosen = sinks.replace_table(selection, f"{base}/selection")
+    return FS.crisis_dashboard(FS.selected_population(stored, chosen))
+
+
+def projection_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How well each country's projections matched the situation later reported for the same period."""
+    return FS.projection_accuracy(_staged(spark, root))
+
+
 def recent_country_population(spark: SparkSession, root: str) -> DataFrame:
     """One country's last two years read from the month-partitioned raw table; the bound is applied to the
     partition column as well, so month folders before it are never opened."""
     raw = load_dataset(_listing(spark, root), S.POPULATION, f"{run_dir(spark, 'raw')}/{S.POPULATION}", max_bad=None)
-    if raw is None:
-        raw = spark.createDataFrame([], _raw_schema(S.POPULATION_LAYOUT) + f", {MONTH_COL} date")
     pruned = raw.where(F.col(MONTH_COL) >= F.trunc(FS.recent_lower_bound(DASHBOARD_AS_OF), "month"))
     rows = FS.recent_for_country(FS.stage_population(pruned), DASHBOARD_COUNTRY, DASHBOARD_AS_OF)
     return rows.select("country_code", "period_date", "scenario", "population_estimate", "population_low",
@@ -242,33 +273,87 @@ def raw_population_checks(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the monthly run
 
-def _run(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    listing = _listing(spark, root)
-    base = run_dir(spark, "food_security_run")
-    raw_population = load_dataset(listing, S.POPULATION, f"{base}/raw_{S.POPULATION}")
-    raw_phases = load_dataset(listing, S.PHASES, f"{base}/raw_{S.PHASES}")
-    if raw_population is None:
-        raw_population = spark.createDataFrame([], _raw_schema(S.POPULATION_LAYOUT))
-    staged = FS.stage_population(raw_population)
+def build_tables(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame]:
+    """Build staged views, country dimension, fact and crisis trend from the raw tables in ``warehouse``.
+
+    Each stored table is replaced in one step. Returns the trend and the results of the 33 declared checks.
+    """
+    raw_population = raw_table(spark, S.POPULATION, f"{warehouse}/raw_{S.POPULATION}")
+    raw_phases = raw_table(spark, S.PHASES, f"{warehouse}/raw_{S.PHASES}")
+    staged, phases = FS.stage_population(raw_population), FS.stage_phases(raw_phases)
     staged.createOrReplaceTempView("stg_ipc_population")
-    phases = FS.stage_phases(raw_phases) if raw_phases is not None else None
-    if phases is not None:
-        phases.createOrReplaceTempView("stg_ipc_phases")
-    countries = sinks.replace_table(FS.dim_countries(spark), f"{base}/dim_countries")
-    fact = sinks.replace_table(FS.fact_population(staged, countries), f"{base}/fct_food_insecurity")
-    trends = sinks.replace_table(FS.crisis_trends(fact), f"{base}/dm_crisis_trends")
-    report = FS.food_quality_checks(raw_population, raw_phases, staged, phases, countries, fact, trends)
-    return trends, report
-
-
-def food_security_run(spark: SparkSession, root: str) -> DataFrame:
-    """The whole monthly run; returns the stored crisis trend. Check failures are logged, never undone."""
-    trends, report = _run(spark, root)
-    for row in report.where(F.col("status") != "pass").collect():
+    phases.createOrReplaceTempView("stg_ipc_phases")
+    countries = sinks.replace_table(FS.dim_countries(spark), f"{warehouse}/dim_countries")
+    fact = sinks.replace_table(FS.fact_population(staged, countries), f"{warehouse}/fct_food_insecurity")
+    trends = sinks.replace_table(FS.crisis_trends(fact), f"{warehouse}/dm_crisis_trends")
+    return trends, FS.food_quality_checks(raw_population, raw_phases, staged, phases, countries, fact, trends)
+
+
+def _log_failures(report: DataFrame) -> None:
+    for row in report.where(F.col("status") != "pass").toLocalIterator():
         log.warning("check %s: %s failures (%s)", row.check_name, row.failures, row.status)
+
+
+def food_security_run(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The whole monthly run on the tables in ``warehouse`` (by default new ones); returns the stored crisis trend.
+
+    Check failures are logged, never undone.
+    """
+    warehouse = warehouse or run_dir(spark, "food_warehouse")
+    load_latest_snapshots(spark, root, warehouse)
+    trends, report = build_tables(spark, warehouse)
+    _log_failures(report)
     return trends
 
 
 def food_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The 33 declared food-security checks over the tables of a fresh run."""
-    return _run(spark, root)[1]
+    warehouse = run_dir(spark, "food_warehouse")
+    load_latest_snapshots(spark, root, warehouse)
+    return build_tables(spark, warehouse)[1]
+
+
+def load_answers(answers: DataFrame, run_stamp: str, warehouse: str) -> DataFrame:
+    """One food-security run from the service's ``answers`` to a checked crisis trend, on the tables in ``warehouse``.
+
+    Usable answers are landed under ``run_stamp``, of several for a dataset and country the one with the greatest
+    ``answer_id``; earlier landings are kept. Each raw table is then replaced by every country's latest landed records. If one
+    has too many bad records, it stays as it was and the run ends there. Returns the table ``runs``, one row a run so far.
+    """
+    spark, keys = answers.sparkSession, ["dataset", "country_code"]
+    usable = answers.where(W.outcome(F.col("http_status"), F.col("body")) == "fetched")
+    chosen = usable.groupBy(*keys).agg(F.max("answer_id").alias("answer_id")).select("answer_id")
+    bodies = usable.join(chosen, "answer_id").select(F.col("body").alias("content"), *keys, F.lit(run_stamp).alias("run_stamp"))
+    landing = [*keys, "run_stamp"]
+    sinks.land_objects(bodies, f"{warehouse}/landing", landing)
+    landed = spark.read.schema("content string, dataset string, country_code string, run_stamp string").parquet(f"{warehouse}/landing")
+    latest = landed.groupBy(*keys).agg(F.max("run_stamp").alias("run_stamp"))
+    objects = landed.join(latest, landing).withColumn("path", F.concat_ws("/", *landing))
+    try:
+        for dataset in (S.POPULATION, S.PHASES):
+            current = objects.where(F.col("dataset") == dataset)
+            if not current.isEmpty():
+                load_objects(current, dataset, f"{warehouse}/raw_{dataset}")
+        _log_failures(build_tables(spark, warehouse)[1])
+    except TooManyBadRecords as found:
+        log.error("run %s ends: %s", run_stamp, found)
+    trends = sinks.current_version(spark, f"{warehouse}/dm_crisis_trends")
+    rows = {"landed": landed.where(F.col("run_stamp") == run_stamp), "trend_rows": spark.read.parquet(trends) if trends else None,
+            "population_rows": raw_table(spark, S.POPULATION, f"{warehouse}/raw_{S.POPULATION}"),
+            "phase_rows": raw_table(spark, S.PHASES, f"{warehouse}/raw_{S.PHASES}")}
+    counts = {name: table.count() if table is not None else 0 for name, table in rows.items()}
+    report = spark.range(1).select(F.lit(run_stamp).alias("run_stamp"), *[
+        F.lit(counts[c]).cast("long").alias(c) for c in ("landed", "population_rows", "phase_rows", "trend_rows")])
+    return sinks.append_table(report, f"{warehouse}/runs")
+
+
+def food_warehouse_run(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """All recorded runs of the food-security service, one after another on the same tables; one row a run."""
+    prepare(spark)
+    warehouse = warehouse or run_dir(spark, "food_warehouse")
+    answers = read_table(spark, root, "slice_answers").withColumn(
+        "run_stamp", F.date_format("run_started_at", "yyyyMMdd'T'HHmmss"))
+    runs = spark.createDataFrame([], "run_stamp string, landed long, population_rows long, phase_rows long, trend_rows long")
+    for run in answers.select("run_stamp").distinct().orderBy("run_stamp").collect():
+        runs = load_answers(answers.where(F.col("run_stamp") == run.run_stamp).drop("run_stamp"), run.run_stamp, warehouse)
+    return runs

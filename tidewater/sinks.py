@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,50 @@ from pyspark.sql import functions as F
 from tidewater.session import run_dir
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path`` and the path as its object."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    fs, folder = _file_system(spark, f"{path}/versions")
+    return sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def new_version(path: str) -> str:
+    """The folder for the data of a new version of the table at ``path``; nobody reads it before ``publish_version``."""
+    return f"{path}/data/{uuid.uuid4().hex}"
+
+
+def publish_version(spark: SparkSession, path: str, version: str) -> None:
+    """Switch readers of the table to ``version``, a folder from ``new_version`` that is written in full.
+
+    The switch is the creation of one empty file whose name holds a running number and the folder's, so it happens at once
+    or not at all. If two writers publish at a time, one of them has the last word.
+    """
+    known = _versions(spark, path)
+    number = int(known[-1].split("-")[0]) + 1 if known else 1
+    fs, marker = _file_system(spark, f"{path}/versions/{number:010d}-{version.rsplit('/', 1)[-1]}")
+    fs.create(marker, False).close()
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the table's published data, or None if nothing was ever published."""
+    known = _versions(spark, path)
+    return f"{path}/data/{known[-1].split('-')[1]}" if known else None
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Replace a table's whole contents and return the stored table."""
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    """Replace a table's whole contents in one step and return the stored table.
+
+    Each call writes a new version beside the old one, which stays readable until the new one is complete, and for good if
+    the write fails. ``current_version`` names the folder to read. Earlier versions are kept for those who still read them.
+    """
+    version = new_version(path)
+    df.write.format(fmt).save(version)
+    publish_version(df.sparkSession, path, version)
+    return df.sparkSession.read.format(fmt).load(version)
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
@@ -85,7 +126,7 @@ def land_objects(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """
     (df.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*keys).parquet(path))
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def file_size_report(spark: SparkSession, path: str, suffix: str = ".parquet") -> DataFrame:
@@ -109,9 +150,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, chunk: int = 100_000, mode:
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 

@@ -15,7 +15,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -58,17 +58,29 @@ def fetch_slices(requests: DataFrame, fetch: Fetch, parallelism: int | None = No
     return spread.mapInPandas(run, f"{fields}, {RESPONSE_SCHEMA}")
 
 
+def outcome(status: Column, body: Column) -> Column:
+    """What became of a request: ``failed`` (no answer, or a status of 400 and more), ``blank`` (nothing but white space in
+    the body) or ``fetched``."""
+    return (F.when(status.isNull() | (status >= 400), "failed")
+            .when(F.coalesce(body, F.lit("")).rlike(r"[^\x09-\x0D\x20]"), "fetched").otherwise("blank"))
+
+
 def classify_slices(responses: DataFrame) -> DataFrame:
-    """Add ``outcome``: ``failed`` (no 200 response), ``blank`` (no data line after the header) or ``fetched``,
-    plus ``records`` (data lines) and ``bytes``."""
+    """Add ``outcome`` to answers from ``fetch_slices``, plus ``records`` (data lines) and ``bytes``."""
     lines = F.size(F.filter(F.split(F.coalesce("body", F.lit("")), "\n"), lambda x: F.length(x) > 0))
-    records = F.greatest(lines - 1, F.lit(0))
-    outcome = (F.when(F.col("status").isNull() | (F.col("status") != 200), "failed")
-                .when(records == 0, "blank").otherwise("fetched"))
-    return responses.withColumns({"outcome": outcome, "records": records.cast("long"),
+    return responses.withColumns({"outcome": outcome(F.col("status"), F.col("body")),
+                                  "records": F.greatest(lines - 1, F.lit(0)).cast("long"),
                                   "bytes": F.coalesce(F.length(F.encode(F.col("body"), "UTF-8")), F.lit(0)).cast("long")})
 
 
+def fetch_report(answers: DataFrame) -> DataFrame:
+    """Requests of each run and dataset by outcome, from recorded answers; ``records`` counts the data lines fetched."""
+    found = classify_slices(answers.withColumnRenamed("http_status", "status"))
+    return found.groupBy("run_started_at", "dataset").agg(
+        F.count(F.lit(1)).alias("requests"), *[F.count_if(F.col("outcome") == o).alias(o) for o in ("fetched", "blank", "failed")],
+        F.sum(F.when(F.col("outcome") == "fetched", F.col("records")).otherwise(0)).alias("records"))
+
+
 def http_csv_fetch(base_url: str, timeout: float = 60.0) -> Fetch:
     """A transport for a CSV web service taking dataset, country and date range as query parameters."""
     def fetch(dataset: str, country: str, start: dt.date, end: dt.date) -> tuple[int, str]:
