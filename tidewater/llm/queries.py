@@ -10,8 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import containment, mixing, packing, passages, quality, sharding, simhash, token_counts, urls, vectors
+from tidewater.llm import (alignment, archive, containment, mixing, packing, passages, quality, sharding, simhash, token_counts,
+                           urls, vectors, whitening)
 from tidewater.llm.ranges import with_next
+from tidewater.session import run_dir
 
 #: Sources take these weights in turn; the mix has one and a half times the corpus's words, no source more than twice.
 MIX = {"weights": (5, 2, 1), "share": 1.5, "epochs": 2}
@@ -19,6 +21,7 @@ SHARDS = 24
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
              ("block", "com/de/"))
 WORD_TOKENIZER, BYTE_RANKS = "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -114,3 +117,20 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.pack(_table(spark, root, "documents"), tokenizer_file(WORD_TOKENIZER))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common their links are in all documents."""
+    return alignment.align_tokenizers(_table(spark, root, "documents"), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, each payload once, and report what the archive holds of every page."""
+    written = archive.write_archive(archive.page_records(_table(spark, root, "pages")), run_dir(spark, "page-archive"))
+    return archive.archived_pages(spark, written)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 16 leading components of all embeddings, at unit variance."""
+    found = whitening.whiten(_table(spark, root, "embeddings"), components=16)
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
