@@ -22,7 +22,9 @@ def plain_alignment(texts):
     a = pytest.importorskip("tokenizers").Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     b = pytest.importorskip("sentencepiece").SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
     a.encode_special_tokens = True
-    letters = alignment.byte_letters()
+    # Byte-level vocabularies write printable Latin-1 as itself and all other bytes as letters from 256 on.
+    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+    letters = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(printable)))}
     documents = []
     for text in texts:
         ours = a.encode(" " + text, add_special_tokens=False).ids if text else []
@@ -62,14 +64,14 @@ def test_alignment_matches_whole_encodings(spark, frequent):
     texts = [" ".join(draw.choice(words) for _ in range(draw.randint(1, 40))) for _ in range(120)]
     texts += [None, "", " ", "  ", "a▁b", texts[0], texts[0], "word " * 20000, "é" * 5000]
     rows = spark.createDataFrame([(i, t, "a", "b", 1, "c") for i, t in enumerate(texts)], SCHEMA)
-    found = alignment.align_tokenizers(rows, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"), frequent)
+    found = alignment.align_tokenizers(rows, tokenizer("byte_bpe_50k.tiktoken"), tokenizer("piece_bpe_32k.model"), frequent)
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     assert {r.doc_id: tuple(r[n] for n in names) for r in found.collect()} == dict(enumerate(plain_alignment(texts)))
 
 
 def test_alignment_of_no_documents(spark):
     rows = spark.createDataFrame([], SCHEMA)
-    assert alignment.align_tokenizers(rows, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")).count() == 0
+    assert alignment.align_tokenizers(rows, tokenizer("byte_bpe_50k.tiktoken"), tokenizer("piece_bpe_32k.model")).count() == 0
 
 
 PAGES = "page_id bigint, url string, html string, payload string, first int, header string"

@@ -7,12 +7,10 @@ counted in one number for each entry of the first vocabulary. Only other links a
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+import base64
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from hashlib import sha256
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.storage import stored
+from tidewater.llm.texts import text_runs
+from tidewater.llm.token_counts import PATTERN
 
-#: Words whose alignment a worker remembers, and the longest of them in characters.
-REMEMBERED, LONGEST = 150_000, 40
 #: Pairs in so many documents that a worker looks them up are at most this many; rarer ones are joined.
 FREQUENT = 1 << 17
 
@@ -32,117 +30,128 @@ ALIGNED = f"doc_id bigint, {_SUMS}, groups_sha256 string, same array<bigint>, sa
 COUNTED = (f"row bigint, doc_id bigint, {_SUMS}, groups_sha256 string, n_best bigint, count_sum bigint, rare array<bigint>, "
            "rare_n array<bigint>")
 
-# No token of either kind holds a blank after another character, so what follows such a blank can be encoded by itself. A
-# single blank at the end can't: without the one that the piece model adds, nothing is left of it.
-_BREAK = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 
+class Tokens:
+    """The bytes of every token of one vocabulary, their lengths, and each id as text with either separator after it."""
 
-class Aligned(NamedTuple):
-    """A piece of text cut by both tokenizers; ``links`` holds (pair of ids, number of links)."""
-    n_a: int
-    n_b: int
-    n_groups: int
-    n_links: int
-    groups: str
-    links: list[tuple[int, int]]
+    def __init__(self, tokens: list[bytes], last: str):
+        self.bytes, self.lengths = tokens, np.array([*map(len, tokens)])
+        self.printed = np.array([f"{i}{end}" for end in (",", last) for i in range(len(tokens))], object)
 
-
-def byte_letters() -> dict[str, int]:
-    """The letters by which byte-level vocabularies write bytes: printable Latin-1 stands for itself, the rest follows from 256."""
-    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+    def text(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.bytes.__getitem__, ids.tolist()))
 
 
 class Aligner:
-    """Aligns texts under a byte-level tokenizer (A) and a piece tokenizer that puts a blank first (B)."""
+    """Aligns texts under a byte-level vocabulary (A) and a piece model that puts a blank first (B)."""
 
-    def __init__(self, byte_path: str, piece_path: str):
+    def __init__(self, ranks_path: str, piece_path: str):
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.a, self.b = Tokenizer.from_file(byte_path), SentencePieceProcessor(model_file=piece_path)
-        self.a.encode_special_tokens = True
-        letters = byte_letters()
-        self.a_bytes = {i: bytes(map(letters.get, t)) for t, i in self.a.get_vocab().items() if all(c in letters for c in t)}
-        self.b_bytes = [self._piece(i) for i in range(self.b.get_piece_size())]
+        with open(ranks_path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.pieces = SentencePieceProcessor(model_file=piece_path)
+        self.a = Tokens(sorted(ranks, key=ranks.get), "|")
+        self.b = Tokens([self._piece(i) for i in range(self.pieces.get_piece_size())], ";")
         first = {}
-        for i in sorted(range(len(self.b_bytes)), key=self.b.is_byte):
-            first.setdefault(self.b_bytes[i], i)
+        for i in sorted(range(len(self.b.bytes)), key=self.pieces.is_byte):
+            first.setdefault(self.b.bytes[i], i)
         #: For each id of A the id of B with the same bytes, or -1.
-        self.same = np.full(max(self.a_bytes) + 1, -1, np.int64)
-        for i, token in self.a_bytes.items():
-            self.same[i] = first.get(token, -1)
-        self.known: dict[str, Aligned | None] = {}
+        self.same = np.array([first.get(token, -1) for token in self.a.bytes])
 
     def _piece(self, i: int) -> bytes:
-        piece = self.b.id_to_piece(i)
-        return bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-
-    def align(self, text: str) -> Aligned | None:
-        """Align a text that begins with a blank; None if the tokens of one side don't give back its bytes."""
-        a, b = self.a.encode(text, add_special_tokens=False).ids, self.b.encode(text[1:])
-        data = text.encode()
-        if b"".join(map(self.a_bytes.get, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
-            return None
-        a_ends = np.cumsum([len(self.a_bytes[i]) for i in a])
-        b_ends = np.cumsum([len(self.b_bytes[i]) for i in b])
-        ends, a_last, b_last = np.intersect1d(a_ends, b_ends, return_indices=True)
-        groups, links, at_a, at_b, n_links = [], Counter(), 0, 0, 0
-        for to_a, to_b in zip((a_last + 1).tolist(), (b_last + 1).tolist()):
-            ours, theirs = a[at_a:to_a], b[at_b:to_b]
-            groups.append(f"{','.join(map(str, ours))}|{','.join(map(str, theirs))}")
-            n_links += len(ours) * len(theirs)
-            for i, n in Counter(ours).items():
-                for j, m in Counter(theirs).items():
-                    links[i << 32 | j] += n * m
-            at_a, at_b = to_a, to_b
-        return Aligned(len(a), len(b), len(ends), n_links, ";".join(groups), list(links.items()))
-
-    def word(self, word: str) -> Aligned | None:
-        """As ``align``, remembering short words."""
-        if word not in self.known:
-            if len(word) > LONGEST:
-                return self.align(word)
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[word] = self.align(word)
-        return self.known[word]
-
-    def document(self, text: str | None) -> tuple:
-        """Tokens, groups, links and the groups' digest of a whole text, then its links: same bytes first, then the others."""
-        words = _BREAK.split(" " + text) if text else []
-        times = Counter(words)
-        known = {word: self.word(word) for word in times}
-        if not words or None in known.values():
-            return 0, 0, 0, 0, "", [], [], [], []
-        found = [known[word] for word in words]
-        sums = [sum(f[i] for f in found) for i in range(4)]
-        digest = sha256(";".join([f.groups for f in found]).encode()).hexdigest()
-        links: Counter = Counter()
-        for word, repeats in times.items():
-            for pair, n in known[word].links:
-                links[pair] += n * repeats
-        pairs, n = np.fromiter(links, np.int64, len(links)), np.fromiter(links.values(), np.int64, len(links))
-        same = self.same[pairs >> 32] == pairs & 0xFFFFFFFF
-        return *sums, digest, pairs[same] >> 32, n[same], pairs[~same], n[~same]
+        piece = self.pieces.id_to_piece(i)
+        return bytes([int(piece[1:-1], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
+
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Both encodings of each text; none if they don't give back its bytes after a blank."""
+        nothing = np.zeros(0, np.int64)
+        for text, b in zip(texts, self.pieces.encode([text or "" for text in texts], num_threads=1)):
+            a, b = self.encoding.encode_to_numpy(" " + text if text else "").astype(np.int64), np.array(b, np.int64)
+            data = (" " + text).encode() if text else b""
+            yield (a, b) if self.a.text(a) == data == self.b.text(b) else (nothing, nothing)
+
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """For each text its tokens, groups, links, the groups' digest, and its pairs of ids with their number of links: first
+        the ids of A whose partner has the same bytes, then all other pairs."""
+        encoded = list(self.encode(texts))
+        rows = len(texts)
+        n_a, n_b = (np.array([len(e[side]) for e in encoded], np.int64) for side in (0, 1))
+        a, b = (np.concatenate([np.zeros(0, np.int64), *(e[side] for e in encoded)]) for side in (0, 1))
+        a_ends, b_ends = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
+        ends = np.zeros((2, int(a_ends[-1]) + 1 if len(a) else 1), bool)
+        ends[0, a_ends], ends[1, b_ends] = True, True
+        a_last, b_last = ends[1, a_ends], ends[0, b_ends]  # tokens that end a group
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        groups = int(a_last.sum())
+        a_size, b_size = np.bincount(a_group, minlength=groups), np.bincount(b_group, minlength=groups)
+        row = np.repeat(np.arange(rows), n_a)[a_last]  # of each group
+
+        # The groups as text: each group's tokens of A, then those of B.
+        a_place = np.arange(len(a)) + (np.cumsum(b_size) - b_size)[a_group]
+        b_place = np.arange(len(b)) + np.cumsum(a_size)[b_group]
+        printed = np.empty(len(a) + len(b), object)
+        printed[a_place] = self.a.printed[a + a_last * len(self.a.bytes)]
+        printed[b_place] = self.b.printed[b + b_last * len(self.b.bytes)]
+        cuts = np.concatenate([[0], np.cumsum(n_a + n_b)]).tolist()
+        digests = [sha256("".join(printed[i:j])[:-1].encode()).hexdigest() if i < j else "" for i, j in zip(cuts, cuts[1:])]
+
+        single = (a_size == 1) & (b_size == 1)
+        a_single, b_single = single[a_group], single[b_group]
+        pair, of, n = [self._pair(a[a_single], b[b_single])], [row[single]], [np.ones(int(single.sum()), np.int64)]
+        for found in zip(*self._links(a[~a_single], a_group[~a_single], b[~b_single], b_group[~b_single])):
+            pair.append(found[0]), of.append(row[found[1]]), n.append(found[2])
+        pairs, of, n = np.concatenate(pair), np.concatenate(of), np.concatenate(n)
+        keys, at = np.unique(of << 32 | pairs, return_inverse=True)
+        links = np.bincount(at, weights=n, minlength=len(keys)).astype(np.int64)
+        of, pairs = keys >> 32, keys & 0xFFFFFFFF
+        ids = pairs // len(self.b.bytes)
+        same = self.same[ids] == pairs % len(self.b.bytes)
+
+        def lists(values: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
+            sizes = np.bincount(of[chosen], minlength=rows)
+            return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values[chosen]))
+
+        n_links = np.bincount(of, weights=links, minlength=rows).astype(np.int64)
+        return [*map(pa.array, (n_a, n_b, np.bincount(row, minlength=rows), n_links)), pa.array(digests, pa.string()),
+                lists(ids, same), lists(links, same), lists(pairs, ~same), lists(links, ~same)]
+
+    def _pair(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return a * len(self.b.bytes) + b
+
+    def _links(self, a: np.ndarray, a_group: np.ndarray, b: np.ndarray, b_group: np.ndarray,
+               most: int = 1 << 22) -> tuple[list, list, list]:
+        """The different pairs of ids in each group, the group and the pair's number of links, some millions at a time."""
+        (a_key, a_n), (b_key, b_n) = (np.unique(g << 32 | i, return_counts=True) for g, i in ((a_group, a), (b_group, b)))
+        low, high = (np.searchsorted(b_key, (a_key >> 32) + more << 32) for more in (0, 1))  # partners of each id of A
+        total = np.cumsum(high - low)
+        cuts = [0, *(np.flatnonzero(np.diff(total // most)) + 1).tolist(), len(a_key)]
+        pairs, groups, counts = [], [], []
+        for i, j in zip(cuts, cuts[1:]):
+            sizes = high[i:j] - low[i:j]
+            mine = np.repeat(np.arange(i, j), sizes)
+            theirs = np.arange(len(mine)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + low[mine]
+            pairs.append(self._pair(a_key[mine] & 0xFFFFFFFF, b_key[theirs] & 0xFFFFFFFF))
+            groups.append(a_key[mine] >> 32)
+            counts.append(a_n[mine] * b_n[theirs])
+        return pairs, groups, counts
 
 
 @lru_cache(maxsize=1)
-def aligner(byte_path: str, piece_path: str) -> Aligner:
+def aligner(ranks_path: str, piece_path: str) -> Aligner:
     """The worker's aligner, kept from task to task."""
-    return Aligner(byte_path, piece_path)
+    return Aligner(ranks_path, piece_path)
 
 
-def _align(batches: Iterator[pa.RecordBatch], byte_path: str, piece_path: str) -> Iterator[pa.RecordBatch]:
-    document = aligner(byte_path, piece_path).document
-    kinds = [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int64())] * 4
+def _align(batches: Iterator[pa.RecordBatch], ranks_path: str, piece_path: str) -> Iterator[pa.RecordBatch]:
+    align = aligner(ranks_path, piece_path).align
     names = [field.split()[0] for field in ALIGNED.split(", ")]
     for batch in batches:
-        for begin in range(0, len(batch), 500):
-            part = batch.slice(begin, 500)
-            columns = zip(*(document(text.as_py()) for text in part["text"]))
-            yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, columns, kinds)], names)
+        for low, high, *_ in text_runs(batch["text"]):
+            part = batch.slice(low, high - low)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], *align(part["text"].to_pylist())], names)
 
 
 def _same_counts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -178,11 +187,11 @@ def _count(batches: Iterator[pa.RecordBatch], same: np.ndarray, same_best: np.nd
                                          [*kept, "n_best", "count_sum", "rare", "rare_n"])
 
 
-def align_tokenizers(documents: DataFrame, byte_path: str, piece_path: str, frequent: int = FREQUENT) -> DataFrame:
+def align_tokenizers(documents: DataFrame, ranks_path: str, piece_path: str, frequent: int = FREQUENT) -> DataFrame:
     """Align the tokens of two tokenizers in every document, and rate each link by how common it is in all documents.
 
-    ``byte_path`` names a byte-level tokenizer file (A), ``piece_path`` a piece model that puts a blank before the text (B);
-    A gets the same blank. Returns for each row ``doc_id``, the tokens ``n_a`` and ``n_b``, ``n_groups``, ``n_links``,
+    ``ranks_path`` names the rank file of a byte-level tokenizer (A: one token in base 64 and its id a line), ``piece_path`` a
+    piece model that puts a blank before the text (B); A gets the same blank. Returns for each row ``doc_id``, the tokens ``n_a`` and ``n_b``, ``n_groups``, ``n_links``,
     ``n_best`` (links whose pair of ids occurs in as many documents as any pair with the same id of A), ``count_sum``
     (documents with the pair, summed over the links) and ``groups_sha256`` of the groups as text. A text that is null,
     empty or not given back by both tokenizers has zeros and an empty digest. Repeated rows count as documents of their own.
@@ -191,28 +200,29 @@ def align_tokenizers(documents: DataFrame, byte_path: str, piece_path: str, freq
     Rarer ones are joined; none of these fills more than its share of a task.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    aligned = stored(texts.mapInArrow(partial(_align, byte_path=byte_path, piece_path=piece_path), ALIGNED)
+    aligned = stored(texts.mapInArrow(partial(_align, ranks_path=ranks_path, piece_path=piece_path), ALIGNED)
                      .withColumn("row", F.monotonically_increasing_id()), "aligned-documents")
-    size = len(aligner(byte_path, piece_path).same)
+    vocabulary = aligner(ranks_path, piece_path)
+    size, width = len(vocabulary.a.bytes), len(vocabulary.b.bytes)
     vectors = aligned.select("same").mapInArrow(partial(_same_counts, size=size), "a bigint, n bigint")
     same = np.zeros(size, np.int64)
     for a, n in vectors.groupBy("a").agg(F.sum("n")).toPandas().itertuples(index=False):
         same[a] = n
     pairs = stored(aligned.select(F.explode("other").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n")), "token-pairs")
     highest = same.copy()
-    for a, n in pairs.groupBy(F.shiftright("pair", 32)).agg(F.max("n")).toPandas().itertuples(index=False):
+    for a, n in pairs.groupBy(F.floor(F.col("pair") / width)).agg(F.max("n")).toPandas().itertuples(index=False):
         highest[a] = max(highest[a], n)
     least = -(-(pairs.agg(F.sum("n")).first()[0] or 0) // frequent)  # pairs that occur so often are at most ``frequent``
     often = pairs.where(F.col("n") >= least).orderBy("pair").toPandas()
     codes, counts = np.append(often["pair"].to_numpy(np.int64), -1), np.append(often["n"].to_numpy(np.int64), 0)
     codes, counts = np.roll(codes, 1), np.roll(counts, 1)  # never empty, still in order
-    look = partial(_count, same=same, same_best=same == highest, pairs=codes, counts=counts, best=counts == highest[codes >> 32])
+    look = partial(_count, same=same, same_best=same == highest, pairs=codes, counts=counts, best=counts == highest[codes // width])
     counted = stored(aligned.mapInArrow(look, COUNTED), "counted-documents")
 
     links = counted.select("row", F.explode(F.arrays_zip("rare", "rare_n")).alias("link")).select("row", "link.*")
     # One row for each entry of A's vocabulary.
     tops = aligned.sparkSession.createDataFrame(pd.DataFrame({"a": np.arange(size), "highest": highest}))
-    rated = pairs.where(F.col("n") < least).withColumn("a", F.shiftright("pair", 32)).join(F.broadcast(tops), "a")
+    rated = pairs.where(F.col("n") < least).withColumn("a", F.floor(F.col("pair") / width)).join(F.broadcast(tops), "a")
     top_links = F.when(F.col("n") == F.col("highest"), F.col("rare_n")).otherwise(0)
     rare = (links.join(rated, F.col("rare") == F.col("pair")).groupBy("row")
             .agg(F.sum(top_links).alias("more_best"), F.sum(F.col("rare_n") * F.col("n")).alias("more_count")))

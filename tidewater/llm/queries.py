@@ -21,7 +21,7 @@ SHARDS = 24
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
              ("block", "com/de/"))
 WORD_TOKENIZER, BYTE_RANKS = "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"
-BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
+ENGLISH_RANKS, PIECE_TOKENIZER = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -121,7 +121,7 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers line up in each document, and how common their links are in all documents."""
-    return alignment.align_tokenizers(_table(spark, root, "documents"), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+    return alignment.align_tokenizers(_table(spark, root, "documents"), tokenizer_file(ENGLISH_RANKS), tokenizer_file(PIECE_TOKENIZER))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
