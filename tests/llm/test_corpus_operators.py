@@ -132,7 +132,7 @@ def test_near_fingerprints_connect_all_close_pairs(spark, monkeypatch, chunk):
 def test_packing_keeps_every_token_once(spark, texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    odd = texts + ["It's DON'T! <|endoftext|> a<|endoftext|>b", "E\u0301T\u00c9 \u03a3\u039f\u03a3, 12th (x)!! \u00a0y\u2003z \x1c q",
+    odd = texts + ["It's DON'T! <|endoftext|> a<|endoftext|>b <|ENDOFTEXT|> x<|StartOfText|>y <|endoftext|>! A<B", "E\u0301T\u00c9 \u03a3\u039f\u03a3, 12th (x)!! \u00a0y\u2003z \x1c q",
                    "don't... 'quoted' \u2019s", "a\x85b \u0130x ##ab$$ c_d"]
     rows = packing.pack(documents(spark, odd), path, length=64).collect()
     plain = tokenizers.Tokenizer.from_file(path)

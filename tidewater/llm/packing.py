@@ -60,7 +60,7 @@ class WordEncoder:
 
     def _word(self, word: bytes) -> bytes:
         word = word.decode()
-        if word.isascii():
+        if word.isascii() and "<" not in word:  # special tokens are only such in their own letter case
             word = word.lower()
         tail = _TAIL.search(word)
         return self.stems[word[:tail.start()]] + self.stems[tail.group()] if tail else self.stems[word]
