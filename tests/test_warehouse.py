@@ -2,8 +2,14 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
+from tidewater.operators import repeats
+from tidewater.operators import trips as T
 from tidewater.operators.trips import TRIP_COLUMNS
 from tidewater.plans import warehouse
+from tidewater.plans.taxi import declared_checks
 
 UTC = dt.timezone.utc
 TYPES = {"VendorID": "long", "tpep_pickup_datetime": "timestamp", "tpep_dropoff_datetime": "timestamp",
@@ -39,3 +45,32 @@ def test_months_build_on_the_tables_left_by_the_last_run(spark, scratch):
     assert spark.read.parquet(f"{scratch}/raw_trips").count() == 8
     revenue = spark.table("dm_monthly_zone_revenue").orderBy("revenue_month")
     assert [(r.total_trips, r.total_revenue) for r in revenue.collect()] == [(3, 21.0), (2, None)]
+
+    # The loads' own checks add up to those over all rows at once.
+    everything = T.stage_trips(spark.read.parquet(f"{scratch}/raw_trips").drop("load"))
+    expected = declared_checks(everything, T.dim_zones(zones), T.fact_trips(everything, zones))
+    found = {r.check_name: (r.failures, r.status) for r in warehouse.check_results(spark, scratch).collect()}
+    assert found == {r.check_name: (r.failures, r.status) for r in expected.collect()}
+    assert len(found) == 19 and found["stg:tripid:unique"] == (2, "warn")
+
+
+def test_a_load_that_stops_halfway_changes_nothing(spark, scratch, monkeypatch):
+    zones = spark.createDataFrame([(1, "Queens", "Airport", "Boro Zone"), (2, "Bronx", "Park", "Boro Zone")],
+                                  "LocationID int, Borough string, Zone string, service_zone string")
+    january = _trips(spark, (dt.datetime(2024, 1, 5, tzinfo=UTC), 2.0, 1, 10.0))
+    warehouse.load_month(january, zones, scratch, dt.date(2024, 1, 1))
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, "key_filters", None)
+        with pytest.raises(TypeError):
+            warehouse.load_month(january, zones, scratch, dt.date(2024, 2, 1))
+    assert warehouse.read_loads(spark, scratch, "raw_trips").count() == 1
+    loads = warehouse.load_month(january, zones, scratch, dt.date(2024, 2, 1))
+    assert loads.count() == 2 and spark.table("dm_monthly_zone_revenue").first().total_trips == 2
+
+
+def test_filters_find_every_stored_key_and_few_others(spark):
+    keys = spark.range(20000).select("id", (F.col("id") % 3).alias("month"))
+    filters = repeats.key_filters(keys.where("id < 10000"), ["id"], "month", 10000).withColumn("load", F.lit("a"))
+    more = repeats.key_filters(keys.where("id between 10000 and 10004"), ["id"], "month", 5).withColumn("load", F.lit("b"))
+    found = {r.id for r in repeats.possible_repeats(keys, ["id"], "month", filters.unionByName(more)).collect()}
+    assert found >= set(range(10005)) and len(found) < 11000

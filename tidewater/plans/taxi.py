@@ -302,15 +302,19 @@ def duplicate_raw_trip_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.repeated_rows(_trips(spark, root), run_dir(spark, "repeated_hashes"))
 
 
-def declared_checks(staged: DataFrame, zones: DataFrame, fact: DataFrame) -> DataFrame:
-    """The 19 declared checks on staged trips, the zone dimension and the trip fact."""
+def declared_checks(staged: DataFrame, zones: DataFrame, fact: DataFrame, repeated: Sequence[DataFrame] | None = None) -> DataFrame:
+    """The 19 declared checks on staged trips, the zone dimension and the trip fact.
+
+    ``repeated`` replaces the two searches for repeated trip keys, where their results are known already.
+    """
     W, E = quality.WARN, quality.ERROR
     R = quality.RowCheck
     return quality.quality_report([
         quality.row_check_failures(staged, "stg", [
             R("tripid", "not_null", W), R("pickup_datetime", "not_null", E), R("dropoff_datetime", "not_null", E),
             R("vendorid", "accepted", W, [1, 2])]),
-        quality.unique_failures(staged, "stg", "tripid", W, by=TRIP_KEY),
+        *(repeated or [quality.unique_failures(staged, "stg", "tripid", W, by=TRIP_KEY),
+                       quality.unique_failures(fact, "fact", "tripid", W, by=TRIP_KEY)]),
         quality.relationship_failures(staged, "stg", ["pickup_locationid", "dropoff_locationid"], zones,
                                       "locationid", W),
         quality.row_check_failures(zones, "zones", [
@@ -320,7 +324,6 @@ def declared_checks(staged: DataFrame, zones: DataFrame, fact: DataFrame) -> Dat
         quality.row_check_failures(fact, "fact", [
             R("tripid", "not_null", E), R("pickup_datetime", "not_null", E), R("dropoff_datetime", "not_null", E),
             R("pickup_locationid", "not_null", E), R("dropoff_locationid", "not_null", E)]),
-        quality.unique_failures(fact, "fact", "tripid", W, by=TRIP_KEY),
         quality.relationship_failures(fact, "fact", ["pickup_locationid", "dropoff_locationid"], zones,
                                       "locationid", E),
     ])
@@ -331,6 +334,7 @@ def taxi_quality_report(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     zones_raw = _zones(spark, root)
     zones = sinks.replace_table(T.dim_zones(zones_raw), run_dir(spark, "dim_zones"))
-    staged = _staged(spark, root)
+    # Stored once: the fact and all checks read columns of it instead of the raw trips.
+    staged = sinks.replace_table(_staged(spark, root), run_dir(spark, "stg_yellow_tripdata"))
     fact = sinks.replace_table(T.fact_trips(staged, zones_raw), run_dir(spark, "fact_trips"))
     return declared_checks(staged, zones, fact)

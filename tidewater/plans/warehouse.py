@@ -1,18 +1,25 @@
-"""The monthly taxi run: one month's trip file at a time, on tables that outlive the run."""
+"""The monthly taxi run: one month's trip file at a time, on tables that outlive the run.
+
+Every load writes its rows to folders of its own and is published in one step, so a load that stops halfway changes
+nothing, and running it again stores nothing twice. What a load costs depends on its own rows and on the months that they
+touch, not on the months loaded before.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import sinks
 from tidewater.functions.columns import exact_sum
 from tidewater.operators import trips as T
-from tidewater.plans.taxi import FACT_COLUMNS, declared_checks
-from tidewater.session import run_dir
+from tidewater.operators.quality import WARN, quality_report
+from tidewater.operators.repeats import key_filters, newly_repeated
+from tidewater.plans.taxi import FACT_COLUMNS, TRIP_KEY, declared_checks
 
 log = logging.getLogger(__name__)
 
@@ -20,37 +27,84 @@ log = logging.getLogger(__name__)
 PICKUP_MONTH = "pickup_month"
 
 
+def read_loads(spark: SparkSession, warehouse: str, table: str, loads: list[str] | None = None) -> DataFrame | None:
+    """A table of the warehouse with the column ``load``: the rows of all published loads, or of those named; None without any."""
+    loads = sinks.published(spark, warehouse) if loads is None else loads
+    folders = [f"{warehouse}/{table}/load={load}" for load in loads]
+    if not folders:
+        return None
+    schema = spark.read.parquet(folders[-1]).schema
+    return spark.read.schema(schema.add("load", "string")).option("basePath", f"{warehouse}/{table}").parquet(*folders)
+
+
+def check_results(spark: SparkSession, warehouse: str, loads: list[str] | None = None) -> DataFrame:
+    """The declared checks over everything loaded so far, added up from what each load found in its own rows.
+
+    The zone dimension is replaced by every load, so its checks are those of the latest.
+    """
+    loads = sinks.published(spark, warehouse) if loads is None else loads
+    found = read_loads(spark, warehouse, "findings", loads).where(
+        ~F.col("check_name").startswith("zones:") | (F.col("load") == loads[-1]))
+    values = F.count_distinct("value")
+    return quality_report([found.groupBy("check_name", "severity").agg(
+        F.when(values > 0, values).otherwise(F.sum("failures")).alias("failures"))])
+
+
 def load_month(trips: DataFrame, zones: DataFrame, warehouse: str, file_month: dt.date | None) -> DataFrame:
     """Load one monthly file and bring the tables in the folder ``warehouse`` up to date.
 
     ``raw_trips`` gets the file's rows unchanged and ``fact_trips`` their fact rows, so a month loaded twice has its rows
-    twice. ``monthly_zone_revenue`` is computed anew for the pickup months that the file touches; the other months are not
-    read. Then the declared checks run over all tables; failures are logged and undo nothing. Returns the table ``loads``,
-    one row for each file loaded so far.
+    twice. ``monthly_zone_revenue`` is computed anew for the pickup months that the file touches. The declared checks look
+    at the new rows; repeated trip keys are also sought among the stored keys of the same months. Failures are logged and
+    undo nothing. Returns the table ``loads``, one row for each file loaded so far.
     """
-    spark = trips.sparkSession
-    raw = sinks.append_table(trips, f"{warehouse}/raw_trips")
+    spark, load, earlier = trips.sparkSession, uuid.uuid4().hex, sinks.published(trips.sparkSession, warehouse)
+    loads = [*earlier, load]
+
+    def store(df: DataFrame, table: str) -> DataFrame:
+        df.write.parquet(f"{warehouse}/{table}/load={load}")
+        return spark.read.schema(df.schema).parquet(f"{warehouse}/{table}/load={load}")
+
+    raw = store(trips, "raw_trips")
     staged = T.stage_trips(raw)
-    staged.createOrReplaceTempView("stg_yellow_tripdata")
-    dimension = sinks.replace_table(T.dim_zones(zones), run_dir(spark, "dim_zones"))
-    dimension.createOrReplaceTempView("dim_zones")
+    fact = sinks.write_partitioned(T.fact_trips(staged, zones), f"{warehouse}/fact_trips/load={load}", "pickup_datetime",
+                                   ["vendorid", "payment_type"], month_col=PICKUP_MONTH)
+    dimension = store(T.dim_zones(zones), "dim_zones")
 
-    new = T.fact_trips(T.stage_trips(trips), zones)
-    fact = sinks.write_partitioned(new, f"{warehouse}/fact_trips", "pickup_datetime", ["vendorid", "payment_type"],
-                                   month_col=PICKUP_MONTH, mode="append")
-    fact.select(*FACT_COLUMNS).createOrReplaceTempView("fact_trips")
-
-    in_window = T.trips_in_range(trips)
-    months = in_window.groupBy(F.trunc("tpep_pickup_datetime", "month").alias("month")).count().collect()
-    touched = fact.where(F.col(PICKUP_MONTH).isin([m.month for m in months]))
-    revenue = sinks.replace_groups(T.monthly_zone_revenue(touched), f"{warehouse}/monthly_zone_revenue", ["revenue_month"])
-    revenue.createOrReplaceTempView("dm_monthly_zone_revenue")
-
-    load = new.agg(F.count("*").alias("fact_rows"), exact_sum("total_amount").alias("total_revenue")).select(
-        F.lit(file_month).cast("date").alias("file_month"), F.lit(trips.count()).cast("long").alias("raw_rows"),
-        F.lit(sum(m["count"] for m in months)).cast("long").alias("staged_rows"), "fact_rows", "total_revenue")
-    loads = sinks.append_table(load, f"{warehouse}/loads")
-    for check in declared_checks(staged, dimension, fact).where("status <> 'pass'").collect():
-        log.warning("%s: check %s: %s failures (%s)", file_month, check.check_name, check.failures, check.status)
-    return loads
+    months = [row[0] for row in fact.select(PICKUP_MONTH).distinct().collect()]
+    all_facts = read_loads(spark, warehouse, "fact_trips", loads)
+    revenue = T.monthly_zone_revenue(all_facts.where(F.col(PICKUP_MONTH).isin(months)))
+    if earlier:  # a small table: one row for each zone and month
+        kept = read_loads(spark, warehouse, "monthly_zone_revenue", earlier[-1:]).drop("load")
+        revenue = revenue.unionByName(kept.where(~F.col("revenue_month").cast("date").isin(months)))
+    store(revenue, "monthly_zone_revenue")
+
+    def trip_keys(table: str, df: DataFrame) -> DataFrame:
+        return df.select(*TRIP_KEY, F.trunc("pickup_datetime", "month").alias("month"),
+                         *[F.lit(table == t).alias(t) for t in ("stg", "fact")])
 
+    keys = store(trip_keys("stg", staged).unionByName(trip_keys("fact", fact)), "trip_keys")
+    staged_rows = keys.where("stg").count()
+    repeats = newly_repeated(keys, TRIP_KEY, "month", ["stg", "fact"], read_loads(spark, warehouse, "trip_keys", earlier),
+                             read_loads(spark, warehouse, "key_filters", earlier)).first()
+    store(key_filters(keys, TRIP_KEY, "month", staged_rows), "key_filters")
+    repeated = [spark.range(1).select(F.lit(f"{table}:tripid:unique").alias("check_name"), F.lit(WARN).alias("severity"),
+                                      F.lit(repeats[table]).cast("long").alias("failures")) for table in ("stg", "fact")]
+    checks = declared_checks(staged, dimension, fact, repeated).select("check_name", "severity", "failures", F.lit(None).cast("long").alias("value"))
+    vendors = staged.where("vendorid not in (1, 2)").select("vendorid").distinct().select(
+        F.lit("stg:vendorid:accepted").alias("check_name"), F.lit(WARN).alias("severity"), F.lit(0).cast("long").alias("failures"),
+        F.col("vendorid").alias("value"))
+    store(checks.unionByName(vendors), "findings")
+
+    store(fact.agg(F.count("*").alias("fact_rows"), exact_sum("total_amount").alias("total_revenue")).select(
+        F.lit(file_month).cast("date").alias("file_month"), F.lit(raw.count()).cast("long").alias("raw_rows"),
+        F.lit(staged_rows).cast("long").alias("staged_rows"), "fact_rows", "total_revenue"), "loads")
+    sinks.publish_version(spark, warehouse, load)
+
+    T.stage_trips(read_loads(spark, warehouse, "raw_trips").drop("load")).createOrReplaceTempView("stg_yellow_tripdata")
+    dimension.createOrReplaceTempView("dim_zones")
+    all_facts.select(*FACT_COLUMNS).createOrReplaceTempView("fact_trips")
+    read_loads(spark, warehouse, "monthly_zone_revenue", [load]).drop("load").createOrReplaceTempView("dm_monthly_zone_revenue")
+    for check in check_results(spark, warehouse).where("status <> 'pass'").collect():
+        log.warning("%s: check %s: %s failures (%s)", file_month, check.check_name, check.failures, check.status)
+    return read_loads(spark, warehouse, "loads").drop("load")

@@ -45,10 +45,15 @@ def publish_version(spark: SparkSession, path: str, version: str) -> None:
     fs.create(marker, False).close()
 
 
+def published(spark: SparkSession, path: str) -> list[str]:
+    """The names of all versions ever published for ``path``, oldest first."""
+    return [name.split("-")[1] for name in _versions(spark, path)]
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the table's published data, or None if nothing was ever published."""
-    known = _versions(spark, path)
-    return f"{path}/data/{known[-1].split('-')[1]}" if known else None
+    known = published(spark, path)
+    return f"{path}/data/{known[-1]}" if known else None
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
