@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater import sinks
 from tidewater.functions.columns import exact_sum
@@ -27,14 +28,19 @@ log = logging.getLogger(__name__)
 PICKUP_MONTH = "pickup_month"
 
 
-def read_loads(spark: SparkSession, warehouse: str, table: str, loads: list[str] | None = None) -> DataFrame | None:
-    """A table of the warehouse with the column ``load``: the rows of all published loads, or of those named; None without any."""
+def read_loads(spark: SparkSession, warehouse: str, table: str, loads: list[str] | None = None,
+               schema: StructType | None = None) -> DataFrame | None:
+    """A table of the warehouse with the column ``load``: the rows of all published loads, or of those named; None without any.
+
+    Without a ``schema`` at least one of the loads must have rows.
+    """
     loads = sinks.published(spark, warehouse) if loads is None else loads
     folders = [f"{warehouse}/{table}/load={load}" for load in loads]
     if not folders:
         return None
-    schema = spark.read.parquet(folders[-1]).schema
-    return spark.read.schema(schema.add("load", "string")).option("basePath", f"{warehouse}/{table}").parquet(*folders)
+    reader = spark.read.option("basePath", f"{warehouse}/{table}")
+    schema = StructType([f for f in (schema or reader.parquet(*folders).schema) if f.name != "load"]).add("load", "string")
+    return reader.schema(schema).parquet(*folders)
 
 
 def check_results(spark: SparkSession, warehouse: str, loads: list[str] | None = None) -> DataFrame:
@@ -72,10 +78,10 @@ def load_month(trips: DataFrame, zones: DataFrame, warehouse: str, file_month: d
     dimension = store(T.dim_zones(zones), "dim_zones")
 
     months = [row[0] for row in fact.select(PICKUP_MONTH).distinct().collect()]
-    all_facts = read_loads(spark, warehouse, "fact_trips", loads)
+    all_facts = read_loads(spark, warehouse, "fact_trips", loads, fact.schema)
     revenue = T.monthly_zone_revenue(all_facts.where(F.col(PICKUP_MONTH).isin(months)))
     if earlier:  # a small table: one row for each zone and month
-        kept = read_loads(spark, warehouse, "monthly_zone_revenue", earlier[-1:]).drop("load")
+        kept = read_loads(spark, warehouse, "monthly_zone_revenue", earlier[-1:], revenue.schema).drop("load")
         revenue = revenue.unionByName(kept.where(~F.col("revenue_month").cast("date").isin(months)))
     store(revenue, "monthly_zone_revenue")
 
@@ -85,9 +91,10 @@ def load_month(trips: DataFrame, zones: DataFrame, warehouse: str, file_month: d
 
     keys = store(trip_keys("stg", staged).unionByName(trip_keys("fact", fact)), "trip_keys")
     staged_rows = keys.where("stg").count()
-    repeats = newly_repeated(keys, TRIP_KEY, "month", ["stg", "fact"], read_loads(spark, warehouse, "trip_keys", earlier),
-                             read_loads(spark, warehouse, "key_filters", earlier)).first()
-    store(key_filters(keys, TRIP_KEY, "month", staged_rows), "key_filters")
+    filters = key_filters(keys, TRIP_KEY, "month", max(staged_rows, 1))
+    repeats = newly_repeated(keys, TRIP_KEY, "month", ["stg", "fact"], read_loads(spark, warehouse, "trip_keys", earlier, keys.schema),
+                             read_loads(spark, warehouse, "key_filters", earlier, filters.schema)).first()
+    store(filters, "key_filters")
     repeated = [spark.range(1).select(F.lit(f"{table}:tripid:unique").alias("check_name"), F.lit(WARN).alias("severity"),
                                       F.lit(repeats[table]).cast("long").alias("failures")) for table in ("stg", "fact")]
     checks = declared_checks(staged, dimension, fact, repeated).select("check_name", "severity", "failures", F.lit(None).cast("long").alias("value"))
@@ -104,7 +111,7 @@ def load_month(trips: DataFrame, zones: DataFrame, warehouse: str, file_month: d
     T.stage_trips(read_loads(spark, warehouse, "raw_trips").drop("load")).createOrReplaceTempView("stg_yellow_tripdata")
     dimension.createOrReplaceTempView("dim_zones")
     all_facts.select(*FACT_COLUMNS).createOrReplaceTempView("fact_trips")
-    read_loads(spark, warehouse, "monthly_zone_revenue", [load]).drop("load").createOrReplaceTempView("dm_monthly_zone_revenue")
+    read_loads(spark, warehouse, "monthly_zone_revenue", [load], revenue.schema).drop("load").createOrReplaceTempView("dm_monthly_zone_revenue")
     for check in check_results(spark, warehouse).where("status <> 'pass'").collect():
         log.warning("%s: check %s: %s failures (%s)", file_month, check.check_name, check.failures, check.status)
     return read_loads(spark, warehouse, "loads").drop("load")
