@@ -290,3 +290,26 @@ def test_absurd_amounts_neither_vanish_nor_stop_a_report(spark):
     assert sorted(r.tip_pct for r in fact.collect()) == [0.0, 15.63, 1e12, 1.25e17]
     revenue = T.monthly_zone_revenue(fact).first()
     assert revenue.total_revenue == 1e15 + 25.25 and revenue.avg_tip_pct == pytest.approx((1.25e17 + 1e12 + 15.63) / 4)
+
+
+def test_peak_matches_a_count_at_every_pickup(spark, small):
+    trips = T.valid_trips(T.enrich_trip_times(tables.read_table(spark, small, "yellow_trips")))
+    day = dt.date(2024, 3, 6)
+    chosen = trips.where(F.to_date("tpep_pickup_datetime").between(day - dt.timedelta(days=1), day)).select(*T.TRIP_COLUMNS)
+    found = {r.trip_date: r for r in T.peak_trips_under_way(chosen).withColumn("peak_at", F.unix_seconds("peak_at")).collect()}
+    spans = [tuple(r) for r in chosen.select(F.unix_seconds("tpep_pickup_datetime"), F.unix_seconds("tpep_dropoff_datetime")).collect()]
+    midnight = int(dt.datetime(2024, 3, 6, tzinfo=dt.timezone.utc).timestamp())
+    instants = sorted({midnight} | {a for a, _ in spans if midnight <= a < midnight + 86400})
+    counts = [(sum(a <= t < b for a, b in spans), -t) for t in instants]
+    assert (found[day].peak_trips, -found[day].peak_at) == max(counts)
+
+
+def test_forecast_beats_repeating_the_week_before(spark, small):
+    trips, zones = tables.read_table(spark, small, "yellow_trips"), tables.read_table(spark, small, "taxi_zones")
+    week = dt.date(2024, 6, 24)
+    rows = T.zone_demand_forecast(trips, zones, week).collect()
+    assert len(rows) == 265 * 7 and {r.pickup_date for r in rows} == {week + dt.timedelta(days=d) for d in range(7)}
+    assert sum((r.forecast - r.trips) ** 2 for r in rows) < sum((r.week_before - r.trips) ** 2 for r in rows)
+    earlier = trips.where(F.col("tpep_pickup_datetime") < F.lit("2024-06-24").cast("timestamp"))
+    blind = {(r.LocationID, r.pickup_date): r.forecast for r in T.zone_demand_forecast(earlier, zones, week).collect()}
+    assert blind == {(r.LocationID, r.pickup_date): r.forecast for r in rows} and sum(r.trips for r in rows) > 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidewater import sinks
 from tidewater.plans import messages, rides
 from tidewater.sources.tables import read_table
+from tidewater.streaming import counts
 
 
 def _parquet_files(path):
@@ -133,11 +134,68 @@ def test_hourly_stream_equals_batch(spark, small, scratch):
     messages.hourly_hits_stream(spark, small, base=base)
     batch = messages.hourly_hits(spark, small)
     key = lambda r: (r.event_hour, r.test_data is None, r.test_data or 0)
-    kept = sinks.read_groups(spark, f"{base}/hourly", messages.HOURLY_KEYS)
+    kept = counts.read_counts(spark, f"{base}/counts", "event_hour timestamp, test_data int, num_hits long", messages.HOURLY_KEYS, "num_hits")
     expected = sorted(batch.select(*stream.columns).collect(), key=key)
     assert sorted(stream.collect(), key=key) == sorted(kept.collect(), key=key) == expected
 
 
+def test_many_batches_leave_few_files_and_the_same_counts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(counts, "FAN_IN", 3)
+    rows = spark.range(290).select((F.col("id") % 7).cast("int").alias("code"))
+    path = f"{scratch}/counts"
+
+    def run(stop_after=None):
+        stream = spark.readStream.schema("code int").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/events")
+        seen = []
+
+        def count(batch):
+            seen.append(1)
+            if stop_after and len(seen) > stop_after:
+                raise RuntimeError("stopped")
+            return batch.groupBy("code").count()
+
+        query = counts.start_counts(stream, path, f"{scratch}/checkpoint", count, ["code"], "count")
+        if stop_after:
+            with pytest.raises(Exception, match="stopped"):
+                query.awaitTermination()
+        else:
+            query.awaitTermination()
+
+    rows.repartition(29).write.parquet(f"{scratch}/events")
+    run(stop_after=10)
+    assert len(counts.live_folders(spark, path)) == 2  # nine batches and one
+    run()
+    found = counts.read_counts(spark, path, "code int, count long", ["code"], "count").collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, rows.groupBy("code").count().collect()))
+    assert len(counts.live_folders(spark, path)) <= 5 and len(os.listdir(path)) <= 8
+
+
+def test_topic_positions_follow_the_offsets(spark, scratch):
+    # Made-up messages: a gap at 12 to 14, two at offset 11, one that isn't JSON.
+    at = dt.datetime(2024, 10, 1)
+    rows = [(1, 0, 10, "{}"), (2, 0, 11, "{}"), (3, 0, 11, "{"), (4, 0, 15, '{"PULocationID": "7"}'), (5, 1, 0, "[]")]
+    schema = "msg_id long, msg_partition int, msg_offset long, publish_ts timestamp, msg_key string, value string"
+    topic = f"{scratch}/green_ride_messages.parquet"
+
+    def publish(part):
+        spark.createDataFrame([(i, p, o, at, None, v) for i, p, o, v in part], schema).write.mode("append").parquet(topic)
+
+    publish(rows[:3])
+    first = messages.consume_ride_topic(spark, scratch, f"{scratch}/consumer").collect()
+    publish(rows[3:])
+    then = messages.consume_ride_topic(spark, scratch, f"{scratch}/consumer").collect()
+    assert sorted(map(tuple, first)) == [(0, 3, 1, 10, 12, 0)]
+    assert sorted(map(tuple, then)) == [(0, 4, 1, 10, 16, 3), (1, 1, 1, 0, 1, 0)]
+
+
+def test_corrections_turn_published_sessions_into_true_ones(spark, small, scratch):
+    corrections = messages.correct_streamed_sessions(spark, small, scratch)
+    corrected = spark.read.parquet(sinks.current_version(spark, f"{scratch}/corrected"))
+    true = spark.read.parquet(sinks.current_version(spark, f"{scratch}/true"))
+    assert {r.action for r in corrections.collect()} - {"remove"} == {"add"}
+    assert corrected.exceptAll(true).isEmpty() and true.exceptAll(corrected).isEmpty()
+
+
 def test_pickup_zone_stream_counts_all_events(spark, small, scratch):
     counts = messages.pickup_zone_hourly_stream(spark, small, base=os.path.join(scratch, "zones"))
     from tidewater.sources import messages as M

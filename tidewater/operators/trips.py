@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import (
@@ -363,9 +363,47 @@ def top_zones_by_month(mart: DataFrame, k: int = 5) -> DataFrame:
     The ranking window is partitioned by month over the mart, which holds at most one row per zone and month,
     so every window partition is bounded by the number of zones.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy("revenue_month").orderBy(F.col("total_revenue").desc_nulls_last(), "pickup_locationid")
     return (mart.withColumn("rank_no", F.row_number().over(w).cast("int")).where(F.col("rank_no") <= k)
                 .select("revenue_month", "rank_no", "pickup_locationid", "pickup_borough", "pickup_zone",
                         "total_trips", "total_revenue"))
+
+
+def peak_trips_under_way(trips: DataFrame) -> DataFrame:
+    """Per UTC date the greatest number of valid trips under way at one instant, and the first such instant.
+
+    A trip is under way from its pickup up to, not including, its dropoff. Trips are cut at full hours, and every hour is
+    swept by itself over the changes at each instant, so no task holds more than an hour.
+    """
+    valid = valid_trips(enrich_trip_times(select_trip_columns(trips)))
+    start, end = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    hours = F.sequence(F.date_trunc("hour", start), F.date_trunc("hour", end - F.expr("INTERVAL 1 MICROSECOND")), F.expr("INTERVAL 1 HOUR"))
+    pieces = valid.select(start.alias("start"), end.alias("end"), F.explode(hours).alias("hour"))
+    turns = F.array(F.struct(F.greatest("start", "hour").alias("at"), F.lit(1).alias("change")),
+                    F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))
+    changes = (pieces.select("hour", F.inline(turns)).where(F.col("at") < F.col("hour") + F.expr("INTERVAL 1 HOUR"))
+               .groupBy("hour", "at").agg(F.sum("change").alias("change")))
+    under_way = changes.select("hour", "at", F.sum("change").over(Window.partitionBy("hour").orderBy("at")).alias("trips"))
+    highest = F.struct(F.col("trips"), (-F.unix_micros("at")).alias("earliest"))
+    peaks = under_way.groupBy(F.to_date("hour").alias("trip_date")).agg(F.max(highest).alias("peak"))
+    return peaks.select("trip_date", F.col("peak.trips").alias("peak_trips"), F.timestamp_micros(-F.col("peak.earliest")).alias("peak_at"))
+
+
+def zone_demand_forecast(trips: DataFrame, zones: DataFrame, week: dt.date, weeks: int = 8) -> DataFrame:
+    """Forecast each zone's trips for the seven days from ``week`` on, beside the actual ones and those a week earlier.
+
+    The forecast is the mean of the same weekday over the ``weeks`` before, days without trips included. Later trips only
+    count as ``trips``.
+    """
+    first = F.lit(week)
+    near = trips_in_range(trips, week - dt.timedelta(weeks=weeks), week + dt.timedelta(weeks=1))
+    daily = near.groupBy(F.col("PULocationID").alias("LocationID"), F.to_date("tpep_pickup_datetime").alias("day")).count()
+    ahead = F.datediff("day", first)
+    per_weekday = daily.groupBy("LocationID", F.pmod(ahead, F.lit(7)).alias("weekday")).agg(
+        F.sum(F.when(ahead >= 0, F.col("count"))).alias("trips"), F.sum(F.when(ahead < 0, F.col("count"))).alias("before"),
+        F.sum(F.when(ahead.between(-7, -1), F.col("count"))).alias("week_before"))
+    days = zones.select("LocationID").withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    number = lambda c: F.coalesce(c, F.lit(0))
+    return days.join(per_weekday, ["LocationID", "weekday"], "left").select(
+        "LocationID", F.date_add(first, F.col("weekday")).alias("pickup_date"), number("trips").alias("trips"),
+        (number("before") / F.lit(float(weeks))).alias("forecast"), number("week_before").alias("week_before"))

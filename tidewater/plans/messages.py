@@ -19,6 +19,7 @@ from tidewater.operators import sessions as SS
 from tidewater.session import prepare, run_dir
 from tidewater.sources import messages as M
 from tidewater.sources.tables import read_table, scan_csv_gzip
+from tidewater.streaming import counts as C
 from tidewater.streaming import jobs as J
 
 log = logging.getLogger(__name__)
@@ -165,25 +166,63 @@ def land_ride_messages(spark: SparkSession, root: str, base: str | None = None)
 def hourly_hits_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Hourly hit counts per test code maintained from the event-log stream; no event is dropped as late.
 
-    The counts are kept in the table ``<base>/hourly``, which ``sinks.read_groups`` reads by ``HOURLY_KEYS``. Restarting with
-    the same ``base`` resumes.
+    ``counts.read_counts`` reads them from ``<base>/counts``. Restarting with the same ``base`` resumes.
     """
     prepare(spark)
     base = base or run_dir(spark, "hourly_hits_stream")
     stream = M.read_topic_stream(spark, f"{root}/processed_events.parquet", schema=EVENTS_SCHEMA)
-    query = J.start_batches(stream, f"{base}/partials", f"{base}/checkpoint",
-                            lambda batch: J.hourly_counts(batch, "event_timestamp", ["test_data"]))
-    J.run_to_end(query)
-    partials = J.read_batches(spark, f"{base}/partials", "event_hour timestamp, test_data int, num_hits long")
-    return sinks.replace_groups(J.merge_partial_counts(partials, HOURLY_KEYS, "num_hits"), f"{base}/hourly", HOURLY_KEYS)
+    J.run_to_end(C.start_counts(stream, f"{base}/counts", f"{base}/checkpoint",
+                                lambda batch: J.hourly_counts(batch, "event_timestamp", ["test_data"]), HOURLY_KEYS, "num_hits"))
+    return C.read_counts(spark, f"{base}/counts", "event_hour timestamp, test_data int, num_hits long", HOURLY_KEYS, "num_hits")
 
 
 def pickup_zone_hourly_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Ride events per pickup location and one-hour event-time window, from the message stream."""
     base = base or run_dir(spark, "pickup_zone_hourly_stream")
-    query = J.start_batches(_message_stream(spark, root), f"{base}/partials", f"{base}/checkpoint",
-                            lambda batch: J.window_counts(M.ride_events(batch), "event_time", ["PULocationID"]))
-    J.run_to_end(query)
-    partials = J.read_batches(spark, f"{base}/partials",
-                              "window_start timestamp, window_end timestamp, PULocationID string, trips long")
-    return J.merge_partial_counts(partials, ["window_start", "window_end", "PULocationID"], "trips")
+    keys = ["window_start", "window_end", "PULocationID"]
+    J.run_to_end(C.start_counts(_message_stream(spark, root), f"{base}/counts", f"{base}/checkpoint",
+                                lambda batch: J.window_counts(M.ride_events(batch), "event_time", ["PULocationID"]), keys, "trips"))
+    return C.read_counts(spark, f"{base}/counts", "window_start timestamp, window_end timestamp, PULocationID string, trips long",
+                         keys, "trips")
+
+
+def consume_ride_topic(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Consume the ride topic from its earliest offsets and report each partition's position and gaps.
+
+    Decodable messages are landed in ``<base>/messages``, the next offset of each partition in the table
+    ``<base>/positions``. Calling this again with the same ``base`` goes on where the last sitting stopped.
+    """
+    base = base or run_dir(spark, "consume_ride_topic")
+    fields = [F.col(f"_msg.{f}").alias(f) for f in M.MESSAGE_FIELDS]
+
+    def received(batch: DataFrame) -> DataFrame:
+        return M.with_decoded(batch).select("msg_id", "msg_partition", "msg_offset", "decodable", *fields)
+
+    J.run_to_end(J.start_batches(_message_stream(spark, root), f"{base}/messages", f"{base}/checkpoint", received))
+    schema = "msg_id long, msg_partition int, msg_offset long, decodable boolean, " + ", ".join(f"{f} string" for f in M.MESSAGE_FIELDS)
+    # Messages are counted for each offset first, so a busy partition is shared by many tasks.
+    offsets = (J.read_batches(spark, f"{base}/messages", schema).groupBy("msg_partition", "msg_offset")
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("decodable")).alias("bad")))
+    first, following = F.min("msg_offset"), F.max("msg_offset") + 1
+    report = offsets.groupBy("msg_partition").agg(
+        F.sum("n").alias("messages"), F.sum("bad").alias("undecodable"), first.alias("first_offset"), following.alias("next_offset"),
+        (following - first - F.count("msg_offset")).alias("missing_offsets"))
+    return sinks.replace_table(report, f"{base}/positions")
+
+
+def correct_streamed_sessions(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """The nightly correction of the streamed route sessions: which of them are wrong because events came late.
+
+    Compares the published sessions with those of all events: ``remove`` names a published session that isn't a true one,
+    ``add`` a true one that is missing. The corrected sessions are kept in the table ``<base>/corrected``.
+    """
+    base = base or run_dir(spark, "correct_streamed_sessions")
+    published = route_sessions_stream(spark, root, base)
+    events = M.ride_events(read_table(spark, root, "ride_message_batches"))
+    true = sinks.replace_table(SS.sessionize(events, ROUTE, "event_time", GAP_SECONDS).select(*published.columns), f"{base}/true")
+    action = F.lit("remove").alias("action"), F.lit("add").alias("action")
+    corrections = sinks.replace_table(published.exceptAll(true).select(action[0], "*").unionByName(
+        true.exceptAll(published).select(action[1], "*")), f"{base}/corrections")
+    by = {kind: corrections.where(F.col("action") == kind).drop("action") for kind in ("remove", "add")}
+    sinks.replace_table(published.exceptAll(by["remove"]).unionByName(by["add"]), f"{base}/corrected")
+    return corrections

@@ -35,6 +35,8 @@ INCREMENTAL_TARGET_END = dt.datetime(2024, 4, 1)
 INSERT_CHUNK = 100_000
 
 #: The columns that a trip's ``tripid`` is made of.
+#: First day of the week whose demand is forecast.
+FORECAST_WEEK = dt.date(2024, 6, 24)
 TRIP_KEY = ["vendorid", "pickup_datetime", "dropoff_datetime"]
 
 FACT_COLUMNS = [
@@ -212,6 +214,23 @@ def approx_distinct_routes_by_month(spark: SparkSession, root: str) -> DataFrame
     return T.approx_distinct_routes_by_month(T.trips_in_range(_trips(spark, root)))
 
 
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """The fleet that each day needed: the most trips under way at once, and when."""
+    return T.peak_trips_under_way(_trips(spark, root))
+
+
+def zone_demand_forecast(spark: SparkSession, root: str, week: dt.date = FORECAST_WEEK) -> DataFrame:
+    """Expected trips per pickup zone and day of a week, from the trips before it, beside the actual number.
+
+    Logs the squared error of the forecast and that of repeating the week before.
+    """
+    found = sinks.replace_table(T.zone_demand_forecast(_trips(spark, root), _zones(spark, root), week), run_dir(spark, "demand_forecast"))
+    error = {c: F.sum(F.pow(F.col(c) - F.col("trips"), 2)).alias(c) for c in ("forecast", "week_before")}
+    errors = found.agg(*error.values()).first()
+    log.info("squared error of the forecast: %s, of the week before: %s", errors.forecast, errors.week_before)
+    return found.drop("week_before")
+
+
 # ---------------------------------------------------------------- files and loads
 
 def repartitioned_trip_write(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,6 @@ start from the stored table instead of recomputing its lineage.
 from __future__ import annotations
 
 import datetime as dt
-import time
 import uuid
 from collections.abc import Sequence
 
@@ -17,14 +16,14 @@ from pyspark.sql import functions as F
 from tidewater.session import run_dir
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Hadoop's file system of ``path`` and the path as its object."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def _versions(spark: SparkSession, path: str) -> list[str]:
-    fs, folder = _file_system(spark, f"{path}/versions")
+    fs, folder = file_system(spark, f"{path}/versions")
     return sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
 
 
@@ -41,7 +40,7 @@ def publish_version(spark: SparkSession, path: str, version: str) -> None:
     """
     known = _versions(spark, path)
     number = int(known[-1].split("-")[0]) + 1 if known else 1
-    fs, marker = _file_system(spark, f"{path}/versions/{number:010d}-{version.rsplit('/', 1)[-1]}")
+    fs, marker = file_system(spark, f"{path}/versions/{number:010d}-{version.rsplit('/', 1)[-1]}")
     fs.create(marker, False).close()
 
 
@@ -74,24 +73,6 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).load(path)
 
 
-def replace_groups(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Replace the groups of rows (by ``keys``) that ``df`` holds in a small table, and return the whole table.
-
-    The new rows are added under a later version, and ``read_groups`` shows each group's latest. Nothing is deleted, so a
-    failed write leaves the old contents in place.
-    """
-    df.withColumn("_version", F.lit(time.time_ns())).write.mode("append").parquet(path)
-    return read_groups(df.sparkSession, path, keys)
-
-
-def read_groups(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """A table kept by ``replace_groups`` with the same ``keys``; a null key is a group too."""
-    stored = spark.read.parquet(path)
-    latest = stored.groupBy(*keys).agg(F.max("_version").alias("_version"))
-    same = [stored[c].eqNullSafe(latest[c]) for c in [*keys, "_version"]]
-    return stored.join(latest, same, "left_semi").drop("_version")
-
-
 def append_month(spark: SparkSession, root: str, year: int, month: int, table_path: str,
                  prefix: str = "yellow_tripdata") -> DataFrame:
     """Append one month's raw file to the raw table unchanged; running it twice stores the month twice."""
@@ -155,7 +136,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, chunk: int = 100_000, mode:
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 

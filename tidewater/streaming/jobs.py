@@ -1,9 +1,9 @@
 """Streaming building blocks.
 
-Counters and landings use ``foreachBatch`` with one output folder per micro-batch id, overwritten when a
-batch is replayed after a failure. With the checkpointed source offsets this gives exactly-once results
-across stops and restarts, and keeps no unbounded state in the stream: late events simply add to the
-partial counts of the batch that received them, so none is dropped. Readers sum the partial counts.
+Landings use ``foreachBatch`` with one output folder per micro-batch id, overwritten when a batch is replayed
+after a failure. With the checkpointed source offsets this gives exactly-once results across stops and
+restarts. Counters (see ``counts``) work alike and keep no state in the stream: late events simply add to the
+counts of the batch that received them, so none is dropped.
 """
 
 from __future__ import annotations
@@ -65,11 +65,6 @@ def window_counts(events: DataFrame, ts: str, keys: Sequence[str], duration: str
                           count_col))
 
 
-def merge_partial_counts(partials: DataFrame, keys: Sequence[str], count_col: str) -> DataFrame:
-    """Final counts from per-batch partial counts."""
-    return partials.groupBy(*keys).agg(F.sum(count_col).cast("long").alias(count_col))
-
-
 def stream_sessions(events: DataFrame, keys: Sequence[str], ts: str, gap: str = "5 minutes",
                     delay: str = "5 seconds") -> DataFrame:
     """Watermarked session windows per key; in append mode a session is emitted once the watermark passes
