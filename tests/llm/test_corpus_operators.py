@@ -239,12 +239,34 @@ def test_sketches_estimate_containment(spark):
 
 
 def test_short_texts_are_found_in_long_ones(spark):
+    """All of them with every hash kept; with half, a text of n shingles is missed once in 2 ** n times, as it then keeps none."""
     draw = random.Random(12)
-    words = [str(draw.getrandbits(30)) for _ in range(3000)]
-    short = [" ".join(words[i * 25:i * 25 + 5 + i % 12]) for i in range(100)]
-    rows = spark.createDataFrame([(" ".join(words), s) for s in short], "one string, two string")
-    rows = containment.with_sketch(containment.with_sketch(rows, "one", "s"), "two", "t")
-    assert {r[0] for r in rows.select(containment.containment(F.col("s"), F.col("t"))).collect()} == {1}
+    words = [str(draw.getrandbits(30)) for _ in range(6000)]
+    short = [(1 + i % 12, " ".join(words[i * 25:i * 25 + 5 + i % 12])) for i in range(240)]
+    rows = spark.createDataFrame([(" ".join(words), n, s) for n, s in short], "one string, n int, two string")
+    for fraction in (1, containment.FRACTION):
+        both = containment.with_sketch(containment.with_sketch(rows, "one", "s", fraction=fraction), "two", "t", fraction=fraction)
+        found = both.select("n", containment.containment(F.col("s"), F.col("t"))).collect()
+        assert {r[1] for r in found} <= {0, 1}
+        missed = Counter(r[0] for r in found if r[1] == 0)
+        assert not missed if fraction == 1 else sum(missed.values()) <= 35 and all(missed[n] <= 1 for n in range(7, 13))
+
+
+def test_fingerprints_are_smaller_than_their_texts(spark):
+    draw = random.Random(13)
+    text = " ".join("".join(draw.choice("abcdefgh") for _ in range(draw.randint(2, 9))) for _ in range(2000))
+    rows = containment.with_sketch(spark.createDataFrame([(text,)], "text string"), "text", "s")
+    assert rows.select(F.length(containment.printed(F.col("s")))).first()[0] < len(text)
+
+
+def test_one_long_address_listed_twice_costs_no_more_rules(spark):
+    # 40 parts of its own would make 2 ** 40 combinations.
+    long = "http://a.example.org/es/" + "/".join(f"part{'x' * n}" for n in range(40))
+    made = [f"http://a.example.org/{'es' if n % 10 == 0 else 'en'}/{n}" for n in range(60)]
+    asked = ["http://c.net/es/7", "http://c.net/en/7", "http://c.net/partxxx"]
+    pages = spark.createDataFrame(list(enumerate([*asked, long, long, *made])), "page_id bigint, url string")
+    found = urls.judge_urls(pages, (("allow", "org/"), ("block", "example.org/es/"))).where("page_id < 3")
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == {0: "block", 1: "allow", 2: "block"}
 
 
 def test_url_rules(spark):

@@ -1,7 +1,7 @@
 """Document fingerprints that estimate how much of one text another contains.
 
-A fingerprint keeps every hash of a five-word shingle below a fixed fraction of the hash range, by default all of
-them. Such sketches grow with their texts, the sketch of two texts together is the union of theirs, and the shared part
+A fingerprint keeps every hash of a five-word shingle below a fixed fraction of the hash range, by default half of
+it. Such sketches grow with their texts, the sketch of two texts together is the union of theirs, and the shared part
 of two sketches estimates the shared part of the texts however unequal they are.
 """
 
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tidewater.llm.texts import WORD
 
 SHINGLE = 5
-#: Share of all shingle hashes that are kept. A short text inside a long one is only found by hashes that both keep, so
-#: less than all suits long texts only.
-FRACTION = 1
+#: Share of all shingle hashes that are kept. A short text inside a long one is only found by hashes that both keep: with half
+#: of them, one text of ten shingles in a thousand has none.
+FRACTION = 1 / 2
 
 
 def with_sketch(rows: DataFrame, text: str, name: str, shingle: int = SHINGLE, fraction: float = FRACTION) -> DataFrame:
@@ -46,5 +46,5 @@ def containment(one: Column, other: Column) -> Column:
 
 
 def printed(sketch: Column) -> Column:
-    """The sketch as text: 16 hexadecimal digits a hash."""
-    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+    """The sketch as text: its hashes in base 64."""
+    return F.base64(F.unhex(F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), "")))

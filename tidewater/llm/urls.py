@@ -63,6 +63,17 @@ def mined_rules(judged: DataFrame, support: float = SUPPORT, confidence: float =
             .select(F.array_sort("antecedent").alias("needs"), "confidence"))
 
 
+def stand_ins(judged: DataFrame) -> DataFrame:
+    """One token for each group of tokens that occur in just the same rows of ``judged``: ``token`` and its ``stand_in``.
+
+    Such tokens are in the same rules. Mined one by one, all subsets of a long address's own tokens would count.
+    """
+    kinds = judged.groupBy("tokens").count()
+    seen = kinds.select(F.explode("tokens").alias("token"), "count", *[F.xxhash64("tokens", F.lit(n)).alias(f"h{n}") for n in (1, 2)])
+    places = seen.groupBy("token").agg(F.struct(F.sum("count"), F.bit_xor("h1"), F.bit_xor("h2")).alias("places"))
+    return places.join(places.groupBy("places").agg(F.min("token").alias("stand_in")), "places").select("token", "stand_in")
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], support: float = SUPPORT,
                confidence: float = CONFIDENCE) -> DataFrame:
     """Allow or block every page by its ``url``.
@@ -76,11 +87,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], support: floa
     url = F.col("url").cast("string")
     split = pages.select("page_id", host(url).alias("host"), path(url).alias("path"))
     judged = stored(split.withColumns({"listed": listed_rule(rules), "tokens": tokens()}), "judged-urls")
-    mined = stored(mined_rules(judged.where("listed is not null").select("tokens", "listed.verdict"), support, confidence)
-                   .withColumn("token", F.element_at("needs", 1)), "mined-rules")
-    kinds = judged.where("listed is null").select(F.col("tokens")).distinct()
-    hits = (kinds.withColumn("token", F.explode("tokens")).join(mined, "token")
-            .where(F.size(F.array_except("needs", "tokens")) == 0)
+    labelled = judged.where("listed is not null").select("tokens", "listed.verdict")
+    known = stored(stand_ins(labelled), "known-tokens")
+    kinds = stored(judged.select("tokens").distinct().withColumn("token", F.explode("tokens")).join(known, "token")
+                   .groupBy("tokens").agg(F.array_sort(F.collect_set("stand_in")).alias("known")), "known-kinds")
+    baskets = labelled.join(kinds, "tokens").select(F.col("known").alias("tokens"), "verdict")
+    mined = stored(mined_rules(baskets, support, confidence).withColumn("token", F.element_at("needs", 1)), "mined-rules")
+    hits = (kinds.withColumn("token", F.explode("known")).join(mined, "token")
+            .where(F.size(F.array_except("needs", "known")) == 0)
             .groupBy("tokens").agg(F.max("confidence").alias("confidence")))
     decided = judged.join(stored(hits, "blocked-tokens"), "tokens", "left")
     listed = F.col("listed").isNotNull()
