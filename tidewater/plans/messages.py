@@ -153,11 +153,14 @@ def route_sessions_stream(spark: SparkSession, root: str, base: str | None = Non
     return _replay_sessions(spark, root, base or run_dir(spark, "route_sessions_stream"))[0]
 
 
-def land_ride_messages(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+def land_ride_messages(spark: SparkSession, root: str, base: str | None = None, topic: DataFrame | None = None) -> DataFrame:
     """Land decoded, typed ride events exactly once: each micro-batch replaces its own folder, and the
-    checkpoint records which messages are done. Restarting with the same ``base`` resumes."""
+    checkpoint records which messages are done. Restarting with the same ``base`` resumes.
+
+    ``topic`` is the stream to read instead of the recorded messages, such as a broker's (``sources.topics.stream_topic``).
+    """
     base = base or run_dir(spark, "land_ride_messages")
-    query = J.start_batches(_message_stream(spark, root), f"{base}/table", f"{base}/checkpoint",
+    query = J.start_batches(topic or _message_stream(spark, root), f"{base}/table", f"{base}/checkpoint",
                             lambda batch: M.typed_events(M.decode_messages(batch)))
     J.run_to_end(query)
     return J.read_batches(spark, f"{base}/table", LANDED_SCHEMA).drop(J.BATCH_COL)
@@ -186,11 +189,12 @@ def pickup_zone_hourly_stream(spark: SparkSession, root: str, base: str | None =
                          keys, "trips")
 
 
-def consume_ride_topic(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+def consume_ride_topic(spark: SparkSession, root: str, base: str | None = None, topic: DataFrame | None = None) -> DataFrame:
     """Consume the ride topic from its earliest offsets and report each partition's position and gaps.
 
     Decodable messages are landed in ``<base>/messages``, the next offset of each partition in the table
     ``<base>/positions``. Calling this again with the same ``base`` goes on where the last sitting stopped.
+    ``topic`` is the stream to read instead of the recorded messages.
     """
     base = base or run_dir(spark, "consume_ride_topic")
     fields = [F.col(f"_msg.{f}").alias(f) for f in M.MESSAGE_FIELDS]
@@ -198,7 +202,7 @@ def consume_ride_topic(spark: SparkSession, root: str, base: str | None = None)
     def received(batch: DataFrame) -> DataFrame:
         return M.with_decoded(batch).select("msg_id", "msg_partition", "msg_offset", "decodable", *fields)
 
-    J.run_to_end(J.start_batches(_message_stream(spark, root), f"{base}/messages", f"{base}/checkpoint", received))
+    J.run_to_end(J.start_batches(topic or _message_stream(spark, root), f"{base}/messages", f"{base}/checkpoint", received))
     schema = "msg_id long, msg_partition int, msg_offset long, decodable boolean, " + ", ".join(f"{f} string" for f in M.MESSAGE_FIELDS)
     # Messages are counted for each offset first, so a busy partition is shared by many tasks.
     offsets = (J.read_batches(spark, f"{base}/messages", schema).groupBy("msg_partition", "msg_offset")

@@ -16,6 +16,8 @@ MESSAGE_FIELDS = ["lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID
 MESSAGE_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in MESSAGE_FIELDS]))
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TOPIC_SCHEMA = "msg_id long, msg_partition int, msg_offset long, publish_ts timestamp, msg_key string, value string"
+#: Message ids of a broker's topic: its partition times this number, plus the offset.
+OFFSETS_PER_PARTITION = 1 << 40
 
 _INTEGER = r"^\s*[-+]?[0-9]+\s*$"
 _DECIMAL = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
@@ -78,7 +80,8 @@ def read_topic_stream(spark: SparkSession, table: str, max_files_per_trigger: in
     from the topic of that name."""
     if broker is not None:
         records = spark.readStream.format("kafka").options(**broker).option("subscribe", table).load()
-        return records.select(F.concat_ws("-", "partition", "offset").alias("msg_id"), F.col("partition").alias("msg_partition"),
+        return records.select((F.col("partition") * F.lit(OFFSETS_PER_PARTITION) + F.col("offset")).alias("msg_id"),
+                              F.col("partition").alias("msg_partition"),
                               F.col("offset").alias("msg_offset"), F.col("timestamp").alias("publish_ts"),
                               F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"))
     # As a pattern, the path may name one file as well as a folder.
