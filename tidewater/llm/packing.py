@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Bytes of token ids that a task holds back before it packs them.
 POOL_BYTES = 48 << 20
+#: Bytes of text that a task gets at least, if there are as many: its last sequence stays part-filled.
+TASK_BYTES = 8 << 20
 #: Words whose ids a worker remembers.
 REMEMBERED = 400_000
 
@@ -181,11 +183,14 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
 
     A document's ids are those of the tokenizer file at ``tokenizer``, without special tokens, then ``end_id``; a null
     text counts as empty. Full windows are cut off first and fill a sequence each. Each task packs what remains, up
-    to ``length - 1`` ids a document, by best fit in decreasing size, some ten thousand documents at a time.
+    to ``length - 1`` ids a document, by best fit in decreasing size, some ten thousand documents at a time. Small partitions are
+    read together, so that padding doesn't depend on their number.
 
     Returns for each piece ``doc_id``, ``start`` (ids of its document before it), ``ids`` (little-endian unsigned 32-bit
     integers), ``length``, ``doc_tokens``, ``sequence_id`` and ``offset`` (ids of its sequence before it). Sequence numbers
     are unique but not gapless. Repeated rows are packed once each.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = texts.coalesce(max(1, size // TASK_BYTES))
     return texts.mapInArrow(partial(_pack, tokenizer=tokenizer, length=length, end_id=end_id), SCHEMA)

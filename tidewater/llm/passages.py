@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.storage import free_name
 from tidewater.llm.texts import mix, span_hashes, text_runs, words
 
 #: Sketch rows, and counters in each as a power of two: two bitmaps of 16 MB. They let few single windows through up to
@@ -302,7 +303,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, sketch_bits
     joined = (rows.withColumns({"doc_id": _place(F.col("doc.doc_id"), F.col("doc.text").cast("string")), "crc": crc})
               .join(spans, ["doc_id", "crc"], "left")
               .select(F.struct(*[F.col(f"doc.`{c}`") for c in documents.columns if c != "text"],
-                               F.col("doc.text").isNull().alias("_null")).alias("row"),
+                               F.col("doc.text").isNull().alias(free_name(documents.columns, "no_text"))).alias("row"),
                       F.col("doc.text").cast("string").alias("text"), "spans"))
     row = joined.schema["row"].dataType.simpleString()
     return joined.mapInArrow(_cut, f"row {row}, text string, n_words bigint, n_removed bigint")
@@ -314,7 +315,8 @@ def without_repeats(documents: DataFrame, window: int = 20, sketch_bits: int = S
     Texts without repeats stay as they are, null ones too, and ``n_chars``, where there is one, follows the text.
     """
     cut = remove_repeated_passages(documents, window, sketch_bits)
-    own = {"text": F.when(F.col("row._null"), None).otherwise(F.col("text"))}
+    no_text = free_name(documents.columns, "no_text")
+    own = {"text": F.when(F.col(f"row.`{no_text}`"), None).otherwise(F.col("text"))}
     if "n_chars" in documents.columns:
         own["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast(
             documents.schema["n_chars"].dataType)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
-from tidewater.llm.storage import stored
+from tidewater.llm.storage import free_name, stored
 from tidewater.llm.texts import mix, text_runs, words
 
 SEGMENTS = 32
@@ -219,8 +219,9 @@ def keep_first_copies(documents: DataFrame, shingle: int = 4, max_bits: int = 4)
     A row without an id stays only if its whole group has none. Rows are told apart by a number that is stored with them,
     so ids may be missing or repeated.
     """
-    numbered = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    texts = numbered.select("_row", F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    row = free_name(documents.columns, "row")
+    numbered = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    texts = numbered.select(F.col(row).alias("_row"), F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    copies = _grouped(texts, rank, shingle, max_bits).where("_row <> lowest._row").select("_row")
-    return numbered.join(copies, "_row", "left_anti").drop("_row")
+    copies = _grouped(texts, rank, shingle, max_bits).where("_row <> lowest._row").select(F.col("_row").alias(row))
+    return numbered.join(copies, row, "left_anti").drop(row)
