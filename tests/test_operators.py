@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from tidewater import sinks
 from tidewater.functions.columns import payment_label, snake_case, surrogate_key
 from tidewater.operators import food as FS
 from tidewater.operators import generic, quality
@@ -313,3 +314,14 @@ def test_forecast_beats_repeating_the_week_before(spark, small):
     earlier = trips.where(F.col("tpep_pickup_datetime") < F.lit("2024-06-24").cast("timestamp"))
     blind = {(r.LocationID, r.pickup_date): r.forecast for r in T.zone_demand_forecast(earlier, zones, week).collect()}
     assert blind == {(r.LocationID, r.pickup_date): r.forecast for r in rows} and sum(r.trips for r in rows) > 0
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "x", -2), (None, "y", 3), (2, "z", -1), (3, "z", None), (4, None, 0)]])
+def test_checks_counted_while_writing_equal_those_of_the_stored_table(spark, scratch, rows):
+    df = spark.createDataFrame(rows, "id int, kind string, amount int").repartition(3)
+    checks = [quality.RowCheck("id", "not_null"), quality.RowCheck("kind", "accepted", quality.WARN, ["x"]),
+              quality.RowCheck("amount", "non_negative")]
+    stored, failures = quality.write_checked(df, "t", checks, lambda d: sinks.replace_table(d, f"{scratch}/t"))
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(rows, key=str)
+    assert [r.failures for r in failures.collect()] == ([1, 2, 2] if rows else [0, 0, 0])
+    assert failures.collect() == quality.row_check_failures(stored, "t", checks).collect()

@@ -4,15 +4,16 @@ Two forms are offered. The ``check_*`` functions return the offending rows (no r
 inspection and quarantine. The ``*_failures`` builders count failures for a report: all row-level checks of
 one table (not null, accepted values, non-negative) run in a single aggregation pass, uniqueness needs one
 grouping per column, and relationship checks pre-aggregate the child per key before an anti join with the
-parent, so the join input is one row per distinct key rather than one per child row.
+parent, so the join input is one row per distinct key rather than one per child row. ``write_checked`` counts the
+row-level failures of a table while it is written, which saves that pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewater.operators.generic import lookup
@@ -100,10 +101,35 @@ def _row_check_count(check: RowCheck) -> Column:
 def row_check_failures(df: DataFrame, table: str, checks: Sequence[RowCheck]) -> DataFrame:
     """All row-level checks of one table in one aggregation; one output row per check."""
     aggs = [_row_check_count(c).cast("long").alias(f"_c{i}") for i, c in enumerate(checks)]
-    rows = [F.struct(F.lit(c.name or f"{table}:{c.column}:{c.kind}").alias("check_name"),
-                     F.lit(c.severity).alias("severity"), F.col(f"_c{i}").alias("failures"))
-            for i, c in enumerate(checks)]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    return df.agg(*aggs).select(_check_rows(table, checks, [F.col(f"_c{i}") for i in range(len(checks))]))
+
+
+def _check_rows(table: str, checks: Sequence[RowCheck], failures: Sequence[Column]) -> Column:
+    """One output row per check."""
+    return F.inline(F.array(*[
+        F.struct(F.lit(c.name or f"{table}:{c.column}:{c.kind}").alias("check_name"), F.lit(c.severity).alias("severity"),
+                 found.alias("failures")) for c, found in zip(checks, failures)]))
+
+
+def write_checked(df: DataFrame, table: str, checks: Sequence[RowCheck],
+                  write: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Store ``df`` by ``write`` and count the failures of its row-level checks on the way.
+
+    Returns the stored table, as ``write`` returns it, and what ``row_check_failures`` would find in it. The stored rows are
+    read again only to tell values outside a list apart, if there are any. ``write`` must not shuffle the rows: the tasks
+    that write count theirs once even if they are repeated, others might not.
+    """
+    rows = [F.count_if(F.col(c.column).isNotNull() & ~F.col(c.column).isin(c.values)) if c.kind == "accepted"
+            else _row_check_count(c) for c in checks]
+    seen = Observation()
+    stored = write(df.observe(seen, *[count.cast("long").alias(f"_c{i}") for i, count in enumerate(rows)]))
+    failures = [seen.get[f"_c{i}"] for i in range(len(checks))]
+    open_lists = [i for i, c in enumerate(checks) if c.kind == "accepted" and failures[i]]
+    if open_lists:
+        for i, distinct in zip(open_lists, stored.agg(*[_row_check_count(checks[i]) for i in open_lists]).first()):
+            failures[i] = distinct
+    return stored, df.sparkSession.range(1).select(
+        _check_rows(table, checks, [F.lit(found).cast("long") for found in failures]))
 
 
 def unique_failures(df: DataFrame, table: str, col: str, severity: str = ERROR, by: Sequence[str] = ()) -> DataFrame:

@@ -321,39 +321,54 @@ def duplicate_raw_trip_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.repeated_rows(_trips(spark, root), run_dir(spark, "repeated_hashes"))
 
 
-def declared_checks(staged: DataFrame, zones: DataFrame, fact: DataFrame, repeated: Sequence[DataFrame] | None = None) -> DataFrame:
+#: Declared checks that look at one row at a time, by table.
+ROW_CHECKS = {
+    "stg": [quality.RowCheck("tripid", "not_null", quality.WARN), quality.RowCheck("pickup_datetime", "not_null"),
+            quality.RowCheck("dropoff_datetime", "not_null"), quality.RowCheck("vendorid", "accepted", quality.WARN, [1, 2])],
+    "zones": [quality.RowCheck("locationid", "not_null"), quality.RowCheck("borough", "not_null"),
+              quality.RowCheck("borough", "accepted", values=T.ACCEPTED_BOROUGHS)],
+    "fact": [quality.RowCheck(c, "not_null") for c in ("tripid", "pickup_datetime", "dropoff_datetime", "pickup_locationid",
+                                                       "dropoff_locationid")],
+}
+
+
+def declared_checks(staged: DataFrame, zones: DataFrame, fact: DataFrame, repeated: Sequence[DataFrame] | None = None,
+                    by_row: Sequence[DataFrame] | None = None) -> DataFrame:
     """The 19 declared checks on staged trips, the zone dimension and the trip fact.
 
-    ``repeated`` replaces the two searches for repeated trip keys, where their results are known already.
+    ``repeated`` replaces the two searches for repeated trip keys and ``by_row`` the ``ROW_CHECKS``, where their results are
+    known already.
     """
     W, E = quality.WARN, quality.ERROR
-    R = quality.RowCheck
+    tables = {"stg": staged, "zones": zones, "fact": fact}
     return quality.quality_report([
-        quality.row_check_failures(staged, "stg", [
-            R("tripid", "not_null", W), R("pickup_datetime", "not_null", E), R("dropoff_datetime", "not_null", E),
-            R("vendorid", "accepted", W, [1, 2])]),
+        *(by_row or [quality.row_check_failures(df, name, ROW_CHECKS[name]) for name, df in tables.items()]),
         *(repeated or [quality.unique_failures(staged, "stg", "tripid", W, by=TRIP_KEY),
                        quality.unique_failures(fact, "fact", "tripid", W, by=TRIP_KEY)]),
         quality.relationship_failures(staged, "stg", ["pickup_locationid", "dropoff_locationid"], zones,
                                       "locationid", W),
-        quality.row_check_failures(zones, "zones", [
-            R("locationid", "not_null", E), R("borough", "not_null", E),
-            R("borough", "accepted", E, T.ACCEPTED_BOROUGHS)]),
         quality.unique_failures(zones, "zones", "locationid", E),
-        quality.row_check_failures(fact, "fact", [
-            R("tripid", "not_null", E), R("pickup_datetime", "not_null", E), R("dropoff_datetime", "not_null", E),
-            R("pickup_locationid", "not_null", E), R("dropoff_locationid", "not_null", E)]),
         quality.relationship_failures(fact, "fact", ["pickup_locationid", "dropoff_locationid"], zones,
                                       "locationid", E),
     ])
 
 
 def taxi_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Build the zone and fact tables, then run the declared checks on staged trips, zones and fact."""
+    """Build the staged, zone and fact tables, then run the declared checks on them.
+
+    Each table is stored once, and its row-level checks are counted while it is written.
+    """
     prepare(spark)
+    by_row = []
+
+    def store(df: DataFrame, name: str, table: str) -> DataFrame:
+        stored, failures = quality.write_checked(df, name, ROW_CHECKS[name],
+                                                 lambda rows: sinks.replace_table(rows, run_dir(spark, table)))
+        by_row.append(failures)
+        return stored
+
     zones_raw = _zones(spark, root)
-    zones = sinks.replace_table(T.dim_zones(zones_raw), run_dir(spark, "dim_zones"))
-    # Stored once: the fact and all checks read columns of it instead of the raw trips.
-    staged = sinks.replace_table(_staged(spark, root), run_dir(spark, "stg_yellow_tripdata"))
-    fact = sinks.replace_table(T.fact_trips(staged, zones_raw), run_dir(spark, "fact_trips"))
-    return declared_checks(staged, zones, fact)
+    zones = store(T.dim_zones(zones_raw), "zones", "dim_zones")
+    staged = store(_staged(spark, root), "stg", "stg_yellow_tripdata")
+    fact = store(T.fact_trips(staged, zones_raw), "fact", "fact_trips")
+    return declared_checks(staged, zones, fact, by_row=by_row)
