@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import (containment, mixing, packing, passages, quality, ranges, sharding, simhash, token_counts, urls,
                            vectors)
+from tidewater.llm.components import with_group_value
 
 SCHEMA = "doc_id bigint, text string, source string, n_chars bigint, `range` int, size string, row int, bits string"
 BLANKS = " \t\n\x0b\x0c\r"
@@ -403,3 +404,11 @@ def test_empty_tables_give_empty_results(spark):
     assert urls.judge_urls(none.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url")), [("allow", "a/")]).count() == 0
     assert token_counts.line_tokens(none, os.path.join(folder, "byte_bpe_multi_50k.tiktoken")).count() == 0
     assert packing.pack(none, os.path.join(folder, "word_bpe_49k.json")).count() == 0
+
+
+def test_group_values_reach_rows_of_frequent_and_rare_keys(spark):
+    keys = [7] * 3000 + list(range(100, 2600)) + [None]
+    rows = spark.createDataFrame(list(zip(keys, range(len(keys)))), "k int, v int")
+    found = with_group_value(rows, "k", F.max("v"), "top")
+    assert sorted((r.k, r.v, r.top) for r in found.collect()) == sorted(
+        (k, v, 2999 if k == 7 else v) for v, k in enumerate(keys) if k is not None)

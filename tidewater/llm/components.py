@@ -2,15 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.storage import stored
 
+#: A key with more than one in this many rows counts as frequent, so there are fewer frequent keys than this.
+FREQUENT = 1000
 
-def _nearest(links: DataFrame) -> DataFrame:
-    """The smallest neighbour of each node, itself included; summed up before the shuffle, so hubs do no harm."""
-    return links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with the one row that ``groups`` has for each ``key``; its column ``n_rows`` counts the key's rows.
+
+    No task receives all rows of a frequent key: these keys, fewer than ``FREQUENT``, are broadcast, and only the other rows
+    are shuffled. Both tables are read several times, so ``rows`` should be stored.
+    """
+    frequent = F.broadcast(groups.where(F.col("n_rows") > rows.count() / FREQUENT).drop("n_rows"))
+    others = rows.join(frequent, key, "left_anti").join(groups.drop("n_rows"), key)
+    return rows.join(frequent, key).unionByName(others)
+
+
+def with_group_value(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    """Add the aggregate ``value`` of all rows with the same ``key`` to each row, as the column ``name``.
+
+    Rows with a null key are left out.
+    """
+    return join_groups(rows, rows.groupBy(key).agg(F.count("*").alias("n_rows"), value.alias(name)), key)
+
+
+def _with_nearest(links: DataFrame) -> DataFrame:
+    """Add the smallest neighbour of each link's node ``a``, itself included, as ``low``."""
+    return with_group_value(links, "a", F.least(F.min("b"), F.col("a")), "low")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -26,10 +48,10 @@ def components(links: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (both.join(_nearest(both), "a").where("b > a")
+        large = (_with_nearest(both).where("b > a")
                  .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
         large = stored(large, "links")
-        small = large.join(_nearest(large), "a")
+        small = _with_nearest(large)
         small = (small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(small.select("a", F.col("low").alias("b"))).where("a <> b").distinct())
         links = stored(small, "links")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.components import components
+from tidewater.llm.components import components, join_groups, with_group_value
 from tidewater.llm.storage import free_name, stored
 from tidewater.llm.texts import mix, text_runs, words
 
@@ -191,14 +191,15 @@ def _grouped(texts: DataFrame, rank: Column, shingle: int, max_bits: int) -> Dat
     keys = ", ".join(f"{name} bigint" for name in texts.columns if name != "text")
     prints = stored(texts.mapInArrow(partial(_fingerprint_batches, shingle=shingle), f"{keys}, bits bigint"),
                     "fingerprints")
-    distinct = stored(prints.groupBy("bits").agg(F.min(rank).alias("lowest")), "distinct-fingerprints")
+    distinct = stored(prints.groupBy("bits").agg(F.min(rank).alias("own"), F.count("*").alias("n_rows")),
+                      "distinct-fingerprints")
     # Fingerprints without links to others stand for themselves.
     groups = components(near_fingerprints(distinct, max_bits))
     labelled = distinct.join(groups.withColumnRenamed("node", "bits"), "bits", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "bits"))
-    lowest = labelled.groupBy("component").agg(F.min("lowest").alias("lowest"))
-    named = stored(labelled.drop("lowest").join(lowest, "component").select("bits", "lowest"), "components")
-    return prints.join(named, "bits")
+    labelled = stored(labelled.withColumn("component", F.coalesce("component", "bits")), "labelled-fingerprints")
+    named = with_group_value(labelled.withColumnRenamed("n_rows", "copies"), "component", F.min("own"), "lowest")
+    named = stored(named.select("bits", "lowest", F.col("copies").alias("n_rows")), "components")
+    return join_groups(prints, named, "bits")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
