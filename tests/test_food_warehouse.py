@@ -88,3 +88,26 @@ def test_requests_are_counted_by_outcome(spark, scratch):
                                       (0, "p", "ML", 500, "h\n1"), (0, "q", "KE", 200, None), (1, "p", "KE", 404, "")])
     found = [tuple(r)[1:] for r in web.fetch_report(table).orderBy("run_started_at", "dataset").collect()]
     assert found == [("p", 5, 2, 1, 2, 2), ("q", 1, 0, 1, 0, 0), ("p", 1, 0, 0, 1, 0)]
+
+
+def _load(spark, rows, runs, warehouse):
+    answers = spark.createDataFrame([r for r in rows if r[1] in [RUNS[n] for n in runs]], ANSWERS)
+    return food.load_answers(answers.withColumn("run_stamp", F.date_format("run_started_at", "yyyyMMdd'T'HHmmss")), warehouse)
+
+
+def test_a_backlog_takes_as_many_jobs_as_one_run_and_gives_the_same(spark, scratch):
+    rows = [(n, run, S.POPULATION, "KE" if n % 2 else "ET", "", "", run, 200,
+             population(*[("KE" if n % 2 else "ET", f"2024-0{m + 1}-01", "CS", "n/a" if n == 3 and m else m) for m in range(n + 1)]))
+            for n, run in enumerate(RUNS)] + [(9, RUNS[2], S.PHASES, "KE", "", "", RUNS[2], 200, PHASES)]
+    jobs = {}
+    for name, loads in {"one": [[0]], "backlog": [range(6)], "split": [[0, 1], [2, 3, 4], [5]]}.items():
+        spark.sparkContext.setJobGroup(f"{scratch}/{name}", name)
+        for runs in loads:
+            report = _load(spark, rows, runs, f"{scratch}/{name}")
+        jobs[name] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{scratch}/{name}"))
+        if name != "one":
+            found = [tuple(r)[1:] for r in report.orderBy("run_stamp").collect()]
+            assert found == [(1, 1, 0, 1), (1, 3, 0, 2), (2, 5, 1, 2), (1, 4, 1, 2), (1, 6, 1, 2), (1, 11, 1, 2)]
+            trend = spark.read.parquet(sinks.current_version(spark, f"{scratch}/{name}/dm_crisis_trends"))
+            assert sorted((r.country_code, r.pop_phase3plus) for r in trend.collect()) == [("ET", 4), ("KE", 5)]
+    assert jobs["backlog"] < 1.5 * jobs["one"]

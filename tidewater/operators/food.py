@@ -3,11 +3,15 @@ fact, yearly crisis trends, dashboard series and the declared data checks.
 
 "Latest period" selections aggregate first (``max`` per group, with partial aggregation) and join the
 maxima back, instead of ranking whole groups in one task; ties at the latest date all survive.
+
+Where a function takes columns ``per``, its input may hold several states of a table side by side, such as those after each
+run. These columns tell them apart: they are kept, and each state is treated by itself.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,13 +51,13 @@ def _upper_trim(c: str):
     return F.upper(trim_blanks(F.col(c)))
 
 
-def stage_population(raw: DataFrame) -> DataFrame:
+def stage_population(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Staged population: filters see the raw values (so ' cs' is dropped, not cleaned), then codes, names
     and scenarios are trimmed and upper-cased, year and month added and estimates rounded to long."""
     kept = raw.where(F.col("country_code").isNotNull() & F.col("projection_start").isNotNull()
                      & F.col("value").isNotNull() & F.col("scenario").isin(POPULATION_SCENARIOS))
     return kept.select(
-        _upper_trim("country_code").alias("country_code"),
+        *per, _upper_trim("country_code").alias("country_code"),
         _upper_trim("country").alias("country_name_raw"),
         F.col("projection_start").alias("period_date"),
         F.year("projection_start").alias("period_year"),
@@ -67,13 +71,13 @@ def stage_population(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_phases(raw: DataFrame) -> DataFrame:
+def stage_phases(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Staged area phases: raw code and date present, raw value in [1, 5], raw scenario accepted; phase is
     the value rounded half away from zero (2.5 gives 3)."""
     kept = raw.where(F.col("country_code").isNotNull() & F.col("projection_start").isNotNull()
                      & F.col("value").between(1, 5) & F.col("scenario").isin(PHASE_SCENARIOS))
     return kept.select(
-        _upper_trim("country_code").alias("country_code"),
+        *per, _upper_trim("country_code").alias("country_code"),
         trim_blanks(F.col("geographic_unit_name")).alias("area_name"),
         trim_blanks(F.col("fnid")).alias("area_id"),
         F.col("projection_start").alias("period_date"),
@@ -89,12 +93,12 @@ def dim_countries(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(COUNTRIES, "country_code string, country_name string, sub_region string")
 
 
-def fact_population(staged: DataFrame, countries: DataFrame) -> DataFrame:
+def fact_population(staged: DataFrame, countries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Population fact: staged rows with listed names (else the cleaned raw name), sub-region (null when
     unlisted) and ``record_id``, the MD5 of country, period and scenario."""
     joined = staged.join(lookup(countries), "country_code", "left")
     return joined.select(
-        surrogate_key("country_code", "period_date", "scenario").alias("record_id"),
+        *per, surrogate_key("country_code", "period_date", "scenario").alias("record_id"),
         "country_code",
         F.coalesce("country_name", "country_name_raw").alias("country_name"),
         "sub_region", "period_date", "period_year", "period_month", "phase_label", "scenario",
@@ -118,11 +122,11 @@ def _at_latest(rows: DataFrame, keys: list[str], date_col: str = "period_date")
     return rows.join(latest, [*keys]).where(F.col(date_col) == F.col("_latest")).drop("_latest")
 
 
-def crisis_trends(fact: DataFrame) -> DataFrame:
+def crisis_trends(fact: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Current-situation rows at each country-year's latest period (ties and repeats kept)."""
     current = fact.where(F.col("scenario") == CURRENT)
-    rows = _at_latest(current, ["country_code", "period_year"])
-    return rows.select("country_code", "country_name", "sub_region", "period_year",
+    rows = _at_latest(current, [*per, "country_code", "period_year"])
+    return rows.select(*per, "country_code", "country_name", "sub_region", "period_year",
                        F.col("period_date").alias("latest_period_date"), "pop_phase3plus", "pop_phase3plus_low",
                        "pop_phase3plus_high")
 
@@ -228,36 +232,36 @@ def raw_population_checks(raw: DataFrame) -> DataFrame:
 
 def food_quality_checks(raw_population: DataFrame, raw_phases: DataFrame | None, staged: DataFrame,
                         phases: DataFrame | None, countries: DataFrame, fact: DataFrame,
-                        trends: DataFrame) -> DataFrame:
+                        trends: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The 33 declared food-security checks, each with its failure count and status."""
     R, E = quality.RowCheck, quality.ERROR
     parts = [quality.row_check_failures(raw_population, "raw_population", [
         R("country", "not_null"), R("projection_start", "not_null"), R("phase", "not_null"),
-        R("scenario", "not_null"), R("scenario", "accepted", values=POPULATION_SCENARIOS)])]
+        R("scenario", "not_null"), R("scenario", "accepted", values=POPULATION_SCENARIOS)], per)]
     if raw_phases is not None:
         parts.append(quality.row_check_failures(raw_phases, "raw_phases", [
-            R("country", "not_null"), R("projection_start", "not_null")]))
+            R("country", "not_null"), R("projection_start", "not_null")], per))
     parts.append(quality.row_check_failures(staged, "stg_population", [
         R("country_code", "not_null"), R("period_date", "not_null"), R("scenario", "not_null"),
-        R("population_estimate", "not_null"), R("scenario", "accepted", values=POPULATION_SCENARIOS)]))
+        R("population_estimate", "not_null"), R("scenario", "accepted", values=POPULATION_SCENARIOS)], per))
     if phases is not None:
         parts.append(quality.row_check_failures(phases, "stg_phases", [
             R("country_code", "not_null"), R("area_name", "not_null"), R("period_date", "not_null"),
-            R("ipc_phase", "not_null"), R("ipc_phase", "accepted", values=[1, 2, 3, 4, 5])]))
+            R("ipc_phase", "not_null"), R("ipc_phase", "accepted", values=[1, 2, 3, 4, 5])], per))
     parts += [
         quality.row_check_failures(countries, "dim_countries", [
-            R("country_code", "not_null"), R("country_name", "not_null"), R("sub_region", "not_null")]),
-        quality.unique_failures(countries, "dim_countries", "country_code", E),
+            R("country_code", "not_null"), R("country_name", "not_null"), R("sub_region", "not_null")], per),
+        quality.unique_failures(countries, "dim_countries", "country_code", E, per=per),
         quality.row_check_failures(fact, "fct_food_insecurity", [
             R("record_id", "not_null"), R("country_code", "not_null"), R("period_date", "not_null"),
             R("scenario", "not_null"), R("pop_phase3plus", "not_null"),
             R("scenario", "accepted", values=POPULATION_SCENARIOS),
-            R("pop_phase3plus", "non_negative", name="fct_food_insecurity:pop_phase3plus:non_negative")]),
-        quality.unique_failures(fact, "fct_food_insecurity", "record_id", E),
+            R("pop_phase3plus", "non_negative", name="fct_food_insecurity:pop_phase3plus:non_negative")], per),
+        quality.unique_failures(fact, "fct_food_insecurity", "record_id", E, per=per),
         quality.row_check_failures(trends, "dm_crisis_trends", [
-            R("country_code", "not_null"), R("period_year", "not_null"), R("pop_phase3plus", "not_null")]),
+            R("country_code", "not_null"), R("period_year", "not_null"), R("pop_phase3plus", "not_null")], per),
         quality.recency_failures(trends, "dm_crisis_trends", "country_code", "period_year", RECENCY_MIN_YEAR,
-                                 name="dm_crisis_trends:period_year:recent"),
+                                 name="dm_crisis_trends:period_year:recent", per=per),
     ]
     return quality.quality_report(parts)
 

@@ -69,7 +69,7 @@ def check_non_negative(df: DataFrame, col: str, keep: Sequence[str]) -> DataFram
     return df.where(F.col(col) < 0).select(*keep)
 
 
-def check_group_recency(df: DataFrame, key: str, col: str, minimum: int) -> DataFrame:
+def check_group_recency(df: DataFrame, key: str | list[str], col: str, minimum: int) -> DataFrame:
     """Groups whose greatest ``col`` is below ``minimum``; a group with no rows cannot be caught."""
     return (df.groupBy(key).agg(F.max(col).alias("latest")).where(F.col("latest") < minimum))
 
@@ -98,10 +98,13 @@ def _row_check_count(check: RowCheck) -> Column:
     raise ValueError(f"unknown row check kind {check.kind!r}")
 
 
-def row_check_failures(df: DataFrame, table: str, checks: Sequence[RowCheck]) -> DataFrame:
-    """All row-level checks of one table in one aggregation; one output row per check."""
+def row_check_failures(df: DataFrame, table: str, checks: Sequence[RowCheck], per: Sequence[str] = ()) -> DataFrame:
+    """All row-level checks of one table in one aggregation; one output row per check.
+
+    The columns ``per`` tell apart several states of the table, such as runs: each is checked by itself.
+    """
     aggs = [_row_check_count(c).cast("long").alias(f"_c{i}") for i, c in enumerate(checks)]
-    return df.agg(*aggs).select(_check_rows(table, checks, [F.col(f"_c{i}") for i in range(len(checks))]))
+    return df.groupBy(*per).agg(*aggs).select(*per, _check_rows(table, checks, [F.col(f"_c{i}") for i in range(len(checks))]))
 
 
 def _check_rows(table: str, checks: Sequence[RowCheck], failures: Sequence[Column]) -> Column:
@@ -132,16 +135,17 @@ def write_checked(df: DataFrame, table: str, checks: Sequence[RowCheck],
         _check_rows(table, checks, [F.lit(found).cast("long") for found in failures]))
 
 
-def unique_failures(df: DataFrame, table: str, col: str, severity: str = ERROR, by: Sequence[str] = ()) -> DataFrame:
-    """Number of distinct non-null values of ``col`` that occur more than once.
+def unique_failures(df: DataFrame, table: str, col: str, severity: str = ERROR, by: Sequence[str] = (),
+                    per: Sequence[str] = ()) -> DataFrame:
+    """Number of distinct non-null values of ``col`` that occur more than once (``per``: see ``row_check_failures``).
 
     Where ``col`` is a key never null that is made of other columns, name those in ``by``: they are grouped instead, nulls
     equal to nulls, which spares computing and shuffling the key's text.
     """
-    repeated = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1) if by
-                else check_unique(df, col))
-    return (repeated.agg(F.count(F.lit(1)).cast("long").alias("failures"))
-            .select(F.lit(f"{table}:{col}:unique").alias("check_name"), F.lit(severity).alias("severity"), "failures"))
+    rows = df if by else df.where(F.col(col).isNotNull())
+    repeated = rows.groupBy(*per, *(by or [col])).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
+    return (repeated.groupBy(*per).agg(F.count(F.lit(1)).cast("long").alias("failures"))
+            .select(*per, F.lit(f"{table}:{col}:unique").alias("check_name"), F.lit(severity).alias("severity"), "failures"))
 
 
 def relationship_failures(child: DataFrame, table: str, cols: Sequence[str], parent: DataFrame, key: str,
@@ -163,10 +167,10 @@ def relationship_failures(child: DataFrame, table: str, cols: Sequence[str], par
 
 
 def recency_failures(df: DataFrame, table: str, key: str, col: str, minimum: int, severity: str = ERROR,
-                     name: str | None = None) -> DataFrame:
-    """Number of groups whose latest ``col`` is below ``minimum``."""
-    return (check_group_recency(df, key, col, minimum).agg(F.count(F.lit(1)).cast("long").alias("failures"))
-              .select(F.lit(name or f"{table}:{col}:recency").alias("check_name"), F.lit(severity).alias("severity"),
+                     name: str | None = None, per: Sequence[str] = ()) -> DataFrame:
+    """Number of groups whose latest ``col`` is below ``minimum`` (``per``: see ``row_check_failures``)."""
+    return (check_group_recency(df, [*per, key], col, minimum).groupBy(*per).agg(F.count(F.lit(1)).cast("long").alias("failures"))
+              .select(*per, F.lit(name or f"{table}:{col}:recency").alias("check_name"), F.lit(severity).alias("severity"),
                       "failures"))
 
 
