@@ -1,5 +1,7 @@
 """Physical plans have the intended shape: pushed filters, broadcast lookups, pruned partitions, no Python."""
 
+import uuid
+
 import pytest
 
 from tidewater.plans import food, messages, rides, taxi
@@ -54,3 +56,14 @@ def test_sessions_range_partition_routes(spark, small):
     events = M.ride_events(read_table(spark, small, "green_ride_messages"))
     plan = _plan(session_pieces(events, ["PULocationID", "DOLocationID"], "event_time", 300))
     assert "rangepartitioning(PULocationID" in plan
+
+
+@pytest.mark.parametrize("query", [taxi.parquet_file_sizes, taxi.repartitioned_trip_write, taxi.enriched_valid_trips])
+def test_even_files_are_written_without_shuffling_rows(spark, small, query):
+    group = f"{query.__name__} {uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, group)
+    query(spark, small)
+    tracker = spark.sparkContext.statusTracker()
+    _schema, _deal, write = [tracker.getJobInfo(job).stageIds for job in sorted(tracker.getJobIdsForGroup(group))[:3]]
+    spark.sparkContext.setJobGroup("other", "other")
+    assert [tracker.getStageInfo(stage).numTasks for stage in write] == [4]
