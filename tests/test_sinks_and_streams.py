@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater import sinks
 from tidewater.plans import messages, rides
+from tidewater.session import work_root
 from tidewater.sources.tables import read_table
 from tidewater.streaming import counts
 
@@ -31,6 +32,18 @@ def test_repartitioned_write_is_even_and_overwrites(spark, small, scratch):
     assert abs(report.mean_size_mb - sum(sizes) / 4 / 1048576) < 1e-12
 
 
+def test_dealt_times_take_little_space(spark, scratch):
+    seconds = spark.range(40000, numPartitions=1).select((F.col("id") * 7919 % 40000).alias("second"))
+    trips = seconds.select(F.timestamp_seconds(F.col("second") + 1.7e9).alias("pickup"))
+    dealt = os.path.join(work_root(spark), "tidewater", "dealt_rows")
+    before = set(os.listdir(dealt)) if os.path.exists(dealt) else set()
+    stored = sinks.write_repartitioned(trips, f"{scratch}/trips", 4)
+    [run] = set(os.listdir(dealt)) - before
+    size = sinks.file_size_report(spark, f"{dealt}/{run}").first().total_bytes
+    assert size < 40000 * 2
+    assert stored.exceptAll(trips).isEmpty() and stored.count() == 40000
+
+
 def test_append_doubles_and_replace_does_not(spark, scratch):
     df = spark.createDataFrame([(1, None), (1, None)], "a int, b double")
     path = os.path.join(scratch, "t")
