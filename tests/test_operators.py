@@ -325,3 +325,19 @@ def test_checks_counted_while_writing_equal_those_of_the_stored_table(spark, scr
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(rows, key=str)
     assert [r.failures for r in failures.collect()] == ([1, 2, 2] if rows else [0, 0, 0])
     assert failures.collect() == quality.row_check_failures(stored, "t", checks).collect()
+
+
+def test_whole_hundredths_sum_like_decimals(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from tidewater.functions.columns import exact_sum
+
+    amounts = [0.1, 0.2, 0.07, 1.005, -3.15, -0.0, 99999.99, 100000.01, 123456789.123, float("nan"), None]
+    rows = spark.createDataFrame([(a,) for a in amounts], "v double")
+    assert rows.agg(exact_sum("v")).first()[0] == float(sum(Decimal(repr(a)) for a in amounts if a is not None and a == a))
+
+    pairs = [(t / 100, f / 100) for t in (-5, 0, 1, 7, 125, 550, 1999) for f in (1, 3, 8, 800, 3520, 99999)]
+    found = spark.createDataFrame(pairs, "tip_amount double, fare_amount double").select("*", T.tip_pct().alias("pct")).collect()
+    for tip, fare, pct in found:
+        exact = Decimal(repr(tip)) * 100 / Decimal(repr(fare))
+        assert pct == float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP))

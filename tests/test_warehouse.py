@@ -68,6 +68,18 @@ def test_a_load_that_stops_halfway_changes_nothing(spark, scratch, monkeypatch):
     assert loads.count() == 2 and spark.table("dm_monthly_zone_revenue").first().total_trips == 2
 
 
+def test_a_load_sums_only_its_own_trips(spark, scratch, monkeypatch):
+    zones = spark.createDataFrame([(1, "Queens", "Airport", "Boro Zone"), (2, "Bronx", "Park", "Boro Zone")],
+                                  "LocationID int, Borough string, Zone string, service_zone string")
+    summed, parts = [], T.zone_revenue_parts
+    monkeypatch.setattr(T, "zone_revenue_parts", lambda fact, *tip: summed.append(fact.count()) or parts(fact, *tip))
+    for trips in (3, 1):
+        day = dt.datetime(2024, 1, 5, tzinfo=UTC)
+        warehouse.load_month(_trips(spark, *[(day, 2.0, 1, 0.1)] * trips), zones, scratch, dt.date(2024, 1, 1))
+    revenue = spark.table("dm_monthly_zone_revenue").first()
+    assert summed == [3, 1] and (revenue.total_trips, revenue.total_revenue) == (4, 0.4)
+
+
 def test_filters_find_every_stored_key_and_few_others(spark):
     keys = spark.range(20000).select("id", (F.col("id") % 3).alias("month"))
     filters = repeats.key_filters(keys.where("id < 10000"), ["id"], "month", 10000).withColumn("load", F.lit("a"))

@@ -6,6 +6,7 @@ All of them are built from ``pyspark.sql.functions`` so they stay inside whole-s
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,13 +56,31 @@ def exact(c) -> Column:
     return F.when(F.abs(value) < LARGEST, value).cast(EXACT)
 
 
+def hundredths(c) -> Column:
+    """Amounts of whole hundredths below 100,000 as the number of these, a long; null for all others.
+
+    Most money is such an amount. Whole numbers are as exact as decimals and much faster.
+    """
+    value = nan_to_null(c)
+    whole = F.rint(value * 100)
+    return F.when((F.abs(value) < 1e5) & (whole / 100 == value), whole.cast("long"))
+
+
+def _decimal_sum(c) -> Column:
+    """The sum of ``exact`` amounts; only those that are no whole hundredths are added as decimals."""
+    whole = hundredths(c)
+    most = F.sum(whole).cast("decimal(20,0)") * F.lit(Decimal("0.01"))
+    others = F.sum(F.when(whole.isNull(), exact(c)))
+    return F.coalesce(most + others, most, others).cast("decimal(34,9)")
+
+
 def exact_sum(c) -> Column:
     """Order-independent sum of a double column, returned as double (null when no values).
 
     Absurdly large and infinite amounts do not fit the exact type; they are summed as doubles and added.
     """
     value = nan_to_null(c)
-    usual, huge = F.sum(exact(c)).cast("double"), F.sum(F.when(F.abs(value) >= LARGEST, value))
+    usual, huge = _decimal_sum(c).cast("double"), F.sum(F.when(F.abs(value) >= LARGEST, value))
     return F.coalesce(usual + huge, usual, huge)
 
 
@@ -70,13 +89,24 @@ def exact_mean(c) -> Column:
     return F.try_divide(exact_sum(c), F.count(nan_to_null(c)).cast("double"))
 
 
-def sum_parts(c: str, name: str) -> list[Column]:
-    """Aggregates from which ``rounded_sum`` and ``rounded_mean`` are made; parts of several groups can be added up."""
+def sum_parts(c, name: str) -> list[Column]:
+    """Aggregates from which sums and means are made (``parts_sum``, ``parts_mean``, ``rounded_sum``, ``rounded_mean``); parts of several groups can be added up."""
     value = nan_to_null(c)
-    return [F.sum(exact(c)).alias(name), F.sum(F.when(F.abs(value) >= LARGEST, value)).alias(f"{name}_huge"),
+    return [_decimal_sum(c).alias(name), F.sum(F.when(F.abs(value) >= LARGEST, value)).alias(f"{name}_huge"),
             F.count(value).alias(f"{name}_n")]
 
 
+def parts_sum(name: str) -> Column:
+    """What ``exact_sum`` gives, from the parts stored under ``name``."""
+    usual, huge = F.col(name).cast("double"), F.col(f"{name}_huge")
+    return F.coalesce(usual + huge, usual, huge)
+
+
+def parts_mean(name: str) -> Column:
+    """What ``exact_mean`` gives, from the parts stored under ``name``."""
+    return F.try_divide(parts_sum(name), F.col(f"{name}_n").cast("double"))
+
+
 def rounded_sum(name: str, places: int = 2) -> Column:
     """The sum whose parts are stored under ``name``, rounded half away from zero; exact unless an amount is absurdly large."""
     usual, huge = F.col(name), F.col(f"{name}_huge")

@@ -39,22 +39,27 @@ def possible_repeats(keys: DataFrame, columns: Sequence[str], group: str, filter
     return found.select(*keys.columns).distinct()
 
 
+def count_keys(rows: DataFrame, columns: Sequence[str], group: str, marks: Sequence[str]) -> DataFrame:
+    """One row for each key (``group`` and ``columns``, null equal to null), with the number of rows where each mark is true."""
+    return rows.groupBy(group, *columns).agg(*[F.count_if(m).alias(m) for m in marks])
+
+
 def newly_repeated(new: DataFrame, columns: Sequence[str], group: str, marks: Sequence[str], stored: DataFrame | None,
                    filters: DataFrame | None) -> DataFrame:
-    """How many keys occur more than once since the rows ``new`` came in, but did not before.
+    """How many keys occur more than once since the rows counted in ``new`` came in, but did not before.
 
-    ``columns`` make up the key, null equal to null. Each of the boolean columns ``marks`` counts only the rows where it is
-    true. ``stored`` and ``filters`` hold the keys of earlier loads and their filters (None: there are none). One row, with a
-    column for each mark.
+    ``new`` and ``stored`` come from ``count_keys``, the latter from each earlier load, with the ``filters`` of their keys (None:
+    there are none). One row, with a column for each mark.
     """
     keys = [group, *columns]
-    counts = new.groupBy(*keys).agg(*[F.count_if(m).alias(m) for m in marks])
-    before = {m: F.lit(0) for m in marks}
+    counts, before = new, {m: F.lit(0) for m in marks}
     if stored is not None:
-        maybe = lookup(possible_repeats(counts.select(*keys), columns, group, filters))
+        groups = [row[0] for row in new.select(group).distinct().collect()]
+        stored, filters = stored.where(F.col(group).isin(groups)), filters.where(F.col(group).isin(groups))
+        maybe = lookup(possible_repeats(new.select(*keys), columns, group, filters))
         same = [stored[k].eqNullSafe(maybe[k]) for k in keys]
-        known = (stored.join(maybe, same, "left_semi").groupBy(*keys).agg(*[F.count_if(m).alias(f"_{m}") for m in marks]))
-        known = known.withColumnsRenamed({k: f"_{k}" for k in keys})
-        counts = counts.join(known, [counts[k].eqNullSafe(known[f"_{k}"]) for k in keys], "left")
+        known = stored.join(maybe, same, "left_semi").groupBy(*keys).agg(*[F.sum(m).alias(f"_{m}") for m in marks])
+        known = lookup(known.withColumnsRenamed({k: f"_{k}" for k in keys}))
+        counts = new.join(known, [new[k].eqNullSafe(known[f"_{k}"]) for k in keys], "left")
         before = {m: F.coalesce(f"_{m}", F.lit(0)) for m in marks}
     return counts.agg(*[F.count_if((before[m] <= 1) & (F.col(m) > 0) & (before[m] + F.col(m) > 1)).alias(m) for m in marks])

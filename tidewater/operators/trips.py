@@ -16,7 +16,10 @@ from tidewater.functions.columns import (
     exact,
     exact_mean,
     exact_sum,
+    hundredths,
     nan_to_null,
+    parts_mean,
+    parts_sum,
     payment_label,
     round_to_long,
     rounded_mean,
@@ -35,6 +38,9 @@ TRIP_COLUMNS = [
     "Airport_fee",
 ]
 
+#: What the revenue mart tells apart besides months.
+ZONE_KEYS = ["taxi_type", "pickup_locationid", "pickup_borough", "pickup_zone", "pickup_service_zone"]
+
 #: Boroughs a zone may belong to.
 ACCEPTED_BOROUGHS = ["Manhattan", "Queens", "Brooklyn", "Bronx", "Staten Island", "EWR", "Unknown"]
 
@@ -245,13 +251,17 @@ def billable(df: DataFrame) -> Column:
 def tip_pct() -> Column:
     """100 x tip / fare rounded half away from zero to 2 decimals; 0 when fare <= 0.
 
-    Computed in decimals, so no binary fraction tips a half. Amounts too large or too fine for these are divided as doubles.
+    Computed in whole hundredths or decimals, so no binary fraction tips a half. Amounts too large or too fine for these are
+    divided as doubles.
     """
     tip, fare = F.col("tip_amount"), F.col("fare_amount")
     fits = (exact(tip).cast("double") == tip) & (exact(fare).cast("double") == fare)
     ratio = F.when(fits, F.round(F.try_divide(exact(tip) * F.lit(100), exact(fare)), 2).cast("double")).otherwise(
         F.round(F.try_divide(tip * 100.0, fare), 2))
-    return F.when(fare > 0, ratio).when(fare.isNotNull(), 0.0)
+    tips, fares = hundredths(tip), hundredths(fare)
+    rounded = F.call_function("div", F.abs(tips) * 20000 + fares, fares * 2)  # hundredths of a percent, half away from zero
+    quick = F.when(tips < 0, -rounded).otherwise(rounded) / 100
+    return F.when((fares > 0) & tips.isNotNull(), quick).when(fare > 0, ratio).when(fare.isNotNull(), 0.0)
 
 
 def fact_trips(staged: DataFrame, zones: DataFrame) -> DataFrame:
@@ -282,25 +292,43 @@ def fact_trips(staged: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def zone_revenue_parts(fact: DataFrame, tip: Column | None = None) -> DataFrame:
+    """Sums and counts per UTC pickup month and pickup zone from which ``zone_revenue`` makes its measures.
+
+    ``tip``: the tip percentage of a trip, where it is stored already.
+    """
+    return fact.groupBy(F.date_trunc("month", "pickup_datetime").alias("revenue_month"), *ZONE_KEYS).agg(
+        F.count(F.lit(1)).alias("total_trips"), F.sum("passenger_count").alias("total_passengers"),
+        *sum_parts("trip_distance", "distance"), F.sum("trip_duration_minutes").alias("minutes"),
+        F.count("trip_duration_minutes").alias("minutes_n"), *sum_parts("fare_amount", "fare"),
+        *sum_parts("tip_amount", "tips"), *sum_parts("tolls_amount", "tolls"), *sum_parts("total_amount", "revenue"),
+        *sum_parts(tip_pct() if tip is None else tip, "tip_pct"),
+        F.count_if(F.col("payment_type") == 1).alias("credit_card_trips"),
+        F.count_if(F.col("payment_type") == 2).alias("cash_trips"))
+
+
+def add_revenue_parts(parts: DataFrame) -> DataFrame:
+    """Add up the ``zone_revenue_parts`` of several sets of trips."""
+    keys = ["revenue_month", *ZONE_KEYS]
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in keys])
+
+
+def zone_revenue(parts: DataFrame) -> DataFrame:
+    """The measures of the revenue mart from their parts."""
+    return parts.select(
+        "revenue_month", *ZONE_KEYS, "total_trips", "total_passengers",
+        parts_sum("distance").alias("total_distance_miles"), parts_mean("distance").alias("avg_distance_miles"),
+        F.try_divide(F.col("minutes").cast("double"), F.col("minutes_n").cast("double")).alias("avg_duration_minutes"),
+        parts_sum("fare").alias("total_fare"), parts_sum("tips").alias("total_tips"), parts_sum("tolls").alias("total_tolls"),
+        parts_sum("revenue").alias("total_revenue"), parts_mean("revenue").alias("avg_revenue_per_trip"),
+        parts_mean("tip_pct").alias("avg_tip_pct"), "credit_card_trips", "cash_trips")
+
+
 def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     """Revenue mart: one row per UTC pickup month and pickup zone with trip, passenger, distance, duration,
     money and tip measures. Means are exact sums over counts; ``avg_tip_pct`` averages the per-trip,
     already rounded percentages."""
-    return (fact.groupBy(F.date_trunc("month", "pickup_datetime").alias("revenue_month"), "taxi_type",
-                         "pickup_locationid", "pickup_borough", "pickup_zone", "pickup_service_zone")
-                .agg(F.count(F.lit(1)).alias("total_trips"),
-                     F.sum("passenger_count").alias("total_passengers"),
-                     exact_sum("trip_distance").alias("total_distance_miles"),
-                     exact_mean("trip_distance").alias("avg_distance_miles"),
-                     F.avg("trip_duration_minutes").alias("avg_duration_minutes"),
-                     exact_sum("fare_amount").alias("total_fare"),
-                     exact_sum("tip_amount").alias("total_tips"),
-                     exact_sum("tolls_amount").alias("total_tolls"),
-                     exact_sum("total_amount").alias("total_revenue"),
-                     exact_mean("total_amount").alias("avg_revenue_per_trip"),
-                     exact_mean(tip_pct()).alias("avg_tip_pct"),
-                     F.count_if(F.col("payment_type") == 1).alias("credit_card_trips"),
-                     F.count_if(F.col("payment_type") == 2).alias("cash_trips")))
+    return zone_revenue(zone_revenue_parts(fact))
 
 
 def monthly_borough_revenue(fact: DataFrame) -> DataFrame:

@@ -19,8 +19,9 @@ from tidewater import sinks
 from tidewater.functions.columns import exact_sum
 from tidewater.operators import trips as T
 from tidewater.operators.quality import WARN, quality_report
-from tidewater.operators.repeats import key_filters, newly_repeated
+from tidewater.operators.repeats import count_keys, key_filters, newly_repeated
 from tidewater.plans.taxi import FACT_COLUMNS, TRIP_KEY, declared_checks
+from tidewater.session import setting
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +61,8 @@ def load_month(trips: DataFrame, zones: DataFrame, warehouse: str, file_month: d
     """Load one monthly file and bring the tables in the folder ``warehouse`` up to date.
 
     ``raw_trips`` gets the file's rows unchanged and ``fact_trips`` their fact rows, so a month loaded twice has its rows
-    twice. ``monthly_zone_revenue`` is computed anew for the pickup months that the file touches. The declared checks look
+    twice. ``monthly_zone_revenue`` is added up anew for the pickup months that the file touches, from the sums that each load
+    kept of its own trips. The declared checks look
     at the new rows; repeated trip keys are also sought among the stored keys of the same months. Failures are logged and
     undo nothing. Returns the table ``loads``, one row for each file loaded so far.
     """
@@ -68,18 +70,21 @@ def load_month(trips: DataFrame, zones: DataFrame, warehouse: str, file_month: d
     loads = [*earlier, load]
 
     def store(df: DataFrame, table: str) -> DataFrame:
-        df.write.parquet(f"{warehouse}/{table}/load={load}")
+        with setting(spark, sinks.TIMESTAMP_FORM, "TIMESTAMP_MICROS"):
+            df.write.parquet(f"{warehouse}/{table}/load={load}")
         return spark.read.schema(df.schema).parquet(f"{warehouse}/{table}/load={load}")
 
     raw = store(trips, "raw_trips")
     staged = T.stage_trips(raw)
-    fact = sinks.write_partitioned(T.fact_trips(staged, zones), f"{warehouse}/fact_trips/load={load}", "pickup_datetime",
-                                   ["vendorid", "payment_type"], month_col=PICKUP_MONTH)
+    with setting(spark, sinks.TIMESTAMP_FORM, "TIMESTAMP_MICROS"):  # nearly all trips of a file are of one month
+        fact = sinks.write_partitioned(T.fact_trips(staged, zones), f"{warehouse}/fact_trips/load={load}", "pickup_datetime",
+                                       ["vendorid", "payment_type"], month_col=PICKUP_MONTH, rebalance=False)
     dimension = store(T.dim_zones(zones), "dim_zones")
 
-    months = [row[0] for row in fact.select(PICKUP_MONTH).distinct().collect()]
-    all_facts = read_loads(spark, warehouse, "fact_trips", loads, fact.schema)
-    revenue = T.monthly_zone_revenue(all_facts.where(F.col(PICKUP_MONTH).isin(months)))
+    parts = store(T.zone_revenue_parts(fact, F.col("tip_pct")), "revenue_parts")
+    months = [row[0] for row in parts.select(F.to_date("revenue_month")).distinct().collect()]
+    all_parts = read_loads(spark, warehouse, "revenue_parts", loads, parts.schema).drop("load")
+    revenue = T.zone_revenue(T.add_revenue_parts(all_parts.where(F.to_date("revenue_month").isin(months))))
     if earlier:  # a small table: one row for each zone and month
         kept = read_loads(spark, warehouse, "monthly_zone_revenue", earlier[-1:], revenue.schema).drop("load")
         revenue = revenue.unionByName(kept.where(~F.col("revenue_month").cast("date").isin(months)))
@@ -89,10 +94,11 @@ def load_month(trips: DataFrame, zones: DataFrame, warehouse: str, file_month: d
         return df.select(*TRIP_KEY, F.trunc("pickup_datetime", "month").alias("month"),
                          *[F.lit(table == t).alias(t) for t in ("stg", "fact")])
 
-    keys = store(trip_keys("stg", staged).unionByName(trip_keys("fact", fact)), "trip_keys")
-    staged_rows = keys.where("stg").count()
+    keys = store(count_keys(trip_keys("stg", staged).unionByName(trip_keys("fact", fact)), TRIP_KEY, "month", ["stg", "fact"]),
+                 "key_counts")
+    staged_rows = keys.agg(F.coalesce(F.sum("stg"), F.lit(0))).first()[0]
     filters = key_filters(keys, TRIP_KEY, "month", max(staged_rows, 1))
-    repeats = newly_repeated(keys, TRIP_KEY, "month", ["stg", "fact"], read_loads(spark, warehouse, "trip_keys", earlier, keys.schema),
+    repeats = newly_repeated(keys, TRIP_KEY, "month", ["stg", "fact"], read_loads(spark, warehouse, "key_counts", earlier, keys.schema),
                              read_loads(spark, warehouse, "key_filters", earlier, filters.schema)).first()
     store(filters, "key_filters")
     repeated = [spark.range(1).select(F.lit(f"{table}:tripid:unique").alias("check_name"), F.lit(WARN).alias("severity"),
@@ -110,7 +116,7 @@ def load_month(trips: DataFrame, zones: DataFrame, warehouse: str, file_month: d
 
     T.stage_trips(read_loads(spark, warehouse, "raw_trips").drop("load")).createOrReplaceTempView("stg_yellow_tripdata")
     dimension.createOrReplaceTempView("dim_zones")
-    all_facts.select(*FACT_COLUMNS).createOrReplaceTempView("fact_trips")
+    read_loads(spark, warehouse, "fact_trips", loads, fact.schema).select(*FACT_COLUMNS).createOrReplaceTempView("fact_trips")
     read_loads(spark, warehouse, "monthly_zone_revenue", [load], revenue.schema).drop("load").createOrReplaceTempView("dm_monthly_zone_revenue")
     for check in check_results(spark, warehouse).where("status <> 'pass'").collect():
         log.warning("%s: check %s: %s failures (%s)", file_month, check.check_name, check.failures, check.status)
