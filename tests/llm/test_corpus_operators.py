@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -153,6 +154,19 @@ def test_packing_keeps_every_token_once(spark, texts):
         assert sum(n for _, n in places) <= 64
 
 
+def test_packing_looks_up_each_word_once_in_a_run_of_texts(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    looked_up, find = [], packing.WordEncoder._word
+    monkeypatch.setattr(packing, "REMEMBERED", 2)
+    monkeypatch.setattr(packing.WordEncoder, "_word", lambda self, word: looked_up.append(word) or find(self, word))
+    texts = ["one two, three", None, "", "three  \u00e9t\u00e9 two,\n", "\tone two, Four"]
+    ids = list(packing.WordEncoder(path).encode(pa.array(texts)))
+    plain = tokenizers.Tokenizer.from_file(path)
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert sorted(filter(None, looked_up)) == sorted(["one", "two,", "three", "\u00e9t\u00e9", "Four"])
+
+
 def test_best_fit_takes_the_tightest_window():
     draw = random.Random(1)
     sizes = [draw.randint(1, 63) for _ in range(500)]

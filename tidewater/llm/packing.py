@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
-import re
+import struct
 import unicodedata
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.texts import text_runs
+
 #: Bytes of token ids that a task holds back before it packs them.
 POOL_BYTES = 48 << 20
 #: Bytes of text that a task gets at least, if there are as many: its last sequence stays part-filled.
 TASK_BYTES = 8 << 20
+#: Bytes of text whose words are looked up together.
+RUN_BYTES = 2 << 20
 #: Words whose ids a worker remembers.
 REMEMBERED = 400_000
 
 SCHEMA = ("doc_id bigint, start bigint, ids binary, length bigint, doc_tokens bigint, sequence_id bigint, "
           "offset bigint")
 
-_TAIL = re.compile(r"(?<=[^\W_])[.,!?;:$#%&*]+$")
+#: Marks that are tokenized apart from the word that they follow.
+MARKS = ".,!?;:$#%&*"
+#: The letter that stands for each byte in a byte-level vocabulary: its own if it prints, else one from U+0100 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(sorted({*range(256)} - {*_PRINTED}))}
 _encoders: dict[tuple[str, int], WordEncoder] = {}
 
 
@@ -44,36 +54,44 @@ class Remembered(dict):
 class WordEncoder:
     """Token ids of whole texts, for tokenizers that drop white space and treat each word by itself.
 
-    Texts repeat most of their words, so a word's ids are looked up after the first time. Plain lower-case words go
+    Texts repeat most of their words, so each different word of a run of texts is looked up once. Plain lower-case words go
     straight to the vocabulary model, all else through the tokenizer's full pipeline. Ids are little-endian unsigned
     32-bit integers.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words = Remembered(self._word)
         self.stems = Remembered(self._stem)
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.split()))
-
-    def _word(self, word: bytes) -> bytes:
-        word = word.decode()
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text in turn; a null text has none."""
+        for first, last, _, _ in text_runs(texts, RUN_BYTES):
+            split = pc.ascii_split_whitespace(texts.slice(first, last - first).cast(pa.large_string()).fill_null(""))
+            words = split.flatten().dictionary_encode()
+            found = map(self._word, words.dictionary.to_numpy(zero_copy_only=False))
+            ids = pa.array(found, pa.large_binary()).take(words.indices)
+            data = (ids.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+            ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids))])[split.offsets].tolist()
+            for start, end in pairwise(ends):
+                yield data[start:end]
+
+    def _word(self, word: str) -> bytes:
         if word.isascii() and "<" not in word:  # special tokens are only such in their own letter case
             word = word.lower()
-        tail = _TAIL.search(word)
-        return self.stems[word[:tail.start()]] + self.stems[tail.group()] if tail else self.stems[word]
+        stem = word.rstrip(MARKS)
+        if stem == word or not stem[-1:].isalnum():
+            return self.stems[word]
+        return self.stems[stem] + self.stems[word[len(stem):]]
 
     def _stem(self, stem: str) -> bytes:
         if stem.isalpha() and stem.islower() and unicodedata.is_normalized("NFC", stem):
-            mapped = stem if stem.isascii() else self.letters.pre_tokenize_str(stem)[0][0]
+            mapped = stem if stem.isascii() else stem.encode().decode("latin-1").translate(BYTE_LETTERS)
             found = [token.id for token in self.tokenizer.model.tokenize(mapped)]
         else:
             found = self.tokenizer.encode(stem, add_special_tokens=False).ids
-        return np.array(found, "<u4").tobytes()
+        return struct.pack(f"<{len(found)}I", *found)
 
 
 def encoder(path: str) -> WordEncoder:
@@ -154,9 +172,8 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, length: int, end_id
         sequence += 1 + max(number for number, _ in places)
 
     for batch in batches:
-        texts = batch["text"].cast(pa.large_binary())
-        for doc, text in zip(batch["doc_id"].to_pylist(), texts):
-            ids = encode(text.as_py() or b"") + end
+        for doc, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+            ids += end
             total = len(ids) // 4
             whole = len(ids) // window * window
             for at in range(0, whole, window):
