@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater import sinks
-from tidewater.plans import messages, rides
+from tidewater.plans import messages, rides, taxi
 from tidewater.session import work_root
 from tidewater.sources.tables import read_table
 from tidewater.streaming import counts
@@ -44,6 +44,21 @@ def test_dealt_times_take_little_space(spark, scratch):
     assert stored.exceptAll(trips).isEmpty() and stored.count() == 40000
 
 
+def test_only_stored_columns_of_valid_trips_are_dealt(spark, scratch):
+    (spark.range(100).selectExpr("1L VendorID", "timestamp_seconds(id * 3600) tpep_pickup_datetime",
+                                 "timestamp_seconds(id * 3600 + 90) tpep_dropoff_datetime", "1D passenger_count", "2D trip_distance",
+                                 "3L PULocationID", "4L DOLocationID", "id * 1D fare_amount", "id * 2D total_amount")
+          .write.parquet(f"{scratch}/yellow_trips.parquet"))
+    dealt = os.path.join(work_root(spark), "tidewater", "dealt_rows")
+    before = set(os.listdir(dealt)) if os.path.exists(dealt) else set()
+    stored = taxi.enriched_valid_trips(spark, scratch)
+    [run] = set(os.listdir(dealt)) - before
+    derived = ["pickup_date", "pickup_hour", "trip_duration_min"]
+    assert set(spark.read.parquet(f"{dealt}/{run}").columns) == {*stored.columns, "_file"} - {*derived}
+    rows = sorted(stored.select("fare_amount", *derived).collect())
+    assert rows == [(i, dt.date(1970, 1, 1 + i // 24), i % 24, 1.5) for i in range(1, 100)]
+
+
 def test_append_doubles_and_replace_does_not(spark, scratch):
     df = spark.createDataFrame([(1, None), (1, None)], "a int, b double")
     path = os.path.join(scratch, "t")

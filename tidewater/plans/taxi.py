@@ -71,8 +71,8 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
 def enriched_valid_trips(spark: SparkSession, root: str) -> DataFrame:
     """Valid trips with pickup date, hour and duration, stored as 4 even Parquet files; logs the audit."""
     trips = _trips(spark, root)
-    stored = sinks.write_repartitioned(T.enriched_valid_trips(trips), run_dir(spark, "enriched_valid_trips"),
-                                       OUTPUT_FILES)
+    valid = T.select_trip_columns(T.enriched_valid_trips(trips))
+    stored = sinks.write_repartitioned(valid, run_dir(spark, "enriched_valid_trips"), OUTPUT_FILES, T.enrich_trip_times)
     # Both counts come from Parquet footers (no filter), so the audit costs no further pass over the data.
     total, valid = trips.count(), stored.count()
     log.info("valid trip audit: total=%s valid=%s dropped=%s", total, valid, total - valid)
