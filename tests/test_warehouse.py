@@ -86,3 +86,26 @@ def test_filters_find_every_stored_key_and_few_others(spark):
     more = repeats.key_filters(keys.where("id between 10000 and 10004"), ["id"], "month", 5).withColumn("load", F.lit("b"))
     found = {r.id for r in repeats.possible_repeats(keys, ["id"], "month", filters.unionByName(more)).collect()}
     assert found >= set(range(10005)) and len(found) < 11000
+
+
+def test_repeated_keys_are_searched_once(spark, monkeypatch):
+    def counted(*ids):
+        return repeats.count_keys(spark.createDataFrame([(i, 1) for i in ids], "id long, month int").withColumn("seen", F.lit(True)),
+                                  ["id"], "month", ["seen"])
+
+    plans, lookup = [], repeats.lookup
+    monkeypatch.setattr(repeats, "lookup", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or lookup(df))
+    stored, new = counted(1, 2, 2, 3, None), counted(2, 3, 4, 4, 5, None)
+    filters = repeats.key_filters(stored, ["id"], "month", 5).withColumn("load", F.lit("a"))
+    found = repeats.newly_repeated(new, ["id"], "month", ["seen"], stored.withColumn("load", F.lit("a")), filters)
+    assert found.first().seen == 3  # 3, 4 and the missing id; 2 was repeated before
+    assert len(plans) == 3 and not any("Join" in plan for plan in plans), "a search would run for its size and again for its rows"
+
+
+def test_a_file_without_trips_is_loaded(spark, scratch):
+    zones = spark.createDataFrame([(1, "Queens", "Airport", "Boro Zone")], "LocationID int, Borough string, Zone string, service_zone string")
+    none = _trips(spark, (dt.datetime(2024, 1, 5, tzinfo=UTC), 2.0, 1, 10.0)).where("VendorID = 9")
+    for trips in (none, none):
+        loads = warehouse.load_month(trips, zones, scratch, None)
+    assert sorted(map(tuple, loads.collect())) == [(None, 0, 0, 0, None)] * 2
+    assert {r.failures for r in warehouse.check_results(spark, scratch).collect()} == {0}

taxi_warehouse_run: count rows while writing them, search repeated keys once

Symptom: Each monthly load read its new rows again for every count and check, and ran the search for repeated trip keys three times.
Evidence: Event log of three loads (January, February, January again) from 4.2 million trips: 49.9 million rows read, 274 MB shuffled. The search ran once for each size check before its broadcast joins and once for the result.
Fix: Row counts, revenue and the checks of fact and zone rows are observed while these are written. Keys that may repeat are stored before their size is checked and they are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2819 -> 2409 s, shuffle 3.64 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 11.65 -> 7.56 GB, longest task 47 -> 29 s, peak JVM execution memory of a task 940 -> 940 MB; at 6 GB of input CPU 14903 -> 10050 s, shuffle 29.50 -> 16.68 GB, spill 22.57 -> 22.57 GB, read 68.69 -> 44.40 GB, longest task 125 -> 77 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 2798 -> 2392 s, shuffle 3.64 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 11.64 -> 7.55 GB, longest task 46 -> 31 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.generic import lookup
+from tidewater.session import run_dir
 
 #: With 16 bits a key, about one new key in 16 is compared for nothing.
 BITS_PER_KEY = 16
@@ -44,22 +45,30 @@ def count_keys(rows: DataFrame, columns: Sequence[str], group: str, marks: Seque
     return rows.groupBy(group, *columns).agg(*[F.count_if(m).alias(m) for m in marks])
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder and read back, as both the check of its size and the join after it need it."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def newly_repeated(new: DataFrame, columns: Sequence[str], group: str, marks: Sequence[str], stored: DataFrame | None,
-                   filters: DataFrame | None) -> DataFrame:
+                   filters: DataFrame | None, new_filters: DataFrame | None = None) -> DataFrame:
     """How many keys occur more than once since the rows counted in ``new`` came in, but did not before.
 
     ``new`` and ``stored`` come from ``count_keys``, the latter from each earlier load, with the ``filters`` of their keys (None:
-    there are none). One row, with a column for each mark.
+    there are none). ``new_filters``: those of the new keys, if they are stored; they name the groups in far fewer rows. One
+    row, with a column for each mark.
     """
     keys = [group, *columns]
     counts, before = new, {m: F.lit(0) for m in marks}
     if stored is not None:
-        groups = [row[0] for row in new.select(group).distinct().collect()]
+        groups = [row[0] for row in (new if new_filters is None else new_filters).select(group).distinct().collect()]
         stored, filters = stored.where(F.col(group).isin(groups)), filters.where(F.col(group).isin(groups))
-        maybe = lookup(possible_repeats(new.select(*keys), columns, group, filters))
+        maybe = lookup(_stored(possible_repeats(new.select(*keys), columns, group, filters), "possible_repeats"))
         same = [stored[k].eqNullSafe(maybe[k]) for k in keys]
         known = stored.join(maybe, same, "left_semi").groupBy(*keys).agg(*[F.sum(m).alias(f"_{m}") for m in marks])
-        known = lookup(known.withColumnsRenamed({k: f"_{k}" for k in keys}))
+        known = lookup(_stored(known.withColumnsRenamed({k: f"_{k}" for k in keys}), "known_keys"))
         counts = new.join(known, [new[k].eqNullSafe(known[f"_{k}"]) for k in keys], "left")
         before = {m: F.coalesce(f"_{m}", F.lit(0)) for m in marks}
     return counts.agg(*[F.count_if((before[m] <= 1) & (F.col(m) > 0) & (before[m] + F.col(m) > 1)).alias(m) for m in marks])

@@ -11,16 +11,16 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater import sinks
 from tidewater.functions.columns import exact_sum
 from tidewater.operators import trips as T
-from tidewater.operators.quality import WARN, quality_report
+from tidewater.operators.quality import WARN, quality_report, row_check_failures, write_checked
 from tidewater.operators.repeats import count_keys, key_filters, newly_repeated
-from tidewater.plans.taxi import FACT_COLUMNS, TRIP_KEY, declared_checks
+from tidewater.plans.taxi import FACT_COLUMNS, ROW_CHECKS, TRIP_KEY, declared_checks
 from tidewater.session import setting
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,8 @@ def load_month(trips: DataFrame, zones: DataFrame, warehouse: str, file_month: d
     twice. ``monthly_zone_revenue`` is added up anew for the pickup months that the file touches, from the sums that each load
     kept of its own trips. The declared checks look
     at the new rows; repeated trip keys are also sought among the stored keys of the same months. Failures are logged and
-    undo nothing. Returns the table ``loads``, one row for each file loaded so far.
+    undo nothing. Rows are counted while they are written, which saves reading them again. Returns the table ``loads``, one row
+    for each file loaded so far.
     """
     spark, load, earlier = trips.sparkSession, uuid.uuid4().hex, sinks.published(trips.sparkSession, warehouse)
     loads = [*earlier, load]
@@ -74,12 +75,17 @@ def load_month(trips: DataFrame, zones: DataFrame, warehouse: str, file_month: d
             df.write.parquet(f"{warehouse}/{table}/load={load}")
         return spark.read.schema(df.schema).parquet(f"{warehouse}/{table}/load={load}")
 
-    raw = store(trips, "raw_trips")
+    def store_fact(rows: DataFrame) -> DataFrame:
+        rows = rows.observe(fact_seen, F.count(F.lit(1)).alias("rows"), exact_sum("total_amount").alias("revenue"))
+        with setting(spark, sinks.TIMESTAMP_FORM, "TIMESTAMP_MICROS"):  # nearly all trips of a file are of one month
+            return sinks.write_partitioned(rows, f"{warehouse}/fact_trips/load={load}", "pickup_datetime",
+                                           ["vendorid", "payment_type"], month_col=PICKUP_MONTH, rebalance=False)
+
+    raw_seen, fact_seen, keys_seen = Observation(), Observation(), Observation()
+    raw = store(trips.observe(raw_seen, F.count(F.lit(1)).alias("rows")), "raw_trips")
     staged = T.stage_trips(raw)
-    with setting(spark, sinks.TIMESTAMP_FORM, "TIMESTAMP_MICROS"):  # nearly all trips of a file are of one month
-        fact = sinks.write_partitioned(T.fact_trips(staged, zones), f"{warehouse}/fact_trips/load={load}", "pickup_datetime",
-                                       ["vendorid", "payment_type"], month_col=PICKUP_MONTH, rebalance=False)
-    dimension = store(T.dim_zones(zones), "dim_zones")
+    fact, fact_checks = write_checked(T.fact_trips(staged, zones), "fact", ROW_CHECKS["fact"], store_fact)
+    dimension, zone_checks = write_checked(T.dim_zones(zones), "zones", ROW_CHECKS["zones"], lambda rows: store(rows, "dim_zones"))
 
     parts = store(T.zone_revenue_parts(fact, F.col("tip_pct")), "revenue_parts")
     months = [row[0] for row in parts.select(F.to_date("revenue_month")).distinct().collect()]
@@ -94,24 +100,25 @@ def load_month(trips: DataFrame, zones: DataFrame, warehouse: str, file_month: d
         return df.select(*TRIP_KEY, F.trunc("pickup_datetime", "month").alias("month"),
                          *[F.lit(table == t).alias(t) for t in ("stg", "fact")])
 
-    keys = store(count_keys(trip_keys("stg", staged).unionByName(trip_keys("fact", fact)), TRIP_KEY, "month", ["stg", "fact"]),
-                 "key_counts")
-    staged_rows = keys.agg(F.coalesce(F.sum("stg"), F.lit(0))).first()[0]
-    filters = key_filters(keys, TRIP_KEY, "month", max(staged_rows, 1))
+    counts = count_keys(trip_keys("stg", staged).unionByName(trip_keys("fact", fact)), TRIP_KEY, "month", ["stg", "fact"])
+    keys = store(counts.observe(keys_seen, F.sum("stg").alias("staged_rows")), "key_counts")
+    staged_rows = keys_seen.get["staged_rows"] or 0
+    filters = store(key_filters(keys, TRIP_KEY, "month", max(staged_rows, 1)), "key_filters")
     repeats = newly_repeated(keys, TRIP_KEY, "month", ["stg", "fact"], read_loads(spark, warehouse, "key_counts", earlier, keys.schema),
-                             read_loads(spark, warehouse, "key_filters", earlier, filters.schema)).first()
-    store(filters, "key_filters")
+                             read_loads(spark, warehouse, "key_filters", earlier, filters.schema), filters).first()
     repeated = [spark.range(1).select(F.lit(f"{table}:tripid:unique").alias("check_name"), F.lit(WARN).alias("severity"),
                                       F.lit(repeats[table]).cast("long").alias("failures")) for table in ("stg", "fact")]
-    checks = declared_checks(staged, dimension, fact, repeated).select("check_name", "severity", "failures", F.lit(None).cast("long").alias("value"))
-    vendors = staged.where("vendorid not in (1, 2)").select("vendorid").distinct().select(
+    by_row = [row_check_failures(staged, "stg", ROW_CHECKS["stg"]), zone_checks, fact_checks]
+    checks = declared_checks(staged, dimension, fact, repeated, by_row).select("check_name", "severity", "failures", F.lit(None).cast("long").alias("value"))
+    vendors = keys.where("stg > 0 and vendorid not in (1, 2)").select("vendorid").distinct().select(
         F.lit("stg:vendorid:accepted").alias("check_name"), F.lit(WARN).alias("severity"), F.lit(0).cast("long").alias("failures"),
         F.col("vendorid").alias("value"))
     store(checks.unionByName(vendors), "findings")
 
-    store(fact.agg(F.count("*").alias("fact_rows"), exact_sum("total_amount").alias("total_revenue")).select(
-        F.lit(file_month).cast("date").alias("file_month"), F.lit(raw.count()).cast("long").alias("raw_rows"),
-        F.lit(staged_rows).cast("long").alias("staged_rows"), "fact_rows", "total_revenue"), "loads")
+    store(spark.range(1).select(
+        F.lit(file_month).cast("date").alias("file_month"), F.lit(raw_seen.get["rows"]).cast("long").alias("raw_rows"),
+        F.lit(staged_rows).cast("long").alias("staged_rows"), F.lit(fact_seen.get["rows"]).cast("long").alias("fact_rows"),
+        F.lit(fact_seen.get["revenue"]).cast("double").alias("total_revenue")), "loads")
     sinks.publish_version(spark, warehouse, load)
 
     T.stage_trips(read_loads(spark, warehouse, "raw_trips").drop("load")).createOrReplaceTempView("stg_yellow_tripdata")
