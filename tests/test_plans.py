@@ -4,6 +4,7 @@ import uuid
 
 import pytest
 
+from tidewater import sinks
 from tidewater.plans import food, messages, rides, taxi
 
 
@@ -67,3 +68,11 @@ def test_even_files_are_written_without_shuffling_rows(spark, small, query):
     _schema, _deal, write = [tracker.getJobInfo(job).stageIds for job in sorted(tracker.getJobIdsForGroup(group))[:3]]
     spark.sparkContext.setJobGroup("other", "other")
     assert [tracker.getStageInfo(stage).numTasks for stage in write] == [4]
+
+
+def test_trip_fact_is_written_by_compiled_methods(spark, small, monkeypatch):
+    limits, write = [], sinks.write_partitioned
+    monkeypatch.setattr(sinks, "write_partitioned", lambda *a, **k: limits.append(int(spark.conf.get(sinks.METHOD_LIMIT))) or write(*a, **k))
+    before = spark.conf.get(sinks.METHOD_LIMIT)
+    assert taxi.trip_fact(spark, small).count() > 0
+    assert limits == [8000] and spark.conf.get(sinks.METHOD_LIMIT) == before

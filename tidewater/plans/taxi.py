trip_fact: work out the fact's columns in methods that the JVM compiles

Symptom: Writing the trip fact took 1291 CPU seconds a GB of trips, most of it in the stage that works out the columns.
Evidence: Spark made one method of that stage. Beyond 8000 bytes the JVM interprets a method instead of compiling it: 71 task seconds for 4.2 million trips.
Fix: While the fact table is written, here and by the monthly load, Spark's limit for such methods is 8000 bytes. Beyond it the stage's operators run one by one, compiled.
Effect: at 1 GB of input CPU 1953 -> 1244 s, shuffle 6.17 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 95 -> 41 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 9386 -> 6093 s, shuffle 36.36 -> 36.36 GB, spill 0.00 -> 0.00 GB, read 18.60 -> 18.60 GB, longest task 103 -> 126 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 1931 -> 1177 s, shuffle 6.03 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 98 -> 36 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater import sinks
 from tidewater.functions.columns import timestamp_literal
 from tidewater.operators import generic, quality, trips as T
-from tidewater.session import prepare, run_dir
+from tidewater.session import prepare, run_dir, setting
 from tidewater.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -157,8 +157,9 @@ def staged_yellow_trips(spark: SparkSession, root: str) -> DataFrame:
 def trip_fact(spark: SparkSession, root: str) -> DataFrame:
     """The trip fact, stored partitioned by pickup month and sorted by vendor then payment type."""
     fact = _fact(spark, root)
-    stored = sinks.write_partitioned(fact, run_dir(spark, "fact_trips"), "pickup_datetime",
-                                     ["vendorid", "payment_type"], month_col="pickup_month")
+    with setting(spark, sinks.METHOD_LIMIT, sinks.COMPILED_BYTES):
+        stored = sinks.write_partitioned(fact, run_dir(spark, "fact_trips"), "pickup_datetime",
+                                         ["vendorid", "payment_type"], month_col="pickup_month")
     stored = stored.select(*FACT_COLUMNS)
     stored.createOrReplaceTempView("fact_trips")
     return stored

@@ -77,7 +77,8 @@ def load_month(trips: DataFrame, zones: DataFrame, warehouse: str, file_month: d
 
     def store_fact(rows: DataFrame) -> DataFrame:
         rows = rows.observe(fact_seen, F.count(F.lit(1)).alias("rows"), exact_sum("total_amount").alias("revenue"))
-        with setting(spark, sinks.TIMESTAMP_FORM, "TIMESTAMP_MICROS"):  # nearly all trips of a file are of one month
+        with (setting(spark, sinks.TIMESTAMP_FORM, "TIMESTAMP_MICROS"),  # nearly all trips of a file are of one month
+              setting(spark, sinks.METHOD_LIMIT, sinks.COMPILED_BYTES)):
             return sinks.write_partitioned(rows, f"{warehouse}/fact_trips/load={load}", "pickup_datetime",
                                            ["vendorid", "payment_type"], month_col=PICKUP_MONTH, rebalance=False)
 

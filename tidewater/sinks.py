@@ -20,6 +20,10 @@ from tidewater.session import run_dir, setting
 MERGE_UNION_TASKS = "spark.sql.unionOutputPartitioning"
 #: How Spark stores timestamps in Parquet. As microseconds they take less space and time than in its default form.
 TIMESTAMP_FORM = "spark.sql.parquet.outputTimestampType"
+#: Above this many bytes, Spark gives up a method that it generated for a whole stage and runs the stage's operators one by one.
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+#: The JVM interprets larger methods instead of compiling them. Stages that work out many columns, such as the trip fact's, exceed this.
+COMPILED_BYTES = "8000"
 
 
 def file_system(spark: SparkSession, path: str):
