@@ -124,6 +124,16 @@ def test_sessions_match_brute_force_with_hot_key(spark):
     assert sum(r[1] for r in got) == len(events)
 
 
+def test_corrections_come_from_one_grouping_of_whole_rows(spark):
+    published = spark.createDataFrame([("1", None, 2), ("1", None, 2), ("2", "3", 1), ("4", "5", 1)], "a string, b string, n long")
+    true = spark.createDataFrame([("1", None, 2), ("2", "3", 4), ("4", "5", 1), ("6", None, 1), ("6", None, 1)], "a string, b string, n long")
+    found = SS.session_corrections(published, true)
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [
+        ("remove", "1", None, 2), ("remove", "2", "3", 1), ("add", "2", "3", 4), ("add", "6", None, 1), ("add", "6", None, 1)]))
+    assert SS.session_corrections(true, true).isEmpty()
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+
+
 def test_feeds_with_gaps_or_cut_off_pages_fail(spark):
     # Made-up API responses for the test: a missing page, a page that never succeeded, and one cut off.
     schema = "fetch_id long, feed string, page_no long, fetched_at timestamp, http_status int, body string"

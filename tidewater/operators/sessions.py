@@ -79,6 +79,18 @@ def sessionize(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int
                            F.timestamp_micros(F.col("_last") + gap).alias("window_end"))
 
 
+def session_corrections(published: DataFrame, true: DataFrame) -> DataFrame:
+    """What turns the ``published`` sessions into the ``true`` ones: ``action`` ('remove' or 'add') and the session's columns.
+
+    Rows are compared as wholes, null equal to null; one that comes too often or too seldom is listed as many times. Both
+    directions come from one grouping, so each side is read and shuffled once.
+    """
+    sides = published.withColumn("_more", F.lit(1)).unionByName(true.withColumn("_more", F.lit(-1)))
+    more = sides.groupBy(*published.columns).agg(F.sum("_more").cast("int").alias("_more")).where("_more <> 0")
+    action = F.when(F.col("_more") > 0, F.lit("remove")).otherwise(F.lit("add"))
+    return more.select(F.explode(F.array_repeat(action, F.abs("_more"))).alias("action"), *published.columns)
+
+
 def longest_streak(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The one session with the most trips; ties go to the longer span, then keys (nulls first), then the
     earlier start. A distributed top-1: each partition keeps its best row, then one row per partition merges."""

@@ -224,9 +224,7 @@ def correct_streamed_sessions(spark: SparkSession, root: str, base: str | None =
     published = route_sessions_stream(spark, root, base)
     events = M.ride_events(read_table(spark, root, "ride_message_batches"))
     true = sinks.replace_table(SS.sessionize(events, ROUTE, "event_time", GAP_SECONDS).select(*published.columns), f"{base}/true")
-    action = F.lit("remove").alias("action"), F.lit("add").alias("action")
-    corrections = sinks.replace_table(published.exceptAll(true).select(action[0], "*").unionByName(
-        true.exceptAll(published).select(action[1], "*")), f"{base}/corrections")
+    corrections = sinks.replace_table(SS.session_corrections(published, true), f"{base}/corrections")
     by = {kind: corrections.where(F.col("action") == kind).drop("action") for kind in ("remove", "add")}
     sinks.replace_table(published.exceptAll(by["remove"]).unionByName(by["add"]), f"{base}/corrected")
     return corrections
